@@ -88,3 +88,215 @@ SELECT term, snapshot_date,
        count(*) AS offer_count
 FROM band GROUP BY term, snapshot_date
 """
+
+# Own-price ledger: per exact (term, effective_date) the entry with the highest update_seq.
+CURRENT_OWN_PRICES_SQL = """
+SELECT term, effective_date, arg_max(own_price, update_seq) AS own_price, max(update_seq) AS update_seq
+FROM own_prices GROUP BY term, effective_date
+"""
+
+# Gold history with the own price in force each day (the latest entry on or before it).
+ATTACH_OWN_PRICE_SQL = f"""
+WITH gold AS ({BACKFILL_GOLD_SQL}), ledger AS ({CURRENT_OWN_PRICES_SQL})
+SELECT g.term, g.snapshot_date, g.cheapest_store, g.min_price, g.avg_price, g.max_price, g.offer_count,
+       l.own_price
+FROM gold g ASOF LEFT JOIN ledger l ON g.term = l.term AND g.snapshot_date >= l.effective_date
+"""
+
+ATTACH_OWN_PRICE_SAME_DAY_SQL = f"""
+WITH gold AS ({BACKFILL_GOLD_SQL}), ledger AS ({CURRENT_OWN_PRICES_SQL})
+SELECT g.*, l.own_price
+FROM gold g LEFT JOIN ledger l ON g.term = l.term AND g.snapshot_date = l.effective_date
+"""
+
+# Each term's latest gold row with the own price carried forward.
+PRICED_LATEST_CTE = f"""
+latest AS ({GOLD_SNAPSHOT_SQL}), ledger AS ({CURRENT_OWN_PRICES_SQL}),
+priced AS (
+    SELECT g.*, l.own_price
+    FROM latest g ASOF LEFT JOIN ledger l ON g.term = l.term AND g.snapshot_date >= l.effective_date
+)"""
+
+COMPETITIVENESS_MATRIX_SQL = f"""
+WITH {PRICED_LATEST_CTE}
+SELECT term, own_price, min_price, cheapest_store, CAST(own_price - min_price AS DECIMAL(18,2)) AS gap,
+       CASE WHEN own_price IS NULL OR own_price = 0 THEN 'UNDEFINED'
+            WHEN (own_price - min_price) * 100 > min_price * 10 THEN 'CRITICAL'
+            WHEN own_price - min_price > 0 THEN 'ABOVE_MARKET'
+            WHEN (min_price - own_price) * 100 > min_price * 15 THEN 'OPPORTUNITY'
+            WHEN own_price - min_price < 0 THEN 'COMPETITIVE'
+            ELSE 'ALIGNED' END AS status
+FROM priced
+"""
+
+# Repricing alerts on priced gold rows (the {priced} relation), one row per alerting row.
+_ALERT_RULES = """
+SELECT term, snapshot_date, kind, own_price, min_price, cheapest_store,
+       CAST(CASE WHEN kind = 'OVERPRICED' THEN own_price - min_price ELSE min_price - own_price - 10.00 END
+            AS DECIMAL(18,2)) AS suggested_change
+FROM (
+    SELECT *, CASE WHEN own_price IS NULL OR own_price = 0 THEN NULL
+                   WHEN (own_price - min_price) * 100 > min_price * 2 THEN 'OVERPRICED'
+                   WHEN (min_price - own_price) * 100 > min_price * 10 THEN 'UNDERPRICED' END AS kind
+    FROM {priced}
+) WHERE kind IS NOT NULL
+"""
+
+PRICE_ALERTS_SQL = f"WITH {PRICED_LATEST_CTE} " + _ALERT_RULES.format(priced="priced")
+
+ALERT_HISTORY_SQL = f"WITH priced AS ({ATTACH_OWN_PRICE_SQL}) " + _ALERT_RULES.format(priced="priced")
+
+FILTER_PRICE_RANGE_SQL = f"""
+WITH {CLEANED_OFFERS_CTE}
+SELECT offer_id, product_name, price, store, term, url, observed_at FROM silver WHERE price BETWEEN 100 AND 20000
+"""
+
+LATEST_SNAPSHOT_SQL = f"""
+WITH {CLEANED_OFFERS_CTE}
+SELECT offer_id, product_name, price, store, term, url, observed_at
+FROM (SELECT *, max(observed_at) OVER (PARTITION BY term) AS latest FROM silver WHERE term IS NOT NULL)
+WHERE observed_at = latest
+"""
+
+MARKET_KPIS_SQL = f"""
+WITH {CLEANED_OFFERS_CTE}, latest AS ({GOLD_SNAPSHOT_SQL}),
+snap AS (
+    SELECT term, sum(pc) AS s, count(*) AS c
+    FROM (SELECT *, max(observed_at) OVER (PARTITION BY term) AS lt FROM silver WHERE term IS NOT NULL)
+    WHERE observed_at = lt GROUP BY term
+),
+sizes AS (SELECT term, count(*) AS sample FROM silver WHERE term IS NOT NULL GROUP BY term),
+joined AS (
+    SELECT g.term, g.min_price, g.cheapest_store,
+           coalesce(CAST(CAST((2 * s.s + s.c) // (2 * s.c) AS DECIMAL(18,2)) * 0.01 AS DECIMAL(18,2)), g.min_price) AS mm,
+           coalesce(z.sample, 0) AS sample
+    FROM latest g LEFT JOIN snap s USING (term) LEFT JOIN sizes z USING (term)
+)
+SELECT term, min_price AS best_price, cheapest_store AS best_store, mm AS market_mean,
+       CAST(min_price - mm AS DECIMAL(18,2)) AS gap, sample
+FROM joined
+"""
+
+STORE_MIN_PRICE_SQL = f"""
+WITH {CLEANED_OFFERS_CTE}
+SELECT term, store, min(price) AS min_price
+FROM (SELECT *, max(observed_at) OVER (PARTITION BY term) AS lt FROM silver WHERE term IS NOT NULL)
+WHERE observed_at = lt AND price BETWEEN 100 AND 20000
+GROUP BY term, store
+"""
+
+STORE_AVG_PRICE_SQL = f"""
+WITH {CLEANED_OFFERS_CTE}
+SELECT term, store, CAST(CAST((2 * sum(pc) + count(*)) // (2 * count(*)) AS DECIMAL(18,2)) * 0.01 AS DECIMAL(18,2)) AS avg_price,
+       count(*) AS offers
+FROM silver WHERE term IS NOT NULL GROUP BY term, store
+"""
+
+# Box-plot numbers: linear-interpolated quartiles, whiskers at the furthest prices within 1.5 IQR.
+_DISPERSION = """
+q AS (
+    SELECT {keys}, count(*) AS n,
+           quantile_cont(CAST(price AS DOUBLE), 0.25) AS q1,
+           quantile_cont(CAST(price AS DOUBLE), 0.5) AS q2,
+           quantile_cont(CAST(price AS DOUBLE), 0.75) AS q3
+    FROM rows GROUP BY {keys}
+)
+SELECT {keys}, any_value(n) AS n, any_value(q1) AS q1, any_value(q2) AS q2, any_value(q3) AS q3,
+       min(price) FILTER (WHERE CAST(price AS DOUBLE) >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+       max(price) FILTER (WHERE CAST(price AS DOUBLE) <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+       count(*) FILTER (WHERE CAST(price AS DOUBLE) < q1 - 1.5 * (q3 - q1)
+                           OR CAST(price AS DOUBLE) > q3 + 1.5 * (q3 - q1)) AS outliers
+FROM rows JOIN q USING ({keys}) GROUP BY {keys}
+"""
+
+PRICE_DISPERSION_BY_STORE_SQL = (
+    f"WITH {CLEANED_OFFERS_CTE}, rows AS (SELECT * FROM silver WHERE term IS NOT NULL AND price BETWEEN 100 AND 20000), "
+    + _DISPERSION.format(keys="term, store")
+)
+
+PRICE_DISPERSION_BY_TERM_SQL = (
+    f"WITH {CLEANED_OFFERS_CTE}, rows AS (SELECT * FROM silver WHERE term IS NOT NULL), "
+    + _DISPERSION.format(keys="term")
+)
+
+OFFERS_BY_PRICE_SQL = f"""
+WITH {CLEANED_OFFERS_CTE}
+SELECT term, offer_id, product_name, price, store, url, observed_at FROM silver WHERE term IS NOT NULL
+"""
+
+RECENT_OFFERS_SQL = f"""
+WITH {CLEANED_OFFERS_CTE}
+SELECT offer_id, product_name, price, store, term, observed_at FROM silver
+ORDER BY observed_at DESC, offer_id DESC LIMIT 100
+"""
+
+PRICE_SERIES_SQL = f"""
+WITH {CLEANED_OFFERS_CTE}
+SELECT term, store, observed_at, offer_id, price FROM silver WHERE term IS NOT NULL AND price BETWEEN 100 AND 20000
+"""
+
+CHEAPEST_OFFERS_TOPK_SQL = f"""
+WITH {CLEANED_OFFERS_CTE}, {BAND_CTE},
+snap AS (
+    SELECT s.*, m.mc2 FROM (SELECT *, max(observed_at) OVER (PARTITION BY term) AS lt FROM termed) s
+    JOIN medians m USING (term) WHERE observed_at = lt AND m.mc2 <= 5 * s.pc AND 2 * s.pc <= 3 * m.mc2
+)
+SELECT term, CAST(rank AS INTEGER) AS rank, offer_id, product_name, store, price, url
+FROM (SELECT *, row_number() OVER (PARTITION BY term ORDER BY price, offer_id) AS rank FROM snap)
+WHERE rank <= 5
+"""
+
+STORE_DAILY_MIN_SQL = f"""
+WITH {CLEANED_OFFERS_CTE}
+SELECT term, store, CAST(timezone('UTC', observed_at) AS DATE) AS observed_date, min(price) AS min_price,
+       count(*) AS offers
+FROM silver WHERE term IS NOT NULL AND price BETWEEN 100 AND 20000 GROUP BY ALL
+"""
+
+STORE_PRICE_INDEX_SQL = f"""
+WITH {CLEANED_OFFERS_CTE}, {BAND_CTE}
+SELECT store, CAST(timezone('UTC', observed_at) AS DATE) AS observed_date, count(*) AS offers,
+       avg(pc * 2.0 / mc2) AS price_index
+FROM band GROUP BY ALL
+"""
+
+REVIEW_BAND_AUDIT_SQL = f"""
+WITH {CLEANED_OFFERS_CTE}, {BAND_CTE},
+verdicts AS (
+    SELECT offer_id, first(verdict ORDER BY reviewed_at DESC, verdict) AS verdict FROM offer_reviews GROUP BY offer_id
+),
+reviewed AS (
+    SELECT v.verdict, t.offer_id, t.offer_id IN (SELECT offer_id FROM band) AS kept
+    FROM verdicts v JOIN termed t USING (offer_id)
+)
+SELECT verdict, count(*) AS reviewed, count(*) FILTER (WHERE kept) AS in_band,
+       count(*) FILTER (WHERE NOT kept) AS out_of_band, avg(CASE WHEN kept THEN 1.0 ELSE 0.0 END) AS in_band_share
+FROM reviewed GROUP BY verdict
+"""
+
+STALE_TERMS_SQL = f"""
+WITH {CLEANED_OFFERS_CTE},
+as_of_day AS (SELECT CAST(timezone('UTC', max(observed_at)) AS DATE) AS d FROM silver WHERE term IS NOT NULL),
+seen AS (SELECT term, max(observed_at) AS last_seen FROM silver WHERE term IS NOT NULL GROUP BY term)
+SELECT t.term_id, t.term, s.last_seen,
+       CAST(date_diff('day', CAST(timezone('UTC', s.last_seen) AS DATE), (SELECT d FROM as_of_day)) AS INTEGER) AS days_since
+FROM search_terms t LEFT JOIN seen s USING (term)
+WHERE t.active AND (s.last_seen IS NULL
+      OR CAST(timezone('UTC', s.last_seen) AS DATE) < (SELECT d FROM as_of_day) - INTERVAL 7 DAY)
+"""
+
+TERM_VARIANTS_SQL = r"""
+WITH texts AS (
+    SELECT DISTINCT term FROM (SELECT term FROM search_terms UNION ALL SELECT term FROM bronze_offers)
+    WHERE term IS NOT NULL
+),
+normed AS (
+    SELECT term, regexp_replace(regexp_replace(lower(term), '^[\s\x{a0}\x{2000}-\x{200a}\x{3000}]+|[\s\x{a0}\x{2000}-\x{200a}\x{3000}]+$', '', 'g'),
+                               '[\s\x{a0}\x{2000}-\x{200a}\x{3000}]+', ' ', 'g') AS norm
+    FROM texts
+),
+groups AS (SELECT norm, list_sort(list(term)) AS variants FROM normed GROUP BY norm HAVING count(*) >= 2)
+SELECT g.norm, g.variants, CAST(len(g.variants) AS BIGINT) AS n_variants,
+       (SELECT count(DISTINCT b.offer_id) FROM bronze_offers b WHERE list_contains(g.variants, b.term)) AS offers
+FROM groups g
+"""
