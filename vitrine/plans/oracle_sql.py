@@ -300,3 +300,120 @@ SELECT g.norm, g.variants, CAST(len(g.variants) AS BIGINT) AS n_variants,
        (SELECT count(DISTINCT b.offer_id) FROM bronze_offers b WHERE list_contains(g.variants, b.term)) AS offers
 FROM groups g
 """
+
+# --- Offer extraction from captured cards -------------------------------------------
+# White space as Python's str.strip() sees it, for DuckDB's RE2 engine.
+_WS = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_TOKEN = r"R\$" + _WS + r"?[0-9.,]+"
+
+EXTRACTION_CTE = rf"""
+routed AS (
+    SELECT DISTINCT c.*, p.base_url, p.extractor, p.price_floor, p.offer_cap, p.enabled,
+           string_split(c.text, chr(10)) AS ls,
+           regexp_extract_all(c.text, '{_TOKEN}') AS toks
+    FROM card_captures c JOIN store_profiles p USING (store)
+),
+tokvals AS (
+    SELECT *, list_transform(toks, lambda t: TRY_CAST(replace(regexp_replace(regexp_replace(t, '[^0-9,]', '', 'g'),
+                 ',([^,]*)$', '.\1'), ',', '') AS DOUBLE)) AS vals,
+              list_transform(toks, lambda t: TRY_CAST(replace(regexp_replace(regexp_replace(t, '[^0-9,]', '', 'g'),
+                 ',([^,]*)$', '.\1'), ',', '') AS DECIMAL(38,2))) AS cents,
+              list_transform(toks, lambda t: regexp_replace(t, '[^0-9,]', '', 'g')) AS parts
+    FROM routed
+),
+lines_rule AS (
+    SELECT *, list_filter(ls, lambda x: length(x) > 10 AND NOT contains(x, 'R$') AND NOT contains(x, 'Review')) AS names
+    FROM tokvals WHERE extractor = 'lines'
+),
+lines_offers AS (
+    SELECT fetch_id, card_pos,
+           substring(coalesce(list_filter(names, lambda x: length(x) = list_max(list_transform(names, lambda y: length(y))))[1],
+                              'Nome não detectado'), 1, 150) AS product_name,
+           list_filter(ls, lambda x: contains(x, 'R$'))[1] AS price_text, store,
+           CASE WHEN NOT has_anchor THEN '' ELSE base_url || href END AS url, term, observed_at, extractor, offer_cap, enabled
+    FROM lines_rule
+    WHERE list_filter(ls, lambda x: contains(x, 'R$'))[1] IS NOT NULL AND NOT (has_anchor AND href IS NULL)
+),
+anchors_rule AS (
+    SELECT *, list_filter(ls, lambda x: NOT contains(x, 'Frete') AND NOT contains(x, 'Review') AND NOT contains(x, '%')) AS clean
+    FROM tokvals WHERE extractor = 'anchors'
+),
+anchors_offers AS (
+    SELECT fetch_id, card_pos,
+           substring(list_filter(clean, lambda x: length(x) = list_max(list_transform(clean, lambda y: length(y))))[1], 1, 150) AS product_name,
+           list_filter(ls, lambda x: contains(x, 'R$'))[1] AS price_text, store,
+           CASE WHEN starts_with(href, '/') THEN base_url || href ELSE href END AS url, term, observed_at, extractor, offer_cap, enabled
+    FROM anchors_rule
+    WHERE contains(text, 'R$') AND length(text) > 20 AND href IS NOT NULL AND len(clean) > 0
+),
+element_rule AS (
+    SELECT *, coalesce(nullif(regexp_replace(price_element, '^{_WS}+|{_WS}+$', '', 'g'), ''), toks[1]) AS pt
+    FROM tokvals WHERE extractor = 'price_element'
+),
+element_offers AS (
+    SELECT fetch_id, card_pos,
+           substring(coalesce(nullif(anchor_title, ''), regexp_replace(anchor_text, '^{_WS}+|{_WS}+$', '', 'g')), 1, 150) AS product_name,
+           pt AS price_text, store,
+           CASE WHEN starts_with(href, '/') THEN base_url || href ELSE href END AS url, term, observed_at, extractor, offer_cap, enabled
+    FROM element_rule
+    WHERE has_anchor AND TRY_CAST(replace(regexp_replace(regexp_replace(pt, '[^0-9,]', '', 'g'), ',([^,]*)$', '.\1'), ',', '') AS DOUBLE)
+          > CAST(price_floor AS DOUBLE)
+      AND regexp_matches(regexp_replace(pt, '[^0-9,]', '', 'g'), '[0-9]')
+),
+token_rule AS (
+    SELECT *, CASE WHEN heading IS NOT NULL THEN heading ELSE coalesce(nullif(anchor_title, ''), anchor_text) END AS nm,
+           list_min(list_filter(list_zip(vals, cents), lambda x: x[1] > CAST(price_floor AS DOUBLE))) AS best
+    FROM tokvals WHERE extractor = 'min_token'
+),
+token_offers AS (
+    SELECT fetch_id, card_pos, substring(nm, 1, 150) AS product_name,
+           'R$ ' || translate(format('{{:,.2f}}', best[2]), ',.', '.,') AS price_text, store,
+           CASE WHEN starts_with(href, '/') THEN base_url || href ELSE href END AS url, term, observed_at, extractor, offer_cap, enabled
+    FROM token_rule
+    WHERE has_anchor AND NOT coalesce(contains(nm, 'O que você procurava'), false)
+      AND NOT list_bool_or(list_transform(parts, lambda p: p <> '' AND NOT regexp_matches(p, '[0-9]')))
+      AND best IS NOT NULL
+),
+anchors_first AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY fetch_id, url ORDER BY card_pos) AS lr FROM anchors_offers)
+    WHERE lr = 1
+),
+anchors_capped AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY fetch_id ORDER BY card_pos) AS pos FROM anchors_first)
+    WHERE offer_cap IS NULL OR pos <= offer_cap
+)"""
+
+_OFFER_COLS = "fetch_id, card_pos, product_name, price_text, store, url, term, observed_at"
+
+OFFERS_FROM_LINES_SQL = f"WITH {EXTRACTION_CTE} SELECT {_OFFER_COLS} FROM lines_offers"
+OFFERS_FROM_ANCHORS_SQL = f"WITH {EXTRACTION_CTE} SELECT {_OFFER_COLS} FROM anchors_offers"
+OFFERS_FROM_PRICE_ELEMENT_SQL = f"WITH {EXTRACTION_CTE} SELECT {_OFFER_COLS} FROM element_offers"
+OFFERS_FROM_MIN_TOKEN_SQL = f"WITH {EXTRACTION_CTE} SELECT {_OFFER_COLS} FROM token_offers"
+DEDUPE_OFFER_URLS_SQL = f"WITH {EXTRACTION_CTE} SELECT {_OFFER_COLS} FROM anchors_first"
+CAP_OFFERS_PER_FETCH_SQL = f"WITH {EXTRACTION_CTE} SELECT {_OFFER_COLS} FROM anchors_capped"
+COLLECT_OFFERS_SQL = f"""WITH {EXTRACTION_CTE}
+SELECT {_OFFER_COLS} FROM (
+    SELECT {_OFFER_COLS}, enabled FROM lines_offers
+    UNION ALL SELECT {_OFFER_COLS}, enabled FROM anchors_capped
+    UNION ALL SELECT {_OFFER_COLS}, enabled FROM element_offers
+    UNION ALL SELECT {_OFFER_COLS}, enabled FROM token_offers
+) WHERE enabled
+"""
+
+PRICE_CANDIDATES_SQL = rf"""
+WITH cards AS (SELECT DISTINCT fetch_id, card_pos, text FROM card_captures),
+toks AS (SELECT fetch_id, card_pos, regexp_extract_all(text, '{_TOKEN}') AS ts FROM cards),
+flat AS (SELECT fetch_id, card_pos, unnest(ts) AS token, unnest(range(len(ts))) AS token_pos FROM toks)
+SELECT fetch_id, card_pos, CAST(token_pos AS BIGINT) AS token_pos, token,
+       CASE WHEN regexp_matches(regexp_replace(token, '[^0-9,]', '', 'g'), '[0-9]')
+            THEN TRY_CAST(replace(regexp_replace(regexp_replace(token, '[^0-9,]', '', 'g'), ',([^,]*)$', '.\1'), ',', '') AS DOUBLE)
+       END AS loose_value
+FROM flat
+"""
+
+PLAN_FETCHES_SQL = f"""
+WITH {CLEANED_OFFERS_CTE}
+SELECT t.term, p.store, p.search_prefix || replace(t.term, ' ', p.space_rule) AS search_url
+FROM (SELECT DISTINCT term FROM silver WHERE term IS NOT NULL) t CROSS JOIN store_profiles p
+WHERE p.enabled
+"""
