@@ -417,3 +417,69 @@ SELECT t.term, p.store, p.search_prefix || replace(t.term, ' ', p.space_rule) AS
 FROM (SELECT DISTINCT term FROM silver WHERE term IS NOT NULL) t CROSS JOIN store_profiles p
 WHERE p.enabled
 """
+
+# --- Layers read back after writing ---------------------------------------------------
+READ_BRONZE_VALIDATED_SQL = """
+SELECT offer_id, product_name, price_text, store, url, term, observed_at, loaded_at, CAST(timezone('UTC', observed_at) AS DATE) AS observed_date FROM bronze_offers
+WHERE offer_id IS NOT NULL AND store IS NOT NULL AND observed_at IS NOT NULL
+"""
+
+IMPORT_JSON_SNAPSHOTS_SQL = r"""
+WITH parsed AS (
+    SELECT file_name, term, CAST(body AS JSON) AS doc FROM json_snapshots WHERE json_valid(body)
+),
+arrays AS (
+    SELECT file_name, term, CAST(doc AS JSON[]) AS elems FROM parsed WHERE json_type(doc) = 'ARRAY'
+),
+flat AS (
+    SELECT file_name, term, unnest(elems) AS e, unnest(range(len(elems))) AS elem_pos FROM arrays
+)
+SELECT file_name, CAST(elem_pos AS BIGINT) AS elem_pos, term,
+       json_extract_string(e, '$.produto') AS product_name,
+       CAST(round(CAST(CAST(json_extract(e, '$.preco_atual') AS DOUBLE) AS DECIMAL(38,10)), 2) AS DECIMAL(18,2)) AS price,
+       json_extract_string(e, '$.loja') AS store,
+       json_extract_string(e, '$.link') AS url,
+       CASE WHEN regexp_full_match(json_extract_string(e, '$.timestamp'), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+            THEN timezone('UTC', TRY_STRPTIME(json_extract_string(e, '$.timestamp'), '%Y-%m-%d %H:%M:%S')) END AS observed_at
+FROM flat
+"""
+
+REFRESH_SILVER_SQL = f"""
+WITH {CLEANED_OFFERS_CTE}
+SELECT offer_id, product_name, price, store, term, url, observed_at FROM silver
+"""
+
+REPLACE_GOLD_DAY_SQL = BACKFILL_GOLD_SQL
+
+RECORD_OWN_PRICES_SQL = "SELECT DISTINCT term, effective_date, own_price, update_seq, entered_at FROM own_prices"
+
+EXPORT_ANALYSIS_REPORT_SQL = f"""
+WITH {CLEANED_OFFERS_CTE}
+SELECT term, observed_at, product_name, store, price, offer_id FROM silver
+WHERE term IS NOT NULL AND price BETWEEN 100 AND 20000
+"""
+
+EXPORT_MARKET_REPORT_SQL = f"""
+WITH {CLEANED_OFFERS_CTE}
+SELECT term, offer_id, product_name, price, store, url, observed_at FROM silver WHERE term IS NOT NULL
+"""
+
+MERGE_SILVER_INCREMENT_SQL = f"""
+WITH {CLEANED_OFFERS_CTE},
+batches AS (
+    SELECT offer_id, max(CAST(timezone('UTC', loaded_at) AS DATE)) AS d FROM bronze_offers GROUP BY offer_id
+)
+SELECT s.offer_id, s.product_name, s.price, s.store, s.term, s.url, s.observed_at,
+       timezone('UTC', CAST(b.d + INTERVAL 1 DAY - INTERVAL 1 MICROSECOND AS TIMESTAMP)) AS processed_at
+FROM silver s JOIN batches b USING (offer_id)
+"""
+
+RUN_COUNTS_SQL = f"""
+WITH {CLEANED_OFFERS_CTE}, offers AS ({COLLECT_OFFERS_SQL}), alerts AS ({PRICE_ALERTS_SQL}), g AS ({GOLD_SNAPSHOT_SQL})
+SELECT 'cards' AS stage, store, count(*) AS rows FROM (SELECT DISTINCT fetch_id, card_pos, store FROM card_captures) GROUP BY store
+UNION ALL SELECT 'offers', store, count(*) FROM offers GROUP BY store
+UNION ALL SELECT 'bronze', store, count(DISTINCT offer_id) FROM bronze_offers GROUP BY store
+UNION ALL SELECT 'silver', store, count(*) FROM silver GROUP BY store
+UNION ALL SELECT 'gold', NULL, count(*) FROM g
+UNION ALL SELECT 'alerts', NULL, count(*) FROM alerts
+"""
