@@ -15,7 +15,6 @@ from vitrine.operators.gold import (
     BAND_HIGH,
     BAND_LOW,
     GOLD_COLUMNS,
-    attach_store,
     latest_date,
     price_histogram,
     summarize_band,
@@ -60,7 +59,7 @@ def approx_gold_snapshot(
     rows = rows.where(before_day_end("observed_at", day))
     medians = rows.groupBy("term").agg(F.percentile_approx("price", 0.5, accuracy).alias("used_median"))
     hist = price_histogram(rows, ["term"]).join(medians, "term").withColumn("median", F.col("used_median"))
-    summary = attach_store(summarize_band(hist, ["term"], lo, hi), rows)
+    summary = summarize_band(hist, ["term"], lo, hi)
     return summary.select(
         "term",
         F.lit(day).alias("snapshot_date"),

@@ -36,13 +36,14 @@ TIME_COLUMNS = ["observed_at", "data_processamento", "data_hora", "data_coleta",
 
 
 def distinct_offers(rows: DataFrame) -> DataFrame:
-    """Collapse rows delivered more than once.
+    """Collapse rows delivered more than once: one row per offer_id.
 
-    Copies of an offer_id are identical, so a plain distinct over the selected
-    columns keeps one row per offer_id; it plans as a hash aggregation with a
-    map-side partial step.
+    Copies of an offer_id are identical, so any copy will do. Keyed on
+    offer_id alone, the step keeps column pruning: a job that only needs a
+    few columns shuffles only those. Copies are collapsed map-side first, so
+    an offer delivered very many times does not load one task.
     """
-    return rows.distinct()
+    return rows.dropDuplicates(["offer_id"])
 
 
 def normalize_prices(bronze: DataFrame, grammar: str = "compat") -> DataFrame:
@@ -55,8 +56,9 @@ def normalize_prices(bronze: DataFrame, grammar: str = "compat") -> DataFrame:
 def clean_offers(bronze: DataFrame, run_ts: dt.datetime, grammar: str = "compat") -> DataFrame:
     """Silver rows: parsed price, NULL and zero prices dropped, bronze id kept, run time stamped.
 
-    The parse and filter are narrow; copies are collapsed afterwards, so only
-    kept rows take part in the shuffle on offer_id.
+    The price is parsed once per row, before copies are collapsed; the
+    NULL-and-zero filter then reads the collapsed rows, so the optimizer cannot
+    copy the parse into a second place.
     """
     parsed = bronze.select(
         "offer_id",
@@ -67,8 +69,9 @@ def clean_offers(bronze: DataFrame, run_ts: dt.datetime, grammar: str = "compat"
         "url",
         "observed_at",
     )
-    kept = parsed.where(F.col("price").isNotNull() & (F.col("price") != 0))
-    return distinct_offers(kept).withColumn("processed_at", F.lit(run_ts).cast("timestamp")).select(*SILVER_COLUMNS)
+    # Parsed prices are never negative, so "> 0" drops NULL and zero in one test.
+    kept = distinct_offers(parsed).where(F.col("price") > 0)
+    return kept.withColumn("processed_at", F.lit(run_ts).cast("timestamp")).select(*SILVER_COLUMNS)
 
 
 def silver_rejects(bronze: DataFrame) -> DataFrame:

@@ -34,27 +34,17 @@ def termed(silver: DataFrame) -> DataFrame:
 
 
 def price_histogram(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per (keys, price): offers at that price and the earliest of them (lowest offer_id).
+    """One row per (keys, price): offers at that price and the earliest of them (lowest offer_id, with its store).
 
-    Only fixed-width values are aggregated, so this runs as a hash aggregation
-    with a map-side partial step.
+    Aggregated map-side first, so the shuffle carries at most one row per
+    task and (keys, price).
     """
     return rows.groupBy(*keys, "price").agg(
         F.count(F.lit(1)).alias("cnt"),
-        F.min("offer_id").alias("first_id"),
+        F.min(F.struct(F.col("offer_id").alias("offer_id"), F.col("store").alias("store"))).alias("first"),
     )
 
 
-def attach_store(summary: DataFrame, rows: DataFrame) -> DataFrame:
-    """Look up the store of each summary's cheapest offer by offer_id.
-
-    The summary has one row per term (or term and day); the join is broadcast
-    at run time when it is small and otherwise shuffled on offer_id.
-    """
-    stores = rows.select(F.col("offer_id").alias("cheapest_offer_id"), F.col("store").alias("cheapest_store"))
-    return summary.join(stores, "cheapest_offer_id", "left")
-
-
 def _div(a: Column, b) -> Column:
     return F.call_function("div", a, b if isinstance(b, Column) else F.lit(b))
 
@@ -88,11 +78,14 @@ def summarize_band(hist: DataFrame, keys: list[str], lo: Decimal = BAND_LOW, hi:
 
     Rows between lo and hi times the median are kept; when none is, all rows
     are kept. Returns median, the cheapest offer (lowest price, then lowest
-    offer_id), min, half-up mean, max and count; ``attach_store`` adds the
-    cheapest offer's store.
+    offer_id) and its store, min, half-up mean, max and count.
     """
     kept = in_band(F.col("median"), lo, hi)
-    best = F.struct(F.col("price").alias("price"), F.col("first_id").alias("offer_id"))
+    best = F.struct(
+        F.col("price").alias("price"),
+        F.col("first.offer_id").alias("offer_id"),
+        F.col("first.store").alias("store"),
+    )
     weighted = F.col("price") * F.col("cnt").cast("decimal(20,0)")
     agg = hist.groupBy(*keys).agg(
         F.max("median").alias("median"),
@@ -121,6 +114,7 @@ def summarize_band(hist: DataFrame, keys: list[str], lo: Decimal = BAND_LOW, hi:
     ).select(
         *keys,
         "median",
+        F.col("best.store").alias("cheapest_store"),
         F.col("best.offer_id").alias("cheapest_offer_id"),
         F.col("best.price").cast(PRICE).alias("min_price"),
         "avg_price",
@@ -187,7 +181,7 @@ def gold_snapshot(
     if lookback_days is not None:
         rows = rows.where(F.col("observed_at") >= F.lit(utc_day_start(day - dt.timedelta(days=lookback_days - 1))))
     hist = with_exact_median(price_histogram(rows, ["term"]), ["term"])
-    summary = attach_store(summarize_band(hist, ["term"], lo, hi), rows).withColumn("snapshot_date", F.lit(day))
+    summary = summarize_band(hist, ["term"], lo, hi).withColumn("snapshot_date", F.lit(day))
     if with_details:
         return summary
     return summary.select(*GOLD_COLUMNS)
@@ -222,16 +216,15 @@ def backfill_gold(silver: DataFrame, end=None, lo: Decimal = BAND_LOW, hi: Decim
         "price",
         "day",
         F.sum("cnt").over(running).alias("cnt"),
-        F.min("first_id").over(running).alias("first_id"),
+        F.min("first").over(running).alias("first"),
         F.lead("day").over(per_price).alias("next_day"),
     )
     until = F.coalesce(F.date_sub("next_day", 1), F.lit(last_day))
     expanded = carried.select(
-        "term", "price", "cnt", "first_id", F.explode(F.sequence("day", until)).alias("snapshot_date")
+        "term", "price", "cnt", "first", F.explode(F.sequence("day", until)).alias("snapshot_date")
     )
     keys = ["term", "snapshot_date"]
-    summary = summarize_band(with_exact_median(expanded, keys), keys, lo, hi)
-    return attach_store(summary, rows).select(*GOLD_COLUMNS)
+    return summarize_band(with_exact_median(expanded, keys), keys, lo, hi).select(*GOLD_COLUMNS)
 
 
 def latest_rows(df: DataFrame, key: str | list[str], order_col: str) -> DataFrame:

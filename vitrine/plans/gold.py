@@ -31,7 +31,7 @@ def cheapest_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store of the lowest in-band price per term, ties to the earliest offer."""
     rows = gold.termed(silver_of(spark, data_dir))
     hist = gold.with_exact_median(gold.price_histogram(rows, ["term"]), ["term"])
-    return gold.attach_store(gold.summarize_band(hist, ["term"]), rows).select(
+    return gold.summarize_band(hist, ["term"]).select(
         "term", "cheapest_store", "min_price", F.col("cheapest_offer_id").alias("offer_id")
     )
 
