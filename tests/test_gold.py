@@ -108,3 +108,16 @@ def test_buy_box_share_example(spark):
     )
     got = {r.cheapest_store: (r.days, r.share) for r in gold.buy_box_share(g).collect()}
     assert got == {"A": (3, 0.75), "B": (1, 0.25)}
+
+
+def test_bucketed_backfill_on_boundary_cases(spark):
+    back = {r.term: r for r in gold.backfill_gold(silver_rows(spark)).collect()}
+    snap = {r.term: r for r in gold.gold_snapshot(silver_rows(spark), "2026-01-05").collect()}
+    assert back == snap
+
+
+def test_bucketed_and_dense_backfills_agree(spark, small_dir):
+    from vitrine.plans.common import silver_of
+
+    silver = silver_of(spark, small_dir)
+    assert sorted(gold.backfill_gold(silver).collect()) == sorted(gold.backfill_gold_dense(silver).collect())

@@ -196,12 +196,27 @@ def data_date_range(silver: DataFrame):
 def backfill_gold(silver: DataFrame, end=None, lo: Decimal = BAND_LOW, hi: Decimal = BAND_HIGH) -> DataFrame:
     """The gold history one refresh per day would leave, computed in one job.
 
-    A daily price histogram per (term, price, day) is turned into running
-    totals per (term, price) and carried forward to every later day until the
-    next change, so each day sees the cumulative histogram of all earlier
-    sightings. Only distinct prices are carried, never offers. The medians and
-    bands are then computed per (term, day), which also splits a busy term
-    across days.
+    Every day from a term's first sighting to the last day of the data gets
+    the summary of all sightings up to that day. Bucket totals are carried
+    from day to day and only the buckets holding the median and the band
+    limits are examined price by price (see ``vitrine.operators.cumulative``),
+    so the work does not grow with a term's number of distinct prices.
+    """
+    from vitrine.operators.cumulative import band_history
+
+    rows = termed(silver).withColumn("day", utc_date("observed_at"))
+    last_day = to_date(end) if end is not None else data_date_range(rows)[1]
+    if last_day is None:
+        return gold_snapshot(rows.limit(0), dt.date(1970, 1, 1))
+    rows = rows.where(before_day_end("observed_at", last_day)).select("offer_id", "price", "store", "term", "day")
+    return band_history(rows, last_day, lo, hi).select(*GOLD_COLUMNS)
+
+
+def backfill_gold_dense(silver: DataFrame, end=None, lo: Decimal = BAND_LOW, hi: Decimal = BAND_HIGH) -> DataFrame:
+    """The same history by carrying every distinct (term, price) forward to every later day.
+
+    Simpler, and cheaper while terms have few distinct prices; its work grows
+    with distinct prices x days per term.
     """
     rows = termed(silver).withColumn("day", utc_date("observed_at"))
     last_day = to_date(end) if end is not None else data_date_range(rows)[1]
