@@ -35,15 +35,21 @@ LEGACY_ALIASES = {
 TIME_COLUMNS = ["observed_at", "data_processamento", "data_hora", "data_coleta", "processed_at", "timestamp"]
 
 
+# Columns that identify a delivered offer. Copies of an offer_id agree on all
+# of them, so grouping on them as well keeps one row per offer_id while
+# letting filters on term, store and observation time reach the Parquet scan.
+OFFER_IDENTITY = ("offer_id", "term", "store", "observed_at")
+
+
 def distinct_offers(rows: DataFrame) -> DataFrame:
     """Collapse rows delivered more than once: one row per offer_id.
 
-    Copies of an offer_id are identical, so any copy will do. Keyed on
-    offer_id alone, the step keeps column pruning: a job that only needs a
-    few columns shuffles only those. Copies are collapsed map-side first, so
-    an offer delivered very many times does not load one task.
+    Copies of an offer_id are identical, so any copy will do. The other
+    columns (name, link, price) stay prunable: a job that does not need them
+    neither reads nor shuffles them. Copies are collapsed map-side first, so an
+    offer delivered very many times does not load one task.
     """
-    return rows.dropDuplicates(["offer_id"])
+    return rows.dropDuplicates([c for c in OFFER_IDENTITY if c in rows.columns])
 
 
 def normalize_prices(bronze: DataFrame, grammar: str = "compat") -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for: adaptive execution re-plans joins and
 # coalesces small shuffle partitions at run time, skewed join partitions are
-# split, and all dates and times are read in UTC.
+# split, and all dates and times are read in UTC. The web UI stays off.
 RECOMMENDED_CONF = {
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

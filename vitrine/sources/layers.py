@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from vitrine import schemas
 from vitrine.functions.dates import utc_date
@@ -26,10 +27,9 @@ LEDGER_COLUMNS = [f.name for f in schemas.OWN_PRICES.fields]
 ALERT_COLUMNS = [f.name for f in schemas.ALERTS.fields]
 
 
-def _with_partition(schema, name, dtype):
-    from pyspark.sql.types import StructField, StructType
-
-    return StructType(list(schema.fields) + [StructField(name, dtype, True)])
+def with_columns(schema, *fields):
+    """``schema`` with extra (name, type) columns appended, e.g. partition columns."""
+    return StructType(list(schema.fields) + [StructField(name, dtype, True) for name, dtype in fields])
 
 
 def read_folder(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -45,9 +45,7 @@ def read_folder(spark: SparkSession, path: str, schema) -> DataFrame:
 # --- bronze -------------------------------------------------------------------------
 
 def bronze_schema():
-    from pyspark.sql.types import DateType
-
-    return _with_partition(schemas.BRONZE, "observed_date", DateType())
+    return with_columns(schemas.BRONZE, ("observed_date", DateType()))
 
 
 def write_bronze(rows: DataFrame, path: str, mode: str = "append") -> None:
@@ -102,9 +100,7 @@ def append_bronze(offers: DataFrame, path: str, run_ts: dt.datetime, first_id: i
 # --- silver -------------------------------------------------------------------------
 
 def silver_schema():
-    from pyspark.sql.types import DateType
-
-    return _with_partition(schemas.SILVER, "observed_date", DateType())
+    return with_columns(schemas.SILVER, ("observed_date", DateType()))
 
 
 def refresh_silver(bronze: DataFrame, path: str, run_ts: dt.datetime) -> None:
