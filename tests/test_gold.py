@@ -80,7 +80,8 @@ def test_backfill_equals_a_snapshot_per_day(spark):
         "offer_id long, product_name string, price decimal(18,2), store string, term string, url string, "
         "observed_at timestamp, processed_at timestamp",
     )
-    back = {(r.term, r.snapshot_date): r for r in gold.backfill_gold(silver).collect()}
+    back = {(r.term, r.snapshot_date): r for r in gold.backfill_gold(silver, method="dense").collect()}
+    assert back == {(r.term, r.snapshot_date): r for r in gold.backfill_gold(silver, method="bucketed").collect()}
     days = [dt.date(2026, 1, d) for d in range(5, 10)]
     expected = {}
     for day in days:
@@ -111,7 +112,7 @@ def test_buy_box_share_example(spark):
 
 
 def test_bucketed_backfill_on_boundary_cases(spark):
-    back = {r.term: r for r in gold.backfill_gold(silver_rows(spark)).collect()}
+    back = {r.term: r for r in gold.backfill_gold(silver_rows(spark), method="bucketed").collect()}
     snap = {r.term: r for r in gold.gold_snapshot(silver_rows(spark), "2026-01-05").collect()}
     assert back == snap
 
@@ -120,4 +121,5 @@ def test_bucketed_and_dense_backfills_agree(spark, small_dir):
     from vitrine.plans.common import silver_of
 
     silver = silver_of(spark, small_dir)
-    assert sorted(gold.backfill_gold(silver).collect()) == sorted(gold.backfill_gold_dense(silver).collect())
+    bucketed = gold.backfill_gold(silver, method="bucketed")
+    assert sorted(bucketed.collect()) == sorted(gold.backfill_gold(silver, method="dense").collect())

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.money import half_up_mean
+from vitrine.session import shared_root
 from vitrine.schemas import MEDIAN, PRICE
 
 # Buckets per unit of natural log: each bucket spans a price factor of e^(1/25), about 4%.
@@ -87,6 +88,7 @@ def band_history(
     median, cheapest_store, cheapest_offer_id, min_price, avg_price,
     max_price and offer_count, with the whole term used when the band is empty.
     """
+    shared_root(rows.sparkSession)
     rows = rows.withColumn("bkt", price_bucket(F.col("price")))
     # Both histograms feed several branches below; a reliable checkpoint in the
     # shared folder computes each once and cuts the lineage.

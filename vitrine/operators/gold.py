@@ -193,36 +193,56 @@ def data_date_range(silver: DataFrame):
     return (to_date(lo), to_date(hi)) if lo is not None else (None, None)
 
 
-def backfill_gold(silver: DataFrame, end=None, lo: Decimal = BAND_LOW, hi: Decimal = BAND_HIGH) -> DataFrame:
-    """The gold history one refresh per day would leave, computed in one job.
+# Rows the dense backfill may carry (distinct term and price, times the days
+# each is carried) before the bucketed method is used instead.
+DENSE_CARRY_BUDGET = 20_000_000
 
-    Every day from a term's first sighting to the last day of the data gets
-    the summary of all sightings up to that day. Bucket totals are carried
-    from day to day and only the buckets holding the median and the band
-    limits are examined price by price (see ``vitrine.operators.cumulative``),
-    so the work does not grow with a term's number of distinct prices.
-    """
-    from vitrine.operators.cumulative import band_history
 
-    rows = termed(silver).withColumn("day", utc_date("observed_at"))
-    last_day = to_date(end) if end is not None else data_date_range(rows)[1]
-    if last_day is None:
-        return gold_snapshot(rows.limit(0), dt.date(1970, 1, 1))
-    rows = rows.where(before_day_end("observed_at", last_day)).select("offer_id", "price", "store", "term", "day")
-    return band_history(rows, last_day, lo, hi).select(*GOLD_COLUMNS)
+def dense_carry_rows(rows: DataFrame, last_day: dt.date) -> int:
+    """How many rows the dense backfill would carry: each distinct (term, price) from its first day on."""
+    firsts = rows.groupBy("term", "price").agg(F.min("day").alias("first_day"))
+    total = firsts.agg(F.sum(F.datediff(F.lit(last_day), "first_day") + 1)).first()[0]
+    return int(total or 0)
 
 
-def backfill_gold_dense(silver: DataFrame, end=None, lo: Decimal = BAND_LOW, hi: Decimal = BAND_HIGH) -> DataFrame:
-    """The same history by carrying every distinct (term, price) forward to every later day.
+def backfill_gold(
+    silver: DataFrame, end=None, lo: Decimal = BAND_LOW, hi: Decimal = BAND_HIGH, method: str = "auto"
+) -> DataFrame:
+    """The gold history one refresh per day would leave, computed in one job.
+
+    Every day from a term's first sighting to the last day of the data gets
+    the summary of all sightings up to that day. Two exact methods:
+
+    * ``dense`` carries every distinct (term, price) forward to every later
+      day; few stages, but its work grows with distinct prices x days;
+    * ``bucketed`` carries log-price bucket totals and examines only the
+      buckets holding the median and the band limits price by price (see
+      ``vitrine.operators.cumulative``); more stages, but its work does not
+      grow with a term's number of distinct prices.
 
-    Simpler, and cheaper while terms have few distinct prices; its work grows
-    with distinct prices x days per term.
+    ``auto`` measures the dense method's carried rows with one aggregation and
+    uses it while that stays within ``DENSE_CARRY_BUDGET``.
     """
     rows = termed(silver).withColumn("day", utc_date("observed_at"))
     last_day = to_date(end) if end is not None else data_date_range(rows)[1]
     if last_day is None:
         return gold_snapshot(rows.limit(0), dt.date(1970, 1, 1))
     rows = rows.where(before_day_end("observed_at", last_day))
+    if method == "auto":
+        method = "dense" if dense_carry_rows(rows, last_day) <= DENSE_CARRY_BUDGET else "bucketed"
+    if method == "dense":
+        return _dense_backfill(rows, last_day, lo, hi)
+    if method == "bucketed":
+        from vitrine.operators.cumulative import band_history
+
+        return band_history(rows.select("offer_id", "price", "store", "term", "day"), last_day, lo, hi).select(
+            *GOLD_COLUMNS
+        )
+    raise ValueError(f"unknown backfill method {method!r}")
+
+
+def _dense_backfill(rows: DataFrame, last_day: dt.date, lo: Decimal, hi: Decimal) -> DataFrame:
+    """Carry every distinct (term, price) forward to every later day, then summarise per (term, day)."""
     daily = price_histogram(rows, ["term", "day"])
     per_price = Window.partitionBy("term", "price").orderBy("day")
     running = per_price.rowsBetween(Window.unboundedPreceding, Window.currentRow)

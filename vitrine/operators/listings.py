@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.text import normalize_words
 from vitrine.operators.gold import termed
+from vitrine.session import shared_root
 
 
 def listing_keys(silver: DataFrame) -> DataFrame:
@@ -43,6 +44,7 @@ def listing_groups(silver: DataFrame, max_rounds: int = 200) -> DataFrame:
     Raises if the labels have not settled after ``max_rounds`` rounds rather
     than returning a partial grouping.
     """
+    shared_root(silver.sparkSession)
     keys = listing_keys(silver).checkpoint()
     labeled = keys.withColumn("label", F.col("offer_id"))
     for _ in range(max_rounds):

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from vitrine.operators import classifier, forecast, gold, listings
 from vitrine.plans.common import silver_of
-from vitrine.session import shared_root
 from vitrine.sources.tables import Inputs
 
 # Reviews of offers whose id is divisible by this are held out of training.
@@ -16,7 +15,6 @@ HOLDOUT_MODULUS = 5
 
 def listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sightings of the same listing within a term, grouped across rounds."""
-    shared_root(spark)
     return listings.listing_groups(silver_of(spark, data_dir))
 
 
