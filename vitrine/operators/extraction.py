@@ -129,23 +129,39 @@ def extract_candidates(routed: DataFrame) -> DataFrame:
     )
 
 
-def per_fetch_rules(candidates: DataFrame, cap: bool = True) -> DataFrame:
-    """For 'anchors' stores: the first offer per link within a fetch, then at most ``offer_cap`` per fetch.
-
-    Candidates are shuffled once on fetch_id; the copy removal and both
-    windows reuse that partitioning.
+def per_fetch_rules(candidates: DataFrame, cap: bool = True, max_cap: int | None = None) -> DataFrame:
+    """Copies of a card collapse; for 'anchors' stores the first offer per link within a fetch is kept,
+    then at most ``offer_cap`` offers per fetch in card order.
+
+    The first-per-link step is a grouped minimum on (fetch, link) with a
+    map-side partial step, and the cap is a top-n per fetch that Spark limits
+    within each task before shuffling, so even a very large fetch never has
+    to sit whole in one task. ``max_cap`` (the largest cap of any store)
+    bounds that top-n; by default it is read from the candidates.
     """
-    by_fetch = candidates.repartition("fetch_id").distinct()
     anchors = F.col("extractor") == "anchors"
-    first_per_link = F.row_number().over(Window.partitionBy("fetch_id", "url").orderBy("card_pos"))
-    deduped = by_fetch.withColumn("_link_rank", first_per_link).where(~anchors | (F.col("_link_rank") == 1))
+    same_offer = F.when(anchors, F.concat(F.lit("link:"), F.col("url"))).otherwise(
+        F.concat(F.lit("card:"), F.col("card_pos").cast("string"))
+    )
+    columns = [c for c in candidates.columns if c != "fetch_id"]
+    firsts = (
+        candidates.groupBy("fetch_id", same_offer.alias("_same"))
+        .agg(F.min(F.struct(*columns)).alias("_r"))
+        .select("fetch_id", *[F.col(f"_r.{c}").alias(c) for c in columns])
+    )
+    capped = anchors & F.col("offer_cap").isNotNull()
     if not cap:
-        return deduped.drop("_link_rank")
+        return firsts.where(anchors)
+    if max_cap is None:
+        max_cap = candidates.where(capped).agg(F.max("offer_cap")).first()[0] or 0
     position = F.row_number().over(Window.partitionBy("fetch_id").orderBy("card_pos"))
-    capped = deduped.withColumn("_pos", position).where(
-        F.col("offer_cap").isNull() | (F.col("_pos") <= F.col("offer_cap"))
+    limited = (
+        firsts.where(capped)
+        .withColumn("_pos", position)
+        .where((F.col("_pos") <= F.lit(int(max_cap))) & (F.col("_pos") <= F.col("offer_cap")))
+        .drop("_pos")
     )
-    return capped.drop("_link_rank", "_pos")
+    return limited.unionByName(firsts.where(~capped))
 
 
 def offers_from(cards: DataFrame, stores: DataFrame, extractor: str) -> DataFrame:
@@ -154,6 +170,11 @@ def offers_from(cards: DataFrame, stores: DataFrame, extractor: str) -> DataFram
     return extract_candidates(routed).select(*OFFER_COLUMNS).distinct()
 
 
+def largest_cap(stores: DataFrame) -> int:
+    """The largest per-fetch offer cap of any store (a single value from the small profile table)."""
+    return int(stores.agg(F.max("offer_cap")).first()[0] or 0)
+
+
 def dedupe_offer_urls(cards: DataFrame, stores: DataFrame) -> DataFrame:
     """'anchors' offers: the first valid offer per link within each fetch."""
     candidates = extract_candidates(routed_cards(cards, stores, ["anchors"]))
@@ -163,13 +184,13 @@ def dedupe_offer_urls(cards: DataFrame, stores: DataFrame) -> DataFrame:
 def cap_offers_per_fetch(cards: DataFrame, stores: DataFrame) -> DataFrame:
     """'anchors' offers after link deduplication, at most the store's cap per fetch in card order."""
     candidates = extract_candidates(routed_cards(cards, stores, ["anchors"]))
-    return per_fetch_rules(candidates).select(*OFFER_COLUMNS)
+    return per_fetch_rules(candidates, max_cap=largest_cap(stores)).select(*OFFER_COLUMNS)
 
 
 def collect_offers(cards: DataFrame, stores: DataFrame) -> DataFrame:
     """Every card routed to its store's extractor; the bag union of all enabled stores' offers."""
     candidates = extract_candidates(routed_cards(cards, stores, enabled_only=True))
-    return per_fetch_rules(candidates).select(*OFFER_COLUMNS)
+    return per_fetch_rules(candidates, max_cap=largest_cap(stores)).select(*OFFER_COLUMNS)
 
 
 def price_candidates(cards: DataFrame) -> DataFrame:
