@@ -66,3 +66,17 @@ def test_matches_brute_force_on_data(spark, tiny_dir):
             silver.select("offer_id", "product_name", "store", "term", "url").collect()]
     got = {r.offer_id: (r.group_id, r.group_size) for r in listings.listing_groups(silver).collect()}
     assert got == brute_force(rows)
+
+
+def test_listing_price_history_against_brute_force(spark, tiny_dir):
+    silver = silver_of(spark, tiny_dir)
+    groups = listings.listing_groups(silver)
+    got = {(r.group_id, r.observed_date): (r.min_price, r.sightings, r.stores)
+           for r in listings.listing_price_history(silver, groups).collect()}
+    group_of = {r.offer_id: r.group_id for r in groups.collect()}
+    want = {}
+    for r in silver.where("term IS NOT NULL").collect():
+        key = (group_of[r.offer_id], r.observed_at.date())
+        lo, n, stores = want.get(key, (r.price, 0, set()))
+        want[key] = (min(lo, r.price), n + 1, stores | {r.store})
+    assert got == {k: (lo, n, len(s)) for k, (lo, n, s) in want.items()}

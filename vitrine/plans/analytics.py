@@ -34,3 +34,9 @@ def accessory_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def min_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each term's best price projected a week ahead from its recent gold history."""
     return forecast.min_price_forecast(gold.backfill_gold(silver_of(spark, data_dir)))
+
+
+def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily lowest price, sightings and stores of every listing group."""
+    silver = silver_of(spark, data_dir)
+    return listings.listing_price_history(silver, listings.listing_groups(silver))
