@@ -154,9 +154,8 @@ def merge_silver_increment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_increments(bronze_batches: DataFrame, path: str) -> None:
     """Clean each load-date batch and write it over its own partition of the increments folder."""
-    run_ts = F.to_utc_timestamp(
-        F.timestamp_add("MICROSECOND", F.lit(-1), F.date_add("batch_date", 1).cast("timestamp_ntz")), "UTC"
-    )
+    # The last microsecond of the load date in UTC, independent of the session time zone.
+    run_ts = F.timestamp_micros(F.unix_date(F.date_add("batch_date", 1)).cast("long") * 86_400_000_000 - 1)
     parsed = cleaning.clean_offers(bronze_batches.drop("processed_at"), dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc))
     batch_of = bronze_batches.select("offer_id", "batch_date").distinct()
     rows = parsed.drop("processed_at").join(batch_of, "offer_id").withColumn("processed_at", run_ts)
