@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,20 +25,42 @@ from vitrine.sources.tables import Inputs
 log = logging.getLogger(__name__)
 
 
-class Workspace:
-    """The layer folders of one job run, bronze seeded from the given bronze table."""
+class Layers:
+    """Folders of one deployment's layers below ``root``: bronze, silver, gold, own-price ledger,
+    alert outbox and stage counts. Production jobs point this at the live root."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, purpose: str):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
+        self.root = root.rstrip("/")
+        self.bronze_path = f"{self.root}/bronze"
+        self.silver_path = f"{self.root}/silver"
+        self.gold_path = f"{self.root}/gold"
+        self.ledger_path = f"{self.root}/own_prices"
+        self.outbox_path = f"{self.root}/outbox"
+        self.counts_path = f"{self.root}/run_counts"
+
+    def bronze(self) -> DataFrame:
+        return layers.read_bronze(self.spark, self.bronze_path).select(*layers.BRONZE_COLUMNS)
+
+    def silver(self) -> DataFrame:
+        return layers.read_silver(self.spark, self.silver_path)
+
+    def gold(self) -> DataFrame:
+        return layers.read_gold(self.spark, self.gold_path)
+
+    def ledger(self) -> DataFrame:
+        return layers.read_ledger(self.spark, self.ledger_path)
+
+    def outbox(self) -> DataFrame:
+        return layers.read_outbox(self.spark, self.outbox_path)
+
+
+class Workspace(Layers):
+    """Layers in a new folder below the shared root, seeded from a folder of input tables."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, purpose: str):
+        super().__init__(spark, new_work_dir(spark, purpose))
         self.inputs = Inputs(spark, data_dir)
-        root = new_work_dir(spark, purpose)
-        self.bronze_path = f"{root}/bronze"
-        self.silver_path = f"{root}/silver"
-        self.gold_path = f"{root}/gold"
-        self.ledger_path = f"{root}/own_prices"
-        self.outbox_path = f"{root}/outbox"
-        self.counts_path = f"{root}/run_counts"
-        self.root = root
 
     def seed_bronze(self) -> None:
         layers.write_bronze(self.inputs.bronze(), self.bronze_path, "overwrite")
@@ -45,12 +68,6 @@ class Workspace:
     def seed_ledger(self) -> None:
         layers.record_own_prices(self.inputs.own_prices(), self.ledger_path)
 
-    def bronze(self) -> DataFrame:
-        return layers.read_bronze(self.spark, self.bronze_path).select(*layers.BRONZE_COLUMNS)
-
-    def silver(self) -> DataFrame:
-        return layers.read_silver(self.spark, self.silver_path)
-
 
 def _latest_capture_time(cards: DataFrame):
     return cards.agg(F.max("observed_at")).first()[0]
@@ -62,6 +79,23 @@ def busiest_term(cards: DataFrame) -> str | None:
     return None if row is None else row["term"]
 
 
+def collect_term(
+    lay: Layers, cards: DataFrame, profiles: DataFrame, term: str, stores: list[str] | None, run_ts: dt.datetime
+) -> DataFrame:
+    """Collect one term from the chosen stores into bronze, rebuild silver, replace the run date's gold.
+
+    Returns the gold rows written for the run date (every term).
+    """
+    offers = extraction.collect_offers(cards.where(F.col("term") == F.lit(term)), profiles)
+    if stores is not None:
+        offers = offers.where(F.col("store").isin(list(stores)))
+    layers.append_bronze(offers, lay.bronze_path, run_ts)
+    layers.refresh_silver(lay.bronze(), lay.silver_path, run_ts)
+    day = to_date(run_ts)
+    layers.replace_gold_days(gold.gold_snapshot(lay.silver(), day), lay.gold_path)
+    return lay.gold().where(F.col("snapshot_date") == F.lit(day))
+
+
 def collect_term_to_gold(
     spark: SparkSession,
     data_dir: str,
@@ -69,25 +103,17 @@ def collect_term_to_gold(
     stores: list[str] | None = None,
     run_ts: dt.datetime | None = None,
 ) -> DataFrame:
-    """Collect one term from the chosen stores, append to bronze, rebuild silver, replace that day's gold.
+    """On-demand collection of one term over a workspace seeded from the input tables.
 
     Defaults: the term with the most captured cards, all enabled stores, and
-    the time of the latest captured card as the run time. Returns the gold rows
-    written for the run date (every term).
+    the time of the latest captured card as the run time.
     """
     ws = Workspace(spark, data_dir, "collect-term")
     cards, profiles = ws.inputs.cards(), ws.inputs.stores()
     term = term if term is not None else busiest_term(cards)
     run_ts = run_ts or _latest_capture_time(cards) or now_utc()
-    offers = extraction.collect_offers(cards.where(F.col("term") == F.lit(term)), profiles)
-    if stores is not None:
-        offers = offers.where(F.col("store").isin(list(stores)))
     ws.seed_bronze()
-    layers.append_bronze(offers, ws.bronze_path, run_ts)
-    layers.refresh_silver(ws.bronze(), ws.silver_path, run_ts)
-    day = to_date(run_ts)
-    layers.replace_gold_days(gold.gold_snapshot(ws.silver(), day), ws.gold_path)
-    return layers.read_gold(spark, ws.gold_path).where(F.col("snapshot_date") == F.lit(day))
+    return collect_term(ws, cards, profiles, term, stores, run_ts)
 
 
 def stage_counts(cards: DataFrame, offers: DataFrame, bronze: DataFrame, silver: DataFrame, gold_rows: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -111,39 +137,51 @@ def stage_counts(cards: DataFrame, offers: DataFrame, bronze: DataFrame, silver:
     )
 
 
+def refresh_round(lay: Layers, cards: DataFrame, profiles: DataFrame, run_id: str, run_ts: dt.datetime) -> DataFrame:
+    """One scheduled round over existing layers; returns the outbox rows of ``run_id``.
+
+    Tracked terms are those of gold before the round (the terms of silver);
+    with none the round does nothing. Offers of tracked terms from enabled
+    stores are appended to bronze, silver is rebuilt, the run date's gold
+    replaced, alerts raised with own prices carried forward and written under
+    ``run_id``, and the stage counts written next to the outbox.
+    """
+    spark = lay.spark
+    tracked = gold.tracked_terms(gold.termed(cleaning.clean_offers(lay.bronze(), run_ts)).select("term"))
+    if tracked.isEmpty():
+        return spark.createDataFrame([], schemas.ALERTS)
+    offers = extraction.collect_offers(cards.join(tracked, "term", "left_semi"), profiles)
+    layers.append_bronze(offers, lay.bronze_path, run_ts)
+    layers.refresh_silver(lay.bronze(), lay.silver_path, run_ts)
+    day = to_date(run_ts)
+    layers.replace_gold_days(gold.gold_snapshot(lay.silver(), day), lay.gold_path)
+    todays_gold = lay.gold().where(F.col("snapshot_date") == F.lit(day))
+    ledger = pricing.current_own_prices(lay.ledger())
+    alerts = pricing.price_alerts(pricing.attach_own_price(todays_gold, ledger))
+    layers.write_alert_outbox(pricing.outbox_rows(alerts, run_id), lay.outbox_path)
+    counts = stage_counts(cards, offers, lay.bronze(), lay.silver(), todays_gold, alerts)
+    counts.withColumn("run_id", F.lit(run_id)).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("run_id").parquet(lay.counts_path)
+    return lay.outbox().where(F.col("run_id") == F.lit(run_id))
+
+
 def scheduled_refresh_round(
     spark: SparkSession, data_dir: str, run_id: str | None = None, run_ts: dt.datetime | None = None
 ) -> DataFrame:
-    """One scheduled round: collect every tracked term, append bronze, rebuild silver and the
-    run date's gold, raise alerts and write them to the outbox under ``run_id``.
+    """One scheduled round over a workspace seeded from the input tables.
 
-    Does nothing when no term is tracked. Stage counts are written next to the
-    outbox. Rerunning with the same run_id replaces that run's alerts.
+    Defaults: the time of the latest captured card as the run time, and a
+    run id derived from it. Rerunning with the same run id replaces that
+    run's alerts.
     """
     ws = Workspace(spark, data_dir, "refresh-round")
     cards, profiles = ws.inputs.cards(), ws.inputs.stores()
     run_ts = run_ts or _latest_capture_time(cards) or now_utc()
     run_id = run_id or f"round-{run_ts:%Y%m%dT%H%M%S}"
-    before = cleaning.clean_offers(ws.inputs.bronze(), run_ts)
-    tracked = gold.tracked_terms(gold.termed(before).select("term"))
-    empty = spark.createDataFrame([], schemas.ALERTS)
-    if tracked.isEmpty():
-        return empty
-    offers = extraction.collect_offers(cards.join(tracked, "term", "left_semi"), profiles)
     ws.seed_bronze()
     ws.seed_ledger()
-    layers.append_bronze(offers, ws.bronze_path, run_ts)
-    layers.refresh_silver(ws.bronze(), ws.silver_path, run_ts)
-    day = to_date(run_ts)
-    layers.replace_gold_days(gold.gold_snapshot(ws.silver(), day), ws.gold_path)
-    todays_gold = layers.read_gold(spark, ws.gold_path).where(F.col("snapshot_date") == F.lit(day))
-    ledger = pricing.current_own_prices(layers.read_ledger(spark, ws.ledger_path))
-    alerts = pricing.price_alerts(pricing.attach_own_price(todays_gold, ledger))
-    layers.write_alert_outbox(pricing.outbox_rows(alerts, run_id), ws.outbox_path)
-    stage_counts(cards, offers, ws.bronze(), ws.silver(), todays_gold, alerts).write.mode("overwrite").parquet(
-        ws.counts_path
-    )
-    return layers.read_outbox(spark, ws.outbox_path).where(F.col("run_id") == F.lit(run_id))
+    return refresh_round(ws, cards, profiles, run_id, run_ts)
 
 
 def raise_alerts(gold_rows: DataFrame, ledger: DataFrame, outbox_path: str, run_id: str) -> int:
@@ -160,24 +198,47 @@ def raise_alerts(gold_rows: DataFrame, ledger: DataFrame, outbox_path: str, run_
     return count
 
 
+def alert_run(lay: Layers, run_id: str) -> DataFrame:
+    """The alert job over existing layers: gold and the ledger in, the outbox partition of ``run_id`` out."""
+    ledger = pricing.current_own_prices(lay.ledger())
+    raise_alerts(lay.gold(), ledger, lay.outbox_path, run_id)
+    return lay.outbox().where(F.col("run_id") == F.lit(run_id))
+
+
 def alert_check_run(spark: SparkSession, data_dir: str, run_id: str = "alert-check") -> DataFrame:
-    """The alert job alone: gold and the own-price ledger in, the outbox partition of ``run_id`` out.
+    """The alert job alone over a workspace whose gold and ledger come from the input tables.
 
     Each term's latest gold row equals the snapshot at the latest date, so
-    only that day is summarised.
+    only that day is summarised into the workspace's gold.
     """
     ws = Workspace(spark, data_dir, "alert-check")
     silver = cleaning.clean_offers(ws.inputs.bronze(), now_utc())
     layers.replace_gold_days(gold.gold_snapshot(silver), ws.gold_path)
-    ledger = pricing.current_own_prices(ws.inputs.own_prices())
-    raise_alerts(layers.read_gold(spark, ws.gold_path), ledger, ws.outbox_path, run_id)
-    return layers.read_outbox(spark, ws.outbox_path).where(F.col("run_id") == F.lit(run_id))
+    ws.seed_ledger()
+    return alert_run(ws, run_id)
+
+
+def review_prices(lay: Layers, latest_gold: DataFrame, updates: list[tuple[str, object]] | None) -> DataFrame:
+    """Record own-price updates for the latest gold date in the ledger, then rate every term."""
+    spark = lay.spark
+    if updates:
+        day = latest_gold.agg(F.max("snapshot_date")).first()[0]
+        top = lay.ledger().agg(F.max("update_seq")).first()[0] or 0
+        entered = now_utc()
+        rows = [
+            (term, day, None if price is None else Decimal(str(price)), int(top) + 1 + i, entered)
+            for i, (term, price) in enumerate(updates)
+        ]
+        batch = spark.createDataFrame(rows, schemas.OWN_PRICES)
+        layers.record_own_prices(batch, lay.ledger_path)
+    ledger = pricing.current_own_prices(lay.ledger())
+    return pricing.competitiveness_matrix(pricing.attach_own_price(latest_gold, ledger))
 
 
 def pricing_review_matrix(
     spark: SparkSession, data_dir: str, updates: list[tuple[str, object]] | None = None
 ) -> DataFrame:
-    """Record new own prices for the latest gold date, then rate every term against the market.
+    """The pricing review over a workspace ledger seeded from the input tables.
 
     ``updates`` are (term, price) pairs in entry order; each gets an
     update_seq above every stored one. Without updates the result is the plain
@@ -186,18 +247,7 @@ def pricing_review_matrix(
     ws = Workspace(spark, data_dir, "pricing-review")
     ws.seed_ledger()
     latest = gold.gold_snapshot(cleaning.clean_offers(ws.inputs.bronze(), now_utc()))
-    if updates:
-        day = latest.agg(F.max("snapshot_date")).first()[0]
-        top = layers.read_ledger(spark, ws.ledger_path).agg(F.max("update_seq")).first()[0] or 0
-        entered = now_utc()
-        rows = [
-            (term, day, None if price is None else price, int(top) + 1 + i, entered)
-            for i, (term, price) in enumerate(updates)
-        ]
-        batch = spark.createDataFrame(rows, "term string, effective_date date, own_price decimal(18,2), update_seq bigint, entered_at timestamp")
-        layers.record_own_prices(batch, ws.ledger_path)
-    ledger = pricing.current_own_prices(layers.read_ledger(spark, ws.ledger_path))
-    return pricing.competitiveness_matrix(pricing.attach_own_price(latest, ledger))
+    return review_prices(ws, latest, updates)
 
 
 def market_analysis_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
