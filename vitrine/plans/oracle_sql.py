@@ -483,3 +483,104 @@ UNION ALL SELECT 'silver', store, count(*) FROM silver GROUP BY store
 UNION ALL SELECT 'gold', NULL, count(*) FROM g
 UNION ALL SELECT 'alerts', NULL, count(*) FROM alerts
 """
+
+# --- Price grammars and rejects ------------------------------------------------------
+_COMPAT = (
+    "TRY_CAST(replace(replace(regexp_extract_all({t}, "
+    "'[0-9]{{1,3}}(?:[.][0-9]{{3}})*,[0-9]{{2}}|[0-9]{{1,3}}(?:,[0-9]{{3}})*[.][0-9]{{2}}')[-1], '.', ''), ',', '.') "
+    "AS DECIMAL(18,2))"
+)
+_STRICT = (
+    "TRY_CAST(replace(replace(list_filter(regexp_extract_all({t}, '[0-9][0-9.,]*[0-9]'), "
+    "lambda x: regexp_full_match(x, '([0-9]{{1,3}}([.][0-9]{{3}})+|[0-9]+),[0-9]{{2}}'))[-1], '.', ''), ',', '.') "
+    "AS DECIMAL(18,2))"
+)
+
+NORMALIZE_PRICES_COMPAT_SQL = f"""
+SELECT DISTINCT offer_id, price_text, {_COMPAT.format(t="price_text")} AS price FROM bronze_offers
+"""
+
+NORMALIZE_PRICES_STRICT_SQL = f"""
+SELECT DISTINCT offer_id, price_text, {_STRICT.format(t="price_text")} AS price FROM bronze_offers
+"""
+
+PRICE_PARSE_AUDIT_SQL = f"""
+WITH parsed AS (
+    SELECT DISTINCT offer_id, store, {_COMPAT.format(t="price_text")} AS c, {_STRICT.format(t="price_text")} AS s
+    FROM bronze_offers
+)
+SELECT store, count(*) AS offers, count(*) FILTER (WHERE c IS NULL) AS compat_null,
+       count(*) FILTER (WHERE s IS NULL) AS strict_null, count(*) FILTER (WHERE c IS DISTINCT FROM s) AS disagree
+FROM parsed GROUP BY store
+"""
+
+SILVER_REJECTS_SQL = f"""
+WITH parsed AS (
+    SELECT DISTINCT offer_id, price_text, store, term, observed_at, {_COMPAT.format(t="price_text")} AS p
+    FROM bronze_offers
+)
+SELECT offer_id, price_text, store, term, observed_at,
+       CASE WHEN price_text IS NULL THEN 'null_text' WHEN p IS NULL THEN 'no_price' ELSE 'zero_price' END AS reason
+FROM parsed WHERE p IS NULL OR p = 0
+"""
+
+BRONZE_REDELIVERY_DEDUPE_SQL = """
+SELECT offer_id, any_value(store) AS store, any_value(term) AS term, any_value(observed_at) AS observed_at,
+       count(*) AS copies
+FROM bronze_offers GROUP BY offer_id HAVING count(*) > 1
+"""
+
+# --- Gold derivatives -----------------------------------------------------------------
+TERM_PRICE_STATS_SQL = f"""
+WITH g AS ({GOLD_SNAPSHOT_SQL})
+SELECT term, min_price, avg_price, max_price, offer_count FROM g
+"""
+
+CHEAPEST_STORE_SQL = f"""
+WITH {CLEANED_OFFERS_CTE}, {BAND_CTE}
+SELECT term, first(store ORDER BY pc, offer_id) AS cheapest_store,
+       CAST(CAST(min(pc) AS DECIMAL(18,2)) * 0.01 AS DECIMAL(18,2)) AS min_price,
+       first(offer_id ORDER BY pc, offer_id) AS offer_id
+FROM band GROUP BY term
+"""
+
+LATEST_GOLD_SQL = f"""
+WITH g AS ({BACKFILL_GOLD_SQL})
+SELECT * FROM g QUALIFY row_number() OVER (PARTITION BY term ORDER BY snapshot_date DESC) = 1
+"""
+
+TRACKED_TERMS_SQL = f"""
+WITH {CLEANED_OFFERS_CTE}
+SELECT DISTINCT term FROM silver WHERE term IS NOT NULL
+"""
+
+MIN_PRICE_CHANGE_SQL = f"""
+WITH g AS ({BACKFILL_GOLD_SQL})
+SELECT term, snapshot_date, min_price,
+       CAST(nullif(min_price - lag(min_price) OVER (PARTITION BY term ORDER BY snapshot_date), 0) AS DECIMAL(18,2))
+           AS change
+FROM g
+"""
+
+BUY_BOX_SHARE_SQL = f"""
+WITH g AS ({BACKFILL_GOLD_SQL})
+SELECT term, cheapest_store, count(*) AS days,
+       count(*) / sum(count(*)) OVER (PARTITION BY term) AS share
+FROM g GROUP BY term, cheapest_store
+"""
+
+GOLD_HISTORY_SQL = ATTACH_OWN_PRICE_SQL
+
+FETCH_COVERAGE_SQL = f"""
+WITH plan AS ({PLAN_FETCHES_SQL}), offers AS ({COLLECT_OFFERS_SQL}),
+fetches AS (SELECT DISTINCT term, store, fetch_id FROM card_captures),
+per_fetch AS (SELECT fetch_id, count(*) AS n FROM offers GROUP BY fetch_id),
+fstats AS (
+    SELECT f.term, f.store, count(*) AS fetches, count(*) FILTER (WHERE p.n IS NULL) AS empty_fetches
+    FROM fetches f LEFT JOIN per_fetch p USING (fetch_id) GROUP BY f.term, f.store
+),
+ostats AS (SELECT term, store, count(*) AS offers, max(observed_at) AS last_offer_at FROM offers GROUP BY term, store)
+SELECT p.term, p.store, coalesce(f.fetches, 0) AS fetches, coalesce(o.offers, 0) AS offers,
+       coalesce(f.empty_fetches, 0) AS empty_fetches, o.last_offer_at
+FROM plan p LEFT JOIN fstats f USING (term, store) LEFT JOIN ostats o USING (term, store)
+"""
