@@ -60,12 +60,22 @@ def listing_groups(silver: DataFrame, max_rounds: int = 200) -> DataFrame:
         jumped = stepped.join(hops, "new_label", "left").withColumn(
             "next_label", F.least("new_label", "hop_label")
         )
-        changed = jumped.where(F.col("next_label") != F.col("label")).select("offer_id", "next_label")
-        labeled = jumped.select("offer_id", "term", "url_key", "name_key", F.col("next_label").alias("label")).checkpoint()
-        if changed.isEmpty():
+        # The change flag is saved with the labels, so checking for convergence
+        # reads the checkpoint instead of recomputing the round.
+        labeled = jumped.select(
+            "offer_id",
+            "term",
+            "url_key",
+            "name_key",
+            F.col("next_label").alias("label"),
+            (F.col("next_label") != F.col("label")).alias("changed"),
+        ).checkpoint()
+        if labeled.where(F.col("changed")).isEmpty():
             break
+        labeled = labeled.drop("changed")
     else:
         raise RuntimeError(f"listing groups did not settle in {max_rounds} rounds")
+    labeled = labeled.drop("changed")
     sizes = labeled.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labeled.join(sizes, "label").select(
         "offer_id", "term", F.col("label").alias("group_id"), "group_size"
