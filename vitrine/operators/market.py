@@ -7,7 +7,6 @@ task, so a busy term costs no more than its number of rounds.
 
 from __future__ import annotations
 
-import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
