@@ -70,31 +70,22 @@ def carry_forward(daily: DataFrame, keys: list[str], last_day: dt.date, sums=(),
     )
 
 
-def _first_struct() -> Column:
-    return F.min(F.struct(F.col("offer_id").alias("offer_id"), F.col("store").alias("store"))).alias("first")
-
-
 def _priced(cnt: Column) -> Column:
     return F.col("price") * cnt.cast("decimal(20,0)")
 
 
-def band_history(
-    rows: DataFrame, last_day: dt.date, lo: Decimal, hi: Decimal
-) -> DataFrame:
+def band_history(daily: DataFrame, last_day: dt.date, lo: Decimal, hi: Decimal) -> DataFrame:
     """Per (term, snapshot_date): median and band statistics of all rows observed up to that day.
 
-    ``rows`` are cleaned offers with a term and a ``day`` column (their UTC
-    observation date), none after ``last_day``. Returns term, snapshot_date,
+    ``daily`` is the daily price histogram of cleaned offers with a term: one
+    row per (term, day, price) with ``cnt`` and the earliest offer ``first``
+    (offer_id, store), none after ``last_day``; it feeds several branches, so
+    it should be materialized (checkpointed). Returns term, snapshot_date,
     median, cheapest_store, cheapest_offer_id, min_price, avg_price,
     max_price and offer_count, with the whole term used when the band is empty.
     """
-    shared_root(rows.sparkSession)
-    rows = rows.withColumn("bkt", price_bucket(F.col("price")))
-    # Both histograms feed several branches below; a reliable checkpoint in the
-    # shared folder computes each once and cuts the lineage.
-    per_price_daily = (
-        rows.groupBy("term", "bkt", "price", "day").agg(F.count(F.lit(1)).alias("cnt"), _first_struct()).checkpoint()
-    )
+    shared_root(daily.sparkSession)
+    per_price_daily = daily.withColumn("bkt", price_bucket(F.col("price")))
     best = F.struct(
         F.col("price").alias("price"), F.col("first.offer_id").alias("offer_id"), F.col("first.store").alias("store")
     )
@@ -104,6 +95,8 @@ def band_history(
         F.min(best).alias("best"),
         F.max("price").alias("top"),
     )
+    # Bucket totals feed the ranks, the inner band and the whole-term totals;
+    # a reliable checkpoint in the shared folder computes them once.
     buckets = carry_forward(
         bucket_daily, ["term", "bkt"], last_day, sums=("cnt", "total"), mins=("best",), maxs=("top",)
     ).checkpoint()

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.dates import before_day_end, to_date, utc_date, utc_day_start
 from vitrine.functions.money import half_up_mean
 from vitrine.schemas import MEDIAN, PRICE
+from vitrine.session import shared_root
 
 BAND_LOW = Decimal("0.4")
 BAND_HIGH = Decimal("3.0")
@@ -198,9 +199,9 @@ def data_date_range(silver: DataFrame):
 DENSE_CARRY_BUDGET = 20_000_000
 
 
-def dense_carry_rows(rows: DataFrame, last_day: dt.date) -> int:
+def dense_carry_rows(daily: DataFrame, last_day: dt.date) -> int:
     """How many rows the dense backfill would carry: each distinct (term, price) from its first day on."""
-    firsts = rows.groupBy("term", "price").agg(F.min("day").alias("first_day"))
+    firsts = daily.groupBy("term", "price").agg(F.min("day").alias("first_day"))
     total = firsts.agg(F.sum(F.datediff(F.lit(last_day), "first_day") + 1)).first()[0]
     return int(total or 0)
 
@@ -211,7 +212,9 @@ def backfill_gold(
     """The gold history one refresh per day would leave, computed in one job.
 
     Every day from a term's first sighting to the last day of the data gets
-    the summary of all sightings up to that day. Two exact methods:
+    the summary of all sightings up to that day. The daily price histogram
+    (term, day, price) is built once and checkpointed to the shared folder;
+    then one of two exact methods runs on it:
 
     * ``dense`` carries every distinct (term, price) forward to every later
       day; few stages, but its work grows with distinct prices x days;
@@ -220,30 +223,30 @@ def backfill_gold(
       ``vitrine.operators.cumulative``); more stages, but its work does not
       grow with a term's number of distinct prices.
 
-    ``auto`` measures the dense method's carried rows with one aggregation and
+    ``auto`` measures the dense method's carried rows on the histogram and
     uses it while that stays within ``DENSE_CARRY_BUDGET``.
     """
+    shared_root(silver.sparkSession)
     rows = termed(silver).withColumn("day", utc_date("observed_at"))
-    last_day = to_date(end) if end is not None else data_date_range(rows)[1]
+    if end is not None:
+        rows = rows.where(before_day_end("observed_at", to_date(end)))
+    daily = price_histogram(rows, ["term", "day"]).checkpoint()
+    last_day = to_date(end) if end is not None else daily.agg(F.max("day")).first()[0]
     if last_day is None:
-        return gold_snapshot(rows.limit(0), dt.date(1970, 1, 1))
-    rows = rows.where(before_day_end("observed_at", last_day))
+        return gold_snapshot(termed(silver).limit(0), dt.date(1970, 1, 1))
     if method == "auto":
-        method = "dense" if dense_carry_rows(rows, last_day) <= DENSE_CARRY_BUDGET else "bucketed"
+        method = "dense" if dense_carry_rows(daily, last_day) <= DENSE_CARRY_BUDGET else "bucketed"
     if method == "dense":
-        return _dense_backfill(rows, last_day, lo, hi)
+        return _dense_backfill(daily, last_day, lo, hi)
     if method == "bucketed":
         from vitrine.operators.cumulative import band_history
 
-        return band_history(rows.select("offer_id", "price", "store", "term", "day"), last_day, lo, hi).select(
-            *GOLD_COLUMNS
-        )
+        return band_history(daily, last_day, lo, hi).select(*GOLD_COLUMNS)
     raise ValueError(f"unknown backfill method {method!r}")
 
 
-def _dense_backfill(rows: DataFrame, last_day: dt.date, lo: Decimal, hi: Decimal) -> DataFrame:
+def _dense_backfill(daily: DataFrame, last_day: dt.date, lo: Decimal, hi: Decimal) -> DataFrame:
     """Carry every distinct (term, price) forward to every later day, then summarise per (term, day)."""
-    daily = price_histogram(rows, ["term", "day"])
     per_price = Window.partitionBy("term", "price").orderBy("day")
     running = per_price.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     carried = daily.select(

@@ -42,6 +42,16 @@ def read_folder(spark: SparkSession, path: str, schema) -> DataFrame:
         raise
 
 
+def by_time_ranges(rows: DataFrame, time_col: str = "observed_at", id_col: str = "offer_id") -> DataFrame:
+    """Range-partition rows on (time, id) before a write partitioned by date.
+
+    Each task then holds a contiguous slice of time and writes files for one
+    or two dates, instead of every task writing a file for every date; the id
+    splits a busy date over several tasks.
+    """
+    return rows.repartitionByRange(time_col, id_col)
+
+
 # --- bronze -------------------------------------------------------------------------
 
 def bronze_schema():
@@ -51,7 +61,7 @@ def bronze_schema():
 def write_bronze(rows: DataFrame, path: str, mode: str = "append") -> None:
     """Write bronze rows partitioned by the UTC observation date."""
     (
-        rows.select(*BRONZE_COLUMNS)
+        by_time_ranges(rows.select(*BRONZE_COLUMNS))
         .withColumn("observed_date", utc_date("observed_at"))
         .write.mode(mode)
         .partitionBy("observed_date")
@@ -106,7 +116,7 @@ def silver_schema():
 def refresh_silver(bronze: DataFrame, path: str, run_ts: dt.datetime) -> None:
     """Replace the whole silver folder with the cleaned offers of all of bronze."""
     (
-        clean_offers(bronze, run_ts)
+        by_time_ranges(clean_offers(bronze, run_ts))
         .withColumn("observed_date", utc_date("observed_at"))
         .write.mode("overwrite")
         .partitionBy("observed_date")
