@@ -55,3 +55,35 @@ class Inputs:
 
     def stores(self) -> DataFrame:
         return self._read("store_profiles")
+
+
+def read_database_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    schema,
+    partition_column: str,
+    lower_bound: int,
+    upper_bound: int,
+    num_partitions: int,
+    properties: dict | None = None,
+) -> DataFrame:
+    """Read a layer still kept in a relational database, in parallel ranges of a numeric column.
+
+    ``partition_column`` (for example the offer id) is split into
+    ``num_partitions`` ranges between the bounds, one query per range, so no
+    single connection streams the whole table. Columns are then cast to the
+    declared schema. The JDBC driver for the database must be on the classpath.
+    """
+    from pyspark.sql import functions as F
+
+    raw = spark.read.jdbc(
+        url,
+        table,
+        column=partition_column,
+        lowerBound=lower_bound,
+        upperBound=upper_bound,
+        numPartitions=num_partitions,
+        properties=properties or {},
+    )
+    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
