@@ -151,7 +151,7 @@ def refresh_round(lay: Layers, cards: DataFrame, profiles: DataFrame, run_id: st
     if tracked.isEmpty():
         return spark.createDataFrame([], schemas.ALERTS)
     offers = extraction.collect_offers(cards.join(tracked, "term", "left_semi"), profiles)
-    layers.append_bronze(offers, lay.bronze_path, run_ts)
+    first_id = layers.append_bronze(offers, lay.bronze_path, run_ts)
     layers.refresh_silver(lay.bronze(), lay.silver_path, run_ts)
     day = to_date(run_ts)
     layers.replace_gold_days(gold.gold_snapshot(lay.silver(), day), lay.gold_path)
@@ -159,7 +159,11 @@ def refresh_round(lay: Layers, cards: DataFrame, profiles: DataFrame, run_id: st
     ledger = pricing.current_own_prices(lay.ledger())
     alerts = pricing.price_alerts(pricing.attach_own_price(todays_gold, ledger))
     layers.write_alert_outbox(pricing.outbox_rows(alerts, run_id), lay.outbox_path)
-    counts = stage_counts(cards, offers, lay.bronze(), lay.silver(), todays_gold, alerts)
+    # The round's offers are the bronze rows from first_id on; Parquet statistics
+    # skip every earlier file, so counting them does not extract the cards again.
+    appended = lay.bronze().where(F.col("offer_id") >= F.lit(first_id))
+    written_alerts = lay.outbox().where(F.col("run_id") == F.lit(run_id))
+    counts = stage_counts(cards, appended, lay.bronze(), lay.silver(), todays_gold, written_alerts)
     counts.withColumn("run_id", F.lit(run_id)).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("run_id").parquet(lay.counts_path)
