@@ -29,8 +29,14 @@ def test_scheduled_round_is_retry_safe(spark, tiny_dir):
     again = sorted(r.term for r in refresh.refresh_round(ws, cards, profiles, "r1", run_ts).collect())
     assert first == again
     assert ws.outbox().where(F.col("run_id") == "r1").count() == len(first)
-    counts = {r.stage for r in ws.spark.read.parquet(ws.counts_path).collect()}
-    assert counts == {"cards", "offers", "bronze", "silver", "gold", "alerts"}
+    counts = ws.spark.read.parquet(ws.counts_path).collect()
+    assert {r.stage for r in counts} == {"cards", "offers", "bronze", "silver", "gold", "alerts"}
+    from vitrine.operators.extraction import collect_offers
+
+    tracked = silver_of(spark, tiny_dir).where("term IS NOT NULL").select("term").distinct()
+    expected_offers = collect_offers(cards.join(tracked, "term", "left_semi"), profiles).count()
+    assert sum(r.rows for r in counts if r.stage == "offers") == expected_offers
+    assert sum(r.rows for r in counts if r.stage == "alerts") == len(first)
 
 
 def test_alert_job_matches_price_alerts(spark, tiny_dir):
