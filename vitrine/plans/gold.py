@@ -47,8 +47,13 @@ def backfill_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Newest gold row per term."""
-    return gold.latest_gold(gold.backfill_gold(silver_of(spark, data_dir)))
+    """Newest gold row per term.
+
+    Gold is cumulative and a daily history covers every day up to the latest,
+    so each term's newest row is its row in the snapshot at the latest date;
+    only that day is summarised.
+    """
+    return gold.gold_snapshot(silver_of(spark, data_dir))
 
 
 def tracked_terms(spark: SparkSession, data_dir: str) -> DataFrame:

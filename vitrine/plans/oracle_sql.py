@@ -584,3 +584,22 @@ SELECT p.term, p.store, coalesce(f.fetches, 0) AS fetches, coalesce(o.offers, 0)
        coalesce(f.empty_fetches, 0) AS empty_fetches, o.last_offer_at
 FROM plan p LEFT JOIN fstats f USING (term, store) LEFT JOIN ostats o USING (term, store)
 """
+
+# Scorecard: each term's latest priced gold row, its change from the previous day, and margin status.
+TERM_SCORECARD_SQL = f"""
+WITH {PRICED_LATEST_CTE},
+history AS ({BACKFILL_GOLD_SQL}),
+changes AS (
+    SELECT term, snapshot_date,
+           CAST(nullif(min_price - lag(min_price) OVER (PARTITION BY term ORDER BY snapshot_date), 0) AS DECIMAL(18,2))
+               AS change
+    FROM history
+)
+SELECT p.term, p.snapshot_date, p.min_price AS best_price, c.change, p.avg_price, p.cheapest_store,
+       CASE WHEN p.own_price > 0 THEN p.own_price END AS own_cost,
+       CASE WHEN p.own_price IS NULL OR p.own_price <= 0 THEN NULL
+            WHEN p.min_price < p.own_price THEN 'CRITICAL'
+            WHEN (p.min_price - p.own_price) * 100 < p.own_price * 15 THEN 'WARNING'
+            ELSE 'OK' END AS margin_status
+FROM priced p LEFT JOIN changes c USING (term, snapshot_date)
+"""

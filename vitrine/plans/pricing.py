@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import gold, pricing
@@ -77,7 +79,15 @@ def alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def term_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One card per term: best price, change, gold mean, store, own cost and margin status."""
-    history = _gold_history(spark, data_dir)
-    priced = pricing.latest_priced(history, _ledger(spark, data_dir))
-    return pricing.term_scorecard(priced, gold.min_price_change(history), pricing.margin_health(priced))
+    """One card per term: best price, change, gold mean, store, own cost and margin status.
+
+    Only the latest day and the day before are summarised: a daily history
+    has a row for every day since a term's first sighting, so the previous
+    snapshot of a term seen before the latest day is the day before.
+    """
+    silver = silver_of(spark, data_dir)
+    day = gold.latest_date(silver)
+    latest = gold.gold_snapshot(silver, day)
+    two_days = latest.unionByName(gold.gold_snapshot(silver, day - dt.timedelta(days=1)))
+    priced = pricing.attach_own_price(latest, _ledger(spark, data_dir))
+    return pricing.term_scorecard(priced, gold.min_price_change(two_days), pricing.margin_health(priced))
