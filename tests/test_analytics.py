@@ -23,9 +23,9 @@ def test_classifier_beats_the_band_on_held_out_reviews(spark, small_dir):
     assert predicted.where((F.col("p") < 0) | (F.col("p") > 1)).count() == 0
     band = filter_median_band(silver).select("offer_id", F.lit(True).alias("in_band"))
     truth = latest_verdicts(reviews).withColumnRenamed("verdict", "truth")
-    judged = predicted.join(truth, "offer_id").where(held_out).join(band, "offer_id", "left")
+    scored_reviews = predicted.join(truth, "offer_id").where(held_out).join(band, "offer_id", "left")
     baseline = F.when(F.col("in_band").isNotNull(), "product").otherwise("accessory")
-    scores = judged.agg(
+    scores = scored_reviews.agg(
         F.avg((F.col("verdict") == F.col("truth")).cast("double")).alias("model"),
         F.avg((baseline == F.col("truth")).cast("double")).alias("band"),
     ).first()

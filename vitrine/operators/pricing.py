@@ -151,7 +151,7 @@ def margin_health(priced: DataFrame) -> DataFrame:
     )
 
 
-def judge_alerts(priced: DataFrame, raise_margin: Decimal = RAISE_MARGIN) -> DataFrame:
+def alerts_on_rows(priced: DataFrame, raise_margin: Decimal = RAISE_MARGIN) -> DataFrame:
     """Repricing alerts for any set of priced gold rows: overpriced or underpriced, else no row."""
     own, mkt = F.col("own_price"), F.col("min_price")
     gap = own - mkt
@@ -174,7 +174,7 @@ def judge_alerts(priced: DataFrame, raise_margin: Decimal = RAISE_MARGIN) -> Dat
 
 def price_alerts(priced_latest: DataFrame, raise_margin: Decimal = RAISE_MARGIN) -> DataFrame:
     """Alerts on each term's latest priced gold row."""
-    return judge_alerts(priced_latest, raise_margin)
+    return alerts_on_rows(priced_latest, raise_margin)
 
 
 HEADLINES = {

@@ -75,7 +75,7 @@ def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts a daily run would have raised on every day of the history."""
     priced = pricing.attach_own_price(_gold_history(spark, data_dir), _ledger(spark, data_dir))
-    return pricing.judge_alerts(priced)
+    return pricing.alerts_on_rows(priced)
 
 
 def term_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
