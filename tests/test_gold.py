@@ -79,8 +79,7 @@ def test_backfill_equals_a_snapshot_per_day(spark):
         "offer_id long, product_name string, price decimal(18,2), store string, term string, url string, "
         "observed_at timestamp, processed_at timestamp",
     )
-    back = {(r.term, r.snapshot_date): r for r in gold.backfill_gold(silver, method="dense").collect()}
-    assert back == {(r.term, r.snapshot_date): r for r in gold.backfill_gold(silver, method="bucketed").collect()}
+    back = {(r.term, r.snapshot_date): r for r in gold.backfill_gold(silver).collect()}
     days = [dt.date(2026, 1, d) for d in range(5, 10)]
     expected = {}
     for day in days:
@@ -110,15 +109,16 @@ def test_buy_box_share_example(spark):
     assert got == {"A": (3, 0.75), "B": (1, 0.25)}
 
 
-def test_bucketed_backfill_on_boundary_cases(spark):
-    back = {r.term: r for r in gold.backfill_gold(silver_rows(spark), method="bucketed").collect()}
+def test_backfill_on_boundary_cases(spark):
+    back = {r.term: r for r in gold.backfill_gold(silver_rows(spark)).collect()}
     snap = {r.term: r for r in gold.gold_snapshot(silver_rows(spark), "2026-01-05").collect()}
     assert back == snap
 
 
-def test_bucketed_and_dense_backfills_agree(spark, small_dir):
+def test_backfill_equals_daily_snapshots_of_the_data(spark, tiny_dir):
     from vitrine.plans.common import silver_of
 
-    silver = silver_of(spark, small_dir)
-    bucketed = gold.backfill_gold(silver, method="bucketed")
-    assert sorted(bucketed.collect()) == sorted(gold.backfill_gold(silver, method="dense").collect())
+    silver = silver_of(spark, tiny_dir).cache()
+    back = gold.backfill_gold(silver).cache()
+    for day in (dt.date(2026, 1, 5), dt.date(2026, 2, 11), dt.date(2026, 3, 30)):
+        assert sorted(back.where(back.snapshot_date == day).collect()) == sorted(gold.gold_snapshot(silver, day).collect())

@@ -73,9 +73,9 @@ def test_outbox_retry_replaces_its_run(spark):
             schemas.ALERTS,
         )
 
-    layers.write_alert_outbox(alerts("r1", ["a", "b"]), path)
-    layers.write_alert_outbox(alerts("r1", ["a"]), path)
-    layers.write_alert_outbox(alerts("r2", ["a", "b"]), path)
+    layers.write_alert_outbox(alerts("r1", ["a", "b"]), path, "r1")
+    layers.write_alert_outbox(alerts("r1", ["a"]), path, "r1")
+    layers.write_alert_outbox(alerts("r2", ["a", "b"]), path, "r2")
     got = sorted((r.run_id, r.term) for r in layers.read_outbox(spark, path).collect())
     assert got == [("r1", "a"), ("r2", "a"), ("r2", "b")]
 
@@ -97,3 +97,26 @@ def test_report_csv_round_trip(spark):
     got = sorted((r.term, r.offer_id, r.product_name, r.price, r.url, r.observed_at.replace(tzinfo=dt.timezone.utc))
                  for r in back.collect())
     assert got == sorted(rows)
+
+
+def test_rewrites_replace_everything_they_should(spark):
+    """An empty retry clears its run's alerts, and a new silver has no old day, whatever the session's overwrite mode."""
+    path = new_work_dir(spark, "test-rewrites")
+    alert = ("r1", "t", dt.date(2026, 1, 1), "OVERPRICED", D("1"), D("1"), "S", D("1"), "m")
+    some = spark.createDataFrame([alert], schemas.ALERTS)
+    layers.write_alert_outbox(some, f"{path}/outbox", "r1")
+    layers.write_alert_outbox(some, f"{path}/outbox", "r2")
+    layers.write_alert_outbox(some.limit(0), f"{path}/outbox", "r1")
+    assert [r.run_id for r in layers.read_outbox(spark, f"{path}/outbox").collect()] == ["r2"]
+
+    def bronze(day):
+        at = dt.datetime(2026, 1, day, 3, tzinfo=dt.timezone.utc)
+        return spark.createDataFrame([(day, "n", "R$ 1,00", "S", "", "t", at, at)], schemas.BRONZE)
+
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        for day in (1, 2):
+            layers.refresh_silver(bronze(day), f"{path}/silver", dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc))
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert [r.offer_id for r in layers.read_silver(spark, f"{path}/silver").collect()] == [2]

@@ -113,3 +113,26 @@ def test_store_price_index(spark):
            market.store_price_index(spark.createDataFrame(rows, SILVER)).collect()}
     assert got == {("A", 5): 100 / 150, ("B", 5): 200 / 150, ("A", 6): 1.0}
     assert gold.term_median(spark.createDataFrame(rows, SILVER)).first().median == D("150.000")
+
+
+def test_prices_on_a_fence_are_inside(spark):
+    """Per term five prices, the outer ones exactly 1.5 box lengths away from the box."""
+    rows = []
+    for i in range(300):
+        base, step = D("3.10") + D(i) * D("0.37"), D("0.01") * (i + 1)
+        for k in (0, 3, 4, 5, 8):
+            rows.append((len(rows), "n", base + k * step, "A", f"t{i}", "", at(5), at(5)))
+    got = market.price_dispersion(spark.createDataFrame(rows, SILVER), ["term"]).collect()
+    assert len(got) == 300 and not any(r.outliers for r in got)
+
+
+def test_stale_terms_count_from_the_latest_offer_of_any_term(spark):
+    terms = spark.createDataFrame([(1, "old", True), (2, "fresh", True)], "term_id long, term string, active boolean")
+    silver = spark.createDataFrame(
+        [(1, "n", D("1.00"), "A", "old", "", at(5), at(5)), (2, "n", D("1.00"), "A", None, "", at(20), at(20)),
+         (3, "n", D("1.00"), "A", "fresh", "", at(14), at(14))],
+        SILVER,
+    )
+    got = {r.term: r.days_since for r in market.stale_terms(terms, silver).collect()}
+    assert got == {"old": 15}
+    assert {r.term: r.days_since for r in market.stale_terms(terms, silver.limit(0)).collect()} == {"old": None, "fresh": None}

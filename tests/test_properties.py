@@ -59,7 +59,7 @@ def test_band_summaries_are_ordered_and_partitioning_free(spark, offers, parts):
 @given(OFFERS)
 def test_backfill_last_day_equals_the_snapshot(spark, offers):
     silver = _silver(spark, offers)
-    back = gold.backfill_gold(silver, method="bucketed")
+    back = gold.backfill_gold(silver)
     last = max(r.snapshot_date for r in back.select("snapshot_date").collect())
     tail = sorted(r for r in back.collect() if r.snapshot_date == last)
     assert tail == sorted(gold.gold_snapshot(silver, last).collect())

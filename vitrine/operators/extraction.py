@@ -207,17 +207,14 @@ def price_candidates(cards: DataFrame) -> DataFrame:
     )
 
 
-def plan_fetches(terms: DataFrame, stores: DataFrame, max_stores: int = 10_000) -> DataFrame:
+def plan_fetches(terms: DataFrame, stores: DataFrame) -> DataFrame:
     """The collector's work list: every tracked term with every enabled store and its search URL.
 
-    The result is by definition terms times stores. The store list is a small
-    profile table; its size is checked before it is broadcast to the terms.
+    The result is by definition terms times stores; Spark broadcasts the store
+    list while it is small.
     """
     enabled = stores.where(F.col("enabled")).select("store", "search_prefix", "space_rule")
-    n_stores = enabled.count()
-    if n_stores > max_stores:
-        raise ValueError(f"{n_stores} enabled stores exceed the broadcast bound of {max_stores}")
-    pairs = terms.select("term").crossJoin(F.broadcast(enabled))
+    pairs = terms.select("term").crossJoin(enabled)
     url = F.concat(F.col("search_prefix"), F.replace(F.col("term"), F.lit(" "), F.col("space_rule")))
     return pairs.select("term", "store", url.alias("search_url"))
 

@@ -194,38 +194,19 @@ def data_date_range(silver: DataFrame):
     return (to_date(lo), to_date(hi)) if lo is not None else (None, None)
 
 
-# Rows the dense backfill may carry (distinct term and price, times the days
-# each is carried) before the bucketed method is used instead.
-DENSE_CARRY_BUDGET = 20_000_000
-
-
-def dense_carry_rows(daily: DataFrame, last_day: dt.date) -> int:
-    """How many rows the dense backfill would carry: each distinct (term, price) from its first day on."""
-    firsts = daily.groupBy("term", "price").agg(F.min("day").alias("first_day"))
-    total = firsts.agg(F.sum(F.datediff(F.lit(last_day), "first_day") + 1)).first()[0]
-    return int(total or 0)
-
-
-def backfill_gold(
-    silver: DataFrame, end=None, lo: Decimal = BAND_LOW, hi: Decimal = BAND_HIGH, method: str = "auto"
-) -> DataFrame:
+def backfill_gold(silver: DataFrame, end=None, lo: Decimal = BAND_LOW, hi: Decimal = BAND_HIGH) -> DataFrame:
     """The gold history one refresh per day would leave, computed in one job.
 
     Every day from a term's first sighting to the last day of the data gets
-    the summary of all sightings up to that day. The daily price histogram
-    (term, day, price) is built once and checkpointed to the shared folder;
-    then one of two exact methods runs on it:
-
-    * ``dense`` carries every distinct (term, price) forward to every later
-      day; few stages, but its work grows with distinct prices x days;
-    * ``bucketed`` carries log-price bucket totals and examines only the
-      buckets holding the median and the band limits price by price (see
-      ``vitrine.operators.cumulative``); more stages, but its work does not
-      grow with a term's number of distinct prices.
-
-    ``auto`` measures the dense method's carried rows on the histogram and
-    uses it while that stays within ``DENSE_CARRY_BUDGET``.
+    the summary of all sightings up to that day. A daily price histogram (term,
+    day, price) is built once and checkpointed to the shared folder. From it,
+    totals of log-price buckets are carried from day to day, and only the
+    buckets that hold the median or a band limit are read price by price (see
+    ``vitrine.operators.cumulative``), so the work does not grow with a term's
+    number of distinct prices.
     """
+    from vitrine.operators.cumulative import band_history
+
     shared_root(silver.sparkSession)
     rows = termed(silver).withColumn("day", utc_date("observed_at"))
     if end is not None:
@@ -234,35 +215,7 @@ def backfill_gold(
     last_day = to_date(end) if end is not None else daily.agg(F.max("day")).first()[0]
     if last_day is None:
         return gold_snapshot(termed(silver).limit(0), dt.date(1970, 1, 1))
-    if method == "auto":
-        method = "dense" if dense_carry_rows(daily, last_day) <= DENSE_CARRY_BUDGET else "bucketed"
-    if method == "dense":
-        return _dense_backfill(daily, last_day, lo, hi)
-    if method == "bucketed":
-        from vitrine.operators.cumulative import band_history
-
-        return band_history(daily, last_day, lo, hi).select(*GOLD_COLUMNS)
-    raise ValueError(f"unknown backfill method {method!r}")
-
-
-def _dense_backfill(daily: DataFrame, last_day: dt.date, lo: Decimal, hi: Decimal) -> DataFrame:
-    """Carry every distinct (term, price) forward to every later day, then summarise per (term, day)."""
-    per_price = Window.partitionBy("term", "price").orderBy("day")
-    running = per_price.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = daily.select(
-        "term",
-        "price",
-        "day",
-        F.sum("cnt").over(running).alias("cnt"),
-        F.min("first").over(running).alias("first"),
-        F.lead("day").over(per_price).alias("next_day"),
-    )
-    until = F.coalesce(F.date_sub("next_day", 1), F.lit(last_day))
-    expanded = carried.select(
-        "term", "price", "cnt", "first", F.explode(F.sequence("day", until)).alias("snapshot_date")
-    )
-    keys = ["term", "snapshot_date"]
-    return summarize_band(with_exact_median(expanded, keys), keys, lo, hi).select(*GOLD_COLUMNS)
+    return band_history(daily, last_day, lo, hi).select(*GOLD_COLUMNS)
 
 
 def latest_rows(df: DataFrame, key: str | list[str], order_col: str) -> DataFrame:

@@ -38,16 +38,15 @@ def _key_labels(labeled: DataFrame, key: str) -> DataFrame:
     )
 
 
-def listing_groups(silver: DataFrame, max_rounds: int = 200) -> DataFrame:
+def listing_groups(silver: DataFrame) -> DataFrame:
     """One row per offer: group_id = the smallest offer_id of its component, and the component size.
 
-    Raises if the labels have not settled after ``max_rounds`` rounds rather
-    than returning a partial grouping.
+    Labels only ever fall, so the rounds end by themselves.
     """
     shared_root(silver.sparkSession)
     keys = listing_keys(silver).checkpoint()
     labeled = keys.withColumn("label", F.col("offer_id"))
-    for _ in range(max_rounds):
+    while True:
         url_labels = _key_labels(labeled, "url_key")
         name_labels = _key_labels(labeled, "name_key")
         stepped = (
@@ -73,8 +72,6 @@ def listing_groups(silver: DataFrame, max_rounds: int = 200) -> DataFrame:
         if labeled.where(F.col("changed")).isEmpty():
             break
         labeled = labeled.drop("changed")
-    else:
-        raise RuntimeError(f"listing groups did not settle in {max_rounds} rounds")
     labeled = labeled.drop("changed")
     sizes = labeled.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labeled.join(sizes, "label").select(

@@ -20,8 +20,6 @@ from vitrine.schemas import PRICE
 
 RANGE_LOW = Decimal("100.00")
 RANGE_HIGH = Decimal("20000.00")
-QUARTILES = [0.25, 0.5, 0.75]
-WHISKER = Decimal("1.5")
 
 
 def in_price_range(lo: Decimal = RANGE_LOW, hi: Decimal = RANGE_HIGH) -> Column:
@@ -99,32 +97,33 @@ def price_dispersion(rows: DataFrame, keys: list[str]) -> DataFrame:
     within 1.5 IQR of the box, and the number of prices outside the whiskers.
 
     Works on a (keys, price) histogram, so a busy key is reduced to its distinct
-    prices before it reaches one task.
+    prices before it reaches one task. Quartiles are found by running counts and
+    compared in decimals, so a price exactly on a limit counts as inside.
     """
     hist = rows.groupBy(*keys, "price").agg(F.count(F.lit(1)).alias("cnt"))
     whole = Window.partitionBy(*keys)
-    q = F.percentile(F.col("price"), QUARTILES, F.col("cnt")).over(whole)
-    with_q = hist.withColumn("_q", q).select(
-        *keys,
-        "price",
-        "cnt",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("q2"),
-        F.col("_q")[2].alias("q3"),
-    )
-    iqr = F.col("q3") - F.col("q1")
-    low_limit = F.col("q1") - iqr * 1.5
-    high_limit = F.col("q3") + iqr * 1.5
-    price = F.col("price").cast("double")
-    inside = (price >= low_limit) & (price <= high_limit)
-    return with_q.groupBy(*keys).agg(
+    ranked = hist.select(
+        "*", F.sum("cnt").over(whole.orderBy("price")).alias("upto"), F.sum("cnt").over(whole).alias("n")
+    )
+
+    def fourfold_quartile(k: int) -> Column:
+        """Four times the k-th quartile: the prices on both sides of its place, weighted in quarters."""
+        place = F.lit(k) * (F.col("n") - 1)
+        below, quarters = F.floor(place / 4), F.pmod(place, F.lit(4)).cast("decimal(1,0)")
+        left = F.min(F.when(F.col("upto") > below, F.col("price"))).over(whole)
+        right = F.min(F.when(F.col("upto") > below + 1, F.col("price"))).over(whole)
+        return left * (4 - quarters) + F.coalesce(right, left) * quarters
+
+    boxed = ranked.select(*keys, "price", "cnt", *[fourfold_quartile(k).alias(f"f{k}") for k in (1, 2, 3)])
+    # Both sides times eight: price against q1 - 1.5 iqr and q3 + 1.5 iqr.
+    spread = 3 * (F.col("f3") - F.col("f1"))
+    above_low, below_high = F.col("price") * 8 >= 2 * F.col("f1") - spread, F.col("price") * 8 <= 2 * F.col("f3") + spread
+    return boxed.groupBy(*keys).agg(
         F.sum("cnt").alias("n"),
-        F.max("q1").alias("q1"),
-        F.max("q2").alias("q2"),
-        F.max("q3").alias("q3"),
-        F.min(F.when(price >= low_limit, F.col("price"))).alias("lower_whisker"),
-        F.max(F.when(price <= high_limit, F.col("price"))).alias("upper_whisker"),
-        F.coalesce(F.sum(F.when(~inside, F.col("cnt"))), F.lit(0)).cast("bigint").alias("outliers"),
+        *[(F.max(f"f{k}").cast("double") / 4).alias(f"q{k}") for k in (1, 2, 3)],
+        F.min(F.when(above_low, F.col("price"))).alias("lower_whisker"),
+        F.max(F.when(below_high, F.col("price"))).alias("upper_whisker"),
+        F.coalesce(F.sum(F.when(~(above_low & below_high), F.col("cnt"))), F.lit(0)).cast("bigint").alias("outliers"),
     )
 
 
@@ -215,15 +214,20 @@ def review_band_audit(reviews: DataFrame, silver: DataFrame, lo: Decimal = BAND_
 
 
 def stale_terms(search_terms: DataFrame, silver: DataFrame, as_of=None, days: int = 7) -> DataFrame:
-    """Active watched terms with no cleaned offer in the last ``days`` days before ``as_of``, or never."""
+    """Active watched terms with no cleaned offer in the last ``days`` days before ``as_of``, or never.
+
+    ``as_of`` defaults to the latest UTC date of all cleaned offers, also those
+    without a term. Without any offer every active term was never seen.
+    """
     seen = termed(silver).groupBy("term").agg(F.max("observed_at").alias("last_seen"))
-    day = to_date(as_of) if as_of is not None else to_date(termed(silver).agg(F.max("observed_at")).first()[0])
+    latest = as_of if as_of is not None else silver.agg(F.max("observed_at")).first()[0]
+    day = None if latest is None else to_date(latest)
     active = search_terms.where(F.col("active")).select("term_id", "term")
     joined = active.join(seen, "term", "left")
     last_day = utc_date("last_seen")
-    cutoff = F.date_sub(F.lit(day), days)
+    cutoff = F.date_sub(F.lit(day).cast("date"), days)
     return joined.where(F.col("last_seen").isNull() | (last_day < cutoff)).select(
-        "term_id", "term", "last_seen", F.datediff(F.lit(day), last_day).cast("int").alias("days_since")
+        "term_id", "term", "last_seen", F.datediff(F.lit(day).cast("date"), last_day).cast("int").alias("days_since")
     )
 
 

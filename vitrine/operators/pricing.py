@@ -183,39 +183,41 @@ HEADLINES = {
 }
 
 
-def alert_messages(alerts: DataFrame) -> DataFrame:
-    """A readable message per alert, with the amounts written as 'R$ 1,234.56'."""
-    own_text, market_text, change_text = money_us("own_price"), money_us("min_price"), money_us("suggested_change")
+def alert_message() -> Column:
+    """The readable text of an alert row, with the amounts written as 'R$ 1,234.56'."""
     headline = F.when(F.col("kind") == "OVERPRICED", HEADLINES["OVERPRICED"]).otherwise(HEADLINES["UNDERPRICED"])
     action = F.when(F.col("kind") == "OVERPRICED", "lower it by ").otherwise("raise it by up to ")
-    message = F.concat(
+    return F.concat(
         headline,
         F.lit("\nTerm: "),
         F.coalesce(F.col("term"), F.lit("")),
         F.lit("\nYour price: "),
-        own_text,
+        money_us("own_price"),
         F.lit("\nBest offer: "),
         F.coalesce(F.col("cheapest_store"), F.lit("")),
         F.lit(" at "),
-        market_text,
+        money_us("min_price"),
         F.lit("\nSuggestion: "),
         action,
-        change_text,
+        money_us("suggested_change"),
     )
+
+
+def alert_messages(alerts: DataFrame) -> DataFrame:
+    """A readable message per alert, and the amounts in it."""
     return alerts.select(
         "term",
         "kind",
-        own_text.alias("own_text"),
-        market_text.alias("market_text"),
-        change_text.alias("change_text"),
-        message.alias("message"),
+        money_us("own_price").alias("own_text"),
+        money_us("min_price").alias("market_text"),
+        money_us("suggested_change").alias("change_text"),
+        alert_message().alias("message"),
     )
 
 
 def outbox_rows(alerts: DataFrame, run_id: str) -> DataFrame:
     """Alerts with their messages in the outbox shape, stamped with ``run_id``."""
-    messages = alert_messages(alerts).select("term", "message")
-    return alerts.join(messages, "term").select(
+    return alerts.select(
         F.lit(run_id).alias("run_id"),
         "term",
         "snapshot_date",
@@ -224,7 +226,7 @@ def outbox_rows(alerts: DataFrame, run_id: str) -> DataFrame:
         "min_price",
         "cheapest_store",
         "suggested_change",
-        "message",
+        alert_message().alias("message"),
     )
 
 

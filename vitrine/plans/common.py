@@ -7,28 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators.cleaning import clean_offers
-from vitrine.sources import layers
 from vitrine.sources.tables import Inputs
 
-# Session setting naming a written silver folder; when set, jobs read it
-# instead of parsing bronze again.
-SILVER_PATH_CONF = "vitrine.silver.path"
-
-
 def now_utc() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
 def silver_of(spark: SparkSession, data_dir: str, run_ts: dt.datetime | None = None, grammar: str = "compat") -> DataFrame:
-    """The cleaned offers behind a job.
-
-    By default they are derived from the data folder's bronze table without
-    being written. A deployment that keeps the silver layer (see
-    ``refresh_silver``) names it with ``vitrine.silver.path``, and every job
-    then reads that folder, so bronze is parsed once per refresh rather than
-    once per job and per branch.
-    """
-    path = spark.conf.get(SILVER_PATH_CONF, None)
-    if path and grammar == "compat":
-        return layers.read_silver(spark, path)
+    """The cleaned offers behind a job, derived from the data folder's bronze table without being written."""
     return clean_offers(Inputs(spark, data_dir).bronze(), run_ts or now_utc(), grammar)

@@ -158,7 +158,7 @@ def refresh_round(lay: Layers, cards: DataFrame, profiles: DataFrame, run_id: st
     todays_gold = lay.gold().where(F.col("snapshot_date") == F.lit(day))
     ledger = pricing.current_own_prices(lay.ledger())
     alerts = pricing.price_alerts(pricing.attach_own_price(todays_gold, ledger))
-    layers.write_alert_outbox(pricing.outbox_rows(alerts, run_id), lay.outbox_path)
+    layers.write_alert_outbox(pricing.outbox_rows(alerts, run_id), lay.outbox_path, run_id)
     # The round's offers are the bronze rows from first_id on; Parquet statistics
     # skip every earlier file, so counting them does not extract the cards again.
     appended = lay.bronze().where(F.col("offer_id") >= F.lit(first_id))
@@ -191,13 +191,12 @@ def scheduled_refresh_round(
 def raise_alerts(gold_rows: DataFrame, ledger: DataFrame, outbox_path: str, run_id: str) -> int:
     """Alerts on each term's latest gold row (own price carried forward), written under ``run_id``.
 
-    Returns the number of alerts written; nothing is written when there are none.
+    Returns the number of alerts written. A run without alerts replaces those of an earlier try.
     """
     alerts = pricing.price_alerts(pricing.latest_priced(gold_rows, ledger))
-    rows = pricing.outbox_rows(alerts, run_id)
-    count = rows.count()
-    if count:
-        layers.write_alert_outbox(rows, outbox_path)
+    layers.write_alert_outbox(pricing.outbox_rows(alerts, run_id), outbox_path, run_id)
+    written = layers.read_outbox(gold_rows.sparkSession, outbox_path)
+    count = written.where(F.col("run_id") == F.lit(run_id)).count()
     log.info("alert run %s wrote %d alerts", run_id, count)
     return count
 

@@ -98,7 +98,7 @@ def write_alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts = pricing.price_alerts(pricing.attach_own_price(gold.gold_snapshot(silver), ledger))
     path = new_work_dir(spark, "outbox")
     for run_id in ("r1", "r1", "r2"):
-        layers.write_alert_outbox(pricing.outbox_rows(alerts, run_id), path)
+        layers.write_alert_outbox(pricing.outbox_rows(alerts, run_id), path, run_id)
     return layers.read_outbox(spark, path)
 
 

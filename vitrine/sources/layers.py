@@ -9,6 +9,7 @@ folder. A plan never overwrites a folder it is reading from.
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -119,6 +120,7 @@ def refresh_silver(bronze: DataFrame, path: str, run_ts: dt.datetime) -> None:
         by_time_ranges(clean_offers(bronze, run_ts))
         .withColumn("observed_date", utc_date("observed_at"))
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("observed_date")
         .parquet(path)
     )
@@ -165,14 +167,13 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
 
 # --- alert outbox -------------------------------------------------------------------
 
-def write_alert_outbox(rows: DataFrame, path: str) -> None:
-    """Write alerts partitioned by run_id; a retried run replaces its own partition only."""
+def write_alert_outbox(rows: DataFrame, path: str, run_id: str) -> None:
+    """Write the alerts of one run; a retried run replaces its own alerts, also with none, and no other run's."""
     (
-        rows.select(*ALERT_COLUMNS)
+        rows.select(*[c for c in ALERT_COLUMNS if c != "run_id"])
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .parquet(path)
+        .option("partitionOverwriteMode", "static")
+        .parquet(f"{path}/run_id={quote(run_id, safe='')}")
     )
 
 
