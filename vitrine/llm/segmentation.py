@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 
 MODEL_FILE = "piece_bpe_32k.model"
 # Distinct chunks whose segmentation a worker remembers.
-REMEMBERED = 600_000
+REMEMBERED = 500_000
+# Documents whose ids a worker holds before it hands them on.
+RETURNED_AT_ONCE = 250
 # How far below the worst piece a character outside the vocabulary scores.
 UNKNOWN_PENALTY = 10.0
 # Ways to cut a text, finest first; the finest that no vocabulary piece crosses is used.
@@ -255,18 +257,14 @@ def encode_documents(docs: DataFrame, model: bytes, n: int = 4) -> DataFrame:
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lattice = segmenter(model)
         for batch in batches:
-            rows = [lattice.nbest(text, n) for text in batch["text"]]
-            yield pd.DataFrame(
-                {
-                    "doc_id": batch["doc_id"],
-                    "ids": [row[0] for row in rows],
-                    "score": [row[1] for row in rows],
-                    "alternatives": [
-                        [{"loss": loss, "edits": [dict(zip(("at", "dropped", "ids"), e)) for e in edits]} for loss, edits in row[2]]
-                        for row in rows
-                    ],
-                }
-            )
+            for at in range(0, len(batch), RETURNED_AT_ONCE):
+                part = batch.iloc[at : at + RETURNED_AT_ONCE]
+                ids, scores, alternatives = zip(*[lattice.nbest(text, n) for text in part["text"]])
+                told = [
+                    [{"loss": loss, "edits": [dict(zip(("at", "dropped", "ids"), e)) for e in edits]} for loss, edits in ranked]
+                    for ranked in alternatives
+                ]
+                yield pd.DataFrame({"doc_id": part["doc_id"].array, "ids": ids, "score": scores, "alternatives": told})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(encoded, SCHEMA)
 
