@@ -83,14 +83,14 @@ class GradeModel:
 def fit(features: list[np.ndarray], grades: np.ndarray) -> GradeModel:
     """Maximum likelihood with an L1 penalty on the weights, by accelerated proximal gradient steps."""
     levels = int(grades.max()) + 1
-    index = np.concatenate(features) if features else np.empty(0, np.int32)
-    owner = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    used, column = np.unique(index, return_inverse=True)
-    common = np.bincount(column, minlength=len(used)) >= MIN_DOCUMENTS
-    held = common[column]
-    renumber = np.cumsum(common) - 1
-    owner, column, used = owner[held], renumber[column[held]], used[common]
+    index = np.concatenate([*features, np.empty(0, np.int32)])
+    common = np.bincount(index, minlength=BUCKETS) >= MIN_DOCUMENTS
+    used, renumber = np.flatnonzero(common), (np.cumsum(common) - 1).astype(np.int32)
+    held = common[index]
+    owner = np.repeat(np.arange(len(features), dtype=np.int32), [len(f) for f in features])[held]
+    column = renumber[index[held]]
     n, size = len(grades), len(used)
+    del index, held
 
     shares = np.array([(grades <= k).mean() for k in range(levels - 1)]).clip(0.5 / n, 1 - 0.5 / n)
     thresholds = np.log(shares / (1 - shares))
