@@ -42,7 +42,7 @@ RULES = (
     Rule("symbols_per_word", "n_symbols / n_words", high=0.3),
     Rule("stop_words", "if(n_words >= 20, n_stop_words, NULL)", low=2),
     Rule("upper_case", "n_upper / word_chars", high=0.4),
-    Rule("duplicate_lines", "n_dup_lines / n_lines", high=0.3),
+    Rule("duplicate_lines", "n_dup_lines / n_lines", high=0.5),
     Rule("marked_lines", "n_marked_lines / n_lines", high=0.9),
 )
 
