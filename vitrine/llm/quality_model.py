@@ -91,26 +91,37 @@ def fit(features: list[np.ndarray], grades: np.ndarray) -> GradeModel:
     column = renumber[index[held]]
     n, size = len(grades), len(used)
     del index, held
+    # Sums run over neighbours in memory: features by document, and documents by feature.
+    sizes = np.bincount(owner, minlength=n)
+    filled = np.flatnonzero(sizes)
+    first_feature = (np.cumsum(sizes) - sizes)[filled]
+    uses = np.bincount(column, minlength=size)
+    first_use = np.cumsum(uses) - uses
+    owner, column = owner[np.argsort(column, kind="stable")].astype(np.intp), column.astype(np.intp)
+    room = np.empty(len(column))
+
+    def sums(values: np.ndarray, places: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(np.take(values, places, out=room, mode="clip"), starts)
 
     shares = np.array([(grades <= k).mean() for k in range(levels - 1)]).clip(0.5 / n, 1 - 0.5 / n)
     thresholds = np.log(shares / (1 - shares))
     weights, ahead, momentum = np.zeros(size), np.zeros(size), 1.0
     # Longest steps that cannot overshoot: a feature's slope is at most half the
     # number of features in the documents that have it.
-    sizes = np.bincount(owner, minlength=n)
-    pace = 2.0 * n / np.bincount(column, weights=sizes[owner], minlength=size).clip(1)
+    pace = 2.0 * n / sums(sizes.astype(np.float64), owner, first_use)
     low_edge, high_edge = np.maximum(grades - 1, 0), np.minimum(grades, levels - 2)
+    score = np.zeros(n)
     for _ in range(STEPS):
-        score = np.bincount(owner, weights=ahead[column], minlength=n)
+        score[filled] = sums(ahead, column, first_feature)
         upper = np.where(grades == levels - 1, 1.0, _sigmoid(thresholds[high_edge] - score))
         lower = np.where(grades == 0, 0.0, _sigmoid(thresholds[low_edge] - score))
         chance = (upper - lower).clip(1e-9)
         d_upper, d_lower = upper * (1 - upper) / chance, lower * (1 - lower) / chance
         slope = (d_upper - d_lower) / n
-        gradient = np.bincount(column, weights=slope[owner], minlength=size)
+        gradient = sums(slope, owner, first_use)
         moved = ahead - pace * gradient
         new = np.sign(moved) * np.maximum(np.abs(moved) - pace * PENALTY, 0.0)
-        if gradient @ (new - weights) > 0:
+        if (gradient * (new - weights)).sum() > 0:
             momentum = 1.0
         after = (1 + np.sqrt(1 + 4 * momentum**2)) / 2
         ahead, weights, momentum = new + (momentum - 1) / after * (new - weights), new, after
