@@ -82,18 +82,21 @@ def test_outbox_retry_replaces_its_run(spark):
 
 def test_report_csv_round_trip(spark):
     path = new_work_dir(spark, "test-report")
-    # Made-up offer rows with awkward text: surrounding spaces, newlines, quotes, commas, accents, empty and NULL.
+    # Made-up offer rows with awkward text: surrounding spaces, newlines, quotes, commas, accents, backslashes,
+    # empty and NULL, and terms that no folder could be named after.
     rows = [
         ("placa de vídeo", 1, "  Nome com espaços \n", D("1.50"), "", AT),
         ("placa de vídeo", 2, 'aspas " e , vírgula', D("2.00"), None, AT),
         ("a/b=c?", 3, "linha\r\nquebrada", D("3.10"), "https://x.example/?a=1", AT),
         ("123", 4, "", D("4.00"), " ", AT),
+        ("", 5, "\\N", D("5.00"), "\\\\N", AT),
+        ("\\N", 6, "\\", D("6.00"), "a\\N", AT),
+        ("ã" * 300, 7, '\\"', D("7.00"), "", AT),
     ]
     schema = "term string, offer_id long, product_name string, price decimal(18,2), url string, observed_at timestamp"
-    reports.write_term_report(spark.createDataFrame(rows, schema), path, ["price", "offer_id"])
-    back_schema = spark.createDataFrame([], "offer_id long, product_name string, price decimal(18,2), url string, "
-                                            "observed_at timestamp, term string").schema
-    back = reports.read_term_report(spark, path, back_schema)
+    report = spark.createDataFrame(rows, schema)
+    reports.write_term_report(report, path, ["price", "offer_id"])
+    back = reports.read_term_report(spark, path, report.schema)
     got = sorted((r.term, r.offer_id, r.product_name, r.price, r.url, r.observed_at.replace(tzinfo=dt.timezone.utc))
                  for r in back.collect())
     assert got == sorted(rows)

@@ -6,6 +6,7 @@ prices are ever gathered in one place.
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -55,7 +56,7 @@ def approx_gold_snapshot(
     min, half-up mean, max and count.
     """
     rows = termed(silver)
-    day = to_date(as_of) if as_of is not None else latest_date(rows)
+    day = to_date(as_of) if as_of is not None else latest_date(rows) or dt.date(1970, 1, 1)
     rows = rows.where(before_day_end("observed_at", day))
     medians = rows.groupBy("term").agg(F.percentile_approx("price", 0.5, accuracy).alias("used_median"))
     hist = price_histogram(rows, ["term"]).join(medians, "term").withColumn("median", F.col("used_median"))

@@ -86,7 +86,7 @@ def term_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot of a term seen before the latest day is the day before.
     """
     silver = silver_of(spark, data_dir)
-    day = gold.latest_date(silver)
+    day = gold.latest_date(silver) or dt.date(1970, 1, 1)
     latest = gold.gold_snapshot(silver, day)
     two_days = latest.unionByName(gold.gold_snapshot(silver, day - dt.timedelta(days=1)))
     priced = pricing.attach_own_price(latest, _ledger(spark, data_dir))

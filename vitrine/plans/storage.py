@@ -18,24 +18,29 @@ from vitrine.operators import cleaning, extraction, gold, market, pricing
 from vitrine.plans.common import now_utc, silver_of
 from vitrine.session import new_work_dir
 from vitrine.sources import layers, reports, snapshots
-from vitrine.sources.tables import Inputs
+from vitrine.sources.tables import Inputs, table_path
 
 
 def read_bronze_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows with their declared schema plus the observation date; invalid rows are quarantined.
 
-    Rows with a NULL offer_id, store or observed_at go to a quarantine folder
-    with the raw row as JSON and a reason.
+    Rows with a NULL offer_id, store or observed_at, or with a value that
+    cannot be read as its column's declared type, go to a quarantine folder with
+    the raw row as JSON and the reasons.
     """
-    bronze = Inputs(spark, data_dir).bronze()
-    required = ["offer_id", "store", "observed_at"]
-    valid = bronze.where(F.col("offer_id").isNotNull() & F.col("store").isNotNull() & F.col("observed_at").isNotNull())
-    reason = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(f"null_{c}")) for c in required])
-    bad = bronze.where(~(F.col("offer_id").isNotNull() & F.col("store").isNotNull() & F.col("observed_at").isNotNull()))
-    bad.select(F.to_json(F.struct(*bronze.columns)).alias("raw"), reason.alias("reason")).write.parquet(
+    stored = spark.read.parquet(table_path(data_dir, "bronze_offers"))
+    problems = []
+    for field in schemas.BRONZE.fields:
+        raw, typed = F.col(field.name), F.col(field.name).try_cast(field.dataType)
+        problems.append(F.when(raw.isNotNull() & typed.isNull(), F.lit(f"unreadable_{field.name}")))
+        if field.name in ("offer_id", "store", "observed_at"):
+            problems.append(F.when(raw.isNull(), F.lit(f"null_{field.name}")))
+    reason = F.concat_ws(",", *problems)
+    stored.where(reason != "").select(F.to_json(F.struct(*stored.columns)).alias("raw"), reason.alias("reason")).write.parquet(
         new_work_dir(spark, "bronze-quarantine")
     )
-    return valid.withColumn("observed_date", utc_date("observed_at"))
+    typed_columns = [F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schemas.BRONZE.fields]
+    return stored.where(reason == "").select(*typed_columns).withColumn("observed_date", utc_date("observed_at"))
 
 
 def import_json_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +113,7 @@ MARKET_REPORT_COLUMNS = ["term", "offer_id", "product_name", "price", "store", "
 
 def _report_schema(columns):
     fields = {f.name: f for f in schemas.SILVER.fields}
-    return StructType([fields[c] for c in columns if c != "term"] + [fields["term"]])
+    return StructType([fields[c] for c in columns])
 
 
 def export_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,9 +121,7 @@ def export_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = gold.termed(market.filter_price_range(silver_of(spark, data_dir))).select(*ANALYSIS_REPORT_COLUMNS)
     path = new_work_dir(spark, "analysis-report")
     reports.write_term_report(rows, path, [F.col("observed_at").desc(), F.col("offer_id")])
-    return reports.read_term_report(spark, path, _report_schema(ANALYSIS_REPORT_COLUMNS)).select(
-        *ANALYSIS_REPORT_COLUMNS
-    )
+    return reports.read_term_report(spark, path, _report_schema(ANALYSIS_REPORT_COLUMNS))
 
 
 def export_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +129,7 @@ def export_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = gold.termed(silver_of(spark, data_dir)).select(*MARKET_REPORT_COLUMNS)
     path = new_work_dir(spark, "market-report")
     reports.write_term_report(rows, path, ["price", "offer_id"])
-    return reports.read_term_report(spark, path, _report_schema(MARKET_REPORT_COLUMNS)).select(*MARKET_REPORT_COLUMNS)
+    return reports.read_term_report(spark, path, _report_schema(MARKET_REPORT_COLUMNS))
 
 
 def end_of_day(day: dt.date) -> dt.datetime:

@@ -2,13 +2,17 @@ r"""CSV report folders, one folder per term, that read back exactly.
 
 Fields are quoted RFC-4180 style (quotes doubled), white space is never
 trimmed, NULL is written as the marker \N while an empty string is a quoted
-empty field, and timestamps keep microseconds and their UTC offset. A text
-value that is exactly \N reads back as NULL.
+empty field, and timestamps keep microseconds and their UTC offset. Text that
+begins with a backslash is written with one more, so none equals the marker.
+A folder is named by the SHA-256 of its term, which fits any file system
+whatever the term holds; the term itself is a column of the files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 NULL_MARKER = "\\N"
 
@@ -25,17 +29,25 @@ CSV_OPTIONS = {
 }
 
 
+def _replaced_texts(schema: StructType, pattern: str, replacement: str) -> dict[str, Column]:
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
+    return {name: F.regexp_replace(name, pattern, replacement) for name in texts}
+
+
 def write_term_report(rows: DataFrame, path: str, order: list) -> None:
     """Write ``rows`` as one CSV folder per term, each sorted by ``order``.
 
-    The rows are range-partitioned by (term, order) before writing, so a busy
+    The rows are range-partitioned by (folder, order) before writing, so a busy
     term is spread over several tasks whose files, in name order, follow the
     sort order; no term is gathered in one task.
     """
-    rows.orderBy("term", *order).write.options(**CSV_OPTIONS).partitionBy("term").mode("overwrite").csv(path)
+    escaped = _replaced_texts(rows.schema, r"\A\\", r"\\\\")
+    written = rows.withColumns({"term_sha256": F.sha2("term", 256), **escaped}).orderBy("term_sha256", *order)
+    written.write.options(**CSV_OPTIONS).partitionBy("term_sha256").mode("overwrite").csv(path)
 
 
-def read_term_report(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a report folder back with its schema (term comes from the folder names)."""
+def read_term_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a report folder back; ``schema`` has the columns in the order they were written."""
     opts = dict(CSV_OPTIONS, multiLine="true", emptyValue="")
-    return spark.read.options(**opts).schema(schema).csv(path)
+    rows = spark.read.options(**opts).schema(schema).csv(path).select(*schema.names)
+    return rows.withColumns(_replaced_texts(schema, r"\A\\\\", r"\\"))
