@@ -3,8 +3,9 @@
 import datetime as dt
 from decimal import Decimal
 
-
+from tests.helpers import rows_of
 from vitrine.operators import gold
+from vitrine.plans import pricing as pricing_jobs
 
 T0 = dt.datetime(2026, 1, 5, 3, 0, tzinfo=dt.timezone.utc)
 
@@ -122,3 +123,10 @@ def test_backfill_equals_daily_snapshots_of_the_data(spark, tiny_dir):
     back = gold.backfill_gold(silver).cache()
     for day in (dt.date(2026, 1, 5), dt.date(2026, 2, 11), dt.date(2026, 3, 30)):
         assert sorted(back.where(back.snapshot_date == day).collect()) == sorted(gold.gold_snapshot(silver, day).collect())
+
+
+def test_history_of_chosen_terms_is_part_of_the_whole(spark, tiny_dir):
+    """Also for a term that was last seen before the latest day of all offers."""
+    whole = rows_of(pricing_jobs.gold_history(spark, tiny_dir))
+    terms = sorted({row[0] for row in whole})[::7]
+    assert rows_of(pricing_jobs.gold_history(spark, tiny_dir, terms)) == [row for row in whole if row[0] in terms]

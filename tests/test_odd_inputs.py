@@ -48,4 +48,5 @@ def test_no_offers_give_no_rows(spark):
     spark.createDataFrame([], schemas.BRONZE).write.parquet(f"{folder}/bronze_offers.parquet")
     spark.createDataFrame([], schemas.OWN_PRICES).write.parquet(f"{folder}/own_prices.parquet")
     assert pricing.term_scorecard(spark, folder).collect() == []
+    assert pricing.gold_history(spark, folder).collect() == []
     assert approx.approx_gold_snapshot(spark, folder).collect() == []

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import gold
-from vitrine.plans.common import silver_of
+from vitrine.plans.common import latest_day, latest_snapshot_of, silver_of
 
 
 def term_median(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def cheapest_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_snapshot(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """The flagship daily summary per term over all history up to ``as_of`` (default: latest date)."""
-    return gold.gold_snapshot(silver_of(spark, data_dir), as_of)
+    return gold.gold_snapshot(silver_of(spark, data_dir), as_of or latest_day(spark, data_dir))
 
 
 def backfill_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,12 +53,12 @@ def latest_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     so each term's newest row is its row in the snapshot at the latest date;
     only that day is summarised.
     """
-    return gold.gold_snapshot(silver_of(spark, data_dir))
+    return latest_snapshot_of(spark, data_dir)
 
 
 def tracked_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms gold tracks, which the scheduled refresh collects again."""
-    return gold.tracked_terms(gold.gold_snapshot(silver_of(spark, data_dir)))
+    return gold.tracked_terms(latest_snapshot_of(spark, data_dir))
 
 
 def min_price_change(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import gold, pricing
-from vitrine.plans.common import silver_of
+from vitrine.plans.common import latest_day, latest_snapshot_of, silver_of
 from vitrine.sources.tables import Inputs
 
 
@@ -25,7 +25,7 @@ def _priced_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     The latest gold rows equal the snapshot at the latest date, so only that
     day is summarised; the as-of lookup then runs over those rows.
     """
-    latest = gold.gold_snapshot(silver_of(spark, data_dir))
+    latest = latest_snapshot_of(spark, data_dir)
     return pricing.attach_own_price(latest, _ledger(spark, data_dir))
 
 
@@ -45,11 +45,15 @@ def attach_own_price_same_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_history(spark: SparkSession, data_dir: str, terms: list[str] | None = None) -> DataFrame:
-    """Gold rows with the own price, oldest first, for the chosen terms (default all)."""
-    rows = pricing.attach_own_price(_gold_history(spark, data_dir), _ledger(spark, data_dir))
+    """Gold rows with the own price, oldest first, for the chosen terms (default all).
+
+    Only the offers of these terms are summarised, up to the latest day of all offers.
+    """
+    silver, ledger = silver_of(spark, data_dir), _ledger(spark, data_dir)
     if terms is not None:
-        rows = rows.where(rows.term.isin(list(terms)))
-    return rows.orderBy("snapshot_date", "term")
+        silver, ledger = (rows.where(rows.term.isin(list(terms))) for rows in (silver, ledger))
+    history = gold.backfill_gold(silver, latest_day(spark, data_dir))
+    return pricing.attach_own_price(history, ledger).orderBy("snapshot_date", "term")
 
 
 def competitiveness_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +90,7 @@ def term_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot of a term seen before the latest day is the day before.
     """
     silver = silver_of(spark, data_dir)
-    day = gold.latest_date(silver) or dt.date(1970, 1, 1)
+    day = latest_day(spark, data_dir)
     latest = gold.gold_snapshot(silver, day)
     two_days = latest.unionByName(gold.gold_snapshot(silver, day - dt.timedelta(days=1)))
     priced = pricing.attach_own_price(latest, _ledger(spark, data_dir))

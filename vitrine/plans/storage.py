@@ -120,8 +120,9 @@ def export_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-range offers per term, newest first, written as one CSV folder per term and read back."""
     rows = gold.termed(market.filter_price_range(silver_of(spark, data_dir))).select(*ANALYSIS_REPORT_COLUMNS)
     path = new_work_dir(spark, "analysis-report")
-    reports.write_term_report(rows, path, [F.col("observed_at").desc(), F.col("offer_id")])
-    return reports.read_term_report(spark, path, _report_schema(ANALYSIS_REPORT_COLUMNS))
+    order = [F.col("observed_at").desc(), F.col("offer_id")]
+    reports.write_term_report(rows, path, order)
+    return reports.read_term_report(spark, path, _report_schema(ANALYSIS_REPORT_COLUMNS)).orderBy("term", *order)
 
 
 def export_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +130,7 @@ def export_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = gold.termed(silver_of(spark, data_dir)).select(*MARKET_REPORT_COLUMNS)
     path = new_work_dir(spark, "market-report")
     reports.write_term_report(rows, path, ["price", "offer_id"])
-    return reports.read_term_report(spark, path, _report_schema(MARKET_REPORT_COLUMNS))
+    return reports.read_term_report(spark, path, _report_schema(MARKET_REPORT_COLUMNS)).orderBy("term", "price", "offer_id")
 
 
 def end_of_day(day: dt.date) -> dt.datetime:
