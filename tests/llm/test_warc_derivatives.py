@@ -1,9 +1,13 @@
 import base64
 import gzip
 import hashlib
+import zlib
 from pathlib import Path
 
-from vitrine.llm.warc_derivatives import derive_records, readable_text, write_warc
+import pyarrow as pa
+import pytest
+
+from vitrine.llm.warc_derivatives import derive_records, derived, readable_text, write_warc
 from vitrine.session import new_work_dir
 
 PAGE = (
@@ -42,7 +46,7 @@ def test_records_refer_to_their_response(spark):
     assert text.content == "Café <one>\ntwo bold words\nlink"
     assert text.block_digest == sha1(text.content.encode())
     assert text.source_payload_digest == page.source_payload_digest == sha1(PAGE.encode("latin-1"))
-    assert page.source_headers == {"content-type": "text/html; charset=latin-1", "server": "a, b"}
+    assert page.source_headers == {"content-type": "text/html; charset=latin-1", "x-other": "1", "server": "a, b"}
     assert "title: A & B\r\n" in page.content and "outlink: /x?a=1&b=2\r\n" in page.content
     assert len({r.record_id for r in got.values()}) == len(got)
 
@@ -57,10 +61,34 @@ def test_written_files_hold_the_records(spark):
         head, _, data = data.partition(b"\r\n\r\n")
         fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
         size = int(fields["Content-Length"])
-        found[fields["WARC-Record-ID"]] = (fields["WARC-Refers-To"], data[:size].decode())
+        found[fields["WARC-Record-ID"]] = (fields["WARC-Refers-To"], fields["WARC-Source-Payload-Digest"], data[:size].decode())
         assert data[size : size + 4] == b"\r\n\r\n"
         data = data[size + 4 :]
-    assert found == {r.record_id: (r.refers_to, r.content) for r in records.collect()}
+    assert found == {r.record_id: (r.refers_to, r.source_payload_digest, r.content) for r in records.collect()}
+
+
+def chunked(data):
+    return b"".join(b"%x;a=b\r\n%s\r\n" % (len(data[i : i + 50]), data[i : i + 50]) for i in range(0, len(data), 50)) + b"0\r\n\r\n"
+
+
+def brotli(data):
+    sink = pa.BufferOutputStream()
+    with pa.CompressedOutputStream(sink, "brotli") as out:
+        out.write(data)
+    return sink.getvalue().to_pybytes()
+
+
+@pytest.mark.parametrize(
+    "coding, encode", [("gzip", gzip.compress), ("deflate", zlib.compress), ("br", brotli), ("gzip", bytes), ("identity", bytes)]
+)
+def test_encoded_bodies_are_read(coding, encode):
+    payload = encode(PAGE.encode())
+    for transfer, body in (("chunked", chunked(payload)), ("chunked", payload), ("identity", payload)):
+        head = f"HTTP/1.1 200 OK\r\nContent-Encoding: {coding}\r\nTransfer-Encoding: {transfer}\r\nDate: today,\r\n  noon\r\n\r\n"
+        page, text = derived("<urn:uuid:1>", None, None, head.encode() + body)
+        assert text["content"] == "Café <one>\ntwo bold words\nlink"
+        assert text["source_payload_digest"] == sha1(payload)
+        assert page["source_headers"] == {"content-encoding": coding, "transfer-encoding": transfer, "date": "today, noon"}
 
 
 def test_broken_markup_and_no_responses(spark):

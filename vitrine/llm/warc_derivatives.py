@@ -3,8 +3,8 @@
 A response record holds what a server answered: status line, headers and body.
 From each are derived a ``metadata`` record that describes it and a
 ``conversion`` record with its readable text. Both name the response in
-WARC-Refers-To, carry its target, date and digests on, and have identifiers
-computed from its own, so that a repeated run gives the same records.
+WARC-Refers-To, carry its target, date and payload digest on, and have
+identifiers computed from its own, so that a repeated run gives the same records.
 """
 
 from __future__ import annotations
@@ -14,14 +14,14 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Headers of the response that the metadata record repeats, if they were sent.
-SOURCE_HEADERS = ("content-type", "content-language", "last-modified", "etag", "server", "location")
 SCHEMA = (
     "source_record_id string, record_type string, record_id string, refers_to string, target_uri string, "
     "warc_date string, content_type string, block_digest string, source_payload_digest string, "
@@ -38,6 +38,7 @@ _BREAK = re.compile(
     re.I,
 )
 _TAG = re.compile(r"""</?[a-zA-Z!?](?:[^>"']|"[^"]*"|'[^']*')*+>?""")
+_CHUNK = re.compile(rb"[ \t]*([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 
 
@@ -54,9 +55,12 @@ def readable_text(markup: str) -> str:
 
 
 def parsed_response(block: bytes) -> tuple[str, dict[str, str], bytes]:
-    """Status line, headers by lower-case name (repeated ones joined by commas) and body of an HTTP response."""
+    """Status line, headers by lower-case name (repeated ones joined by commas) and body of an HTTP response.
+
+    A header line that starts with white space continues the one before.
+    """
     head, _, body = block.partition(b"\r\n\r\n")
-    status, *lines = head.decode("latin-1").split("\r\n")
+    status, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode("latin-1")).split("\r\n")
     headers: dict[str, str] = {}
     for line in lines:
         name, colon, value = line.partition(":")
@@ -66,6 +70,57 @@ def parsed_response(block: bytes) -> tuple[str, dict[str, str], bytes]:
     return status, headers, body
 
 
+def unchunked(body: bytes) -> bytes:
+    """A chunked body joined, as far as it was received; one that does not start with a chunk is returned as it is."""
+    parts, at = [], 0
+    while (size := _CHUNK.match(body, at)) and int(size[1], 16):
+        end = size.end() + int(size[1], 16)
+        parts.append(body[size.end() : end])
+        at = end + 2 if body[end : end + 2] == b"\r\n" else end + 1
+    return b"".join(parts) if parts or size else body
+
+
+def _inflated(data: bytes, window: int) -> bytes:
+    parts = []
+    while data:
+        stream = zlib.decompressobj(window)
+        try:
+            parts.append(stream.decompress(data))
+        except zlib.error:
+            if not parts:
+                raise
+            break  # what follows the last member is padding
+        data = stream.unused_data
+    return b"".join(parts)
+
+
+def _decompressed(data: bytes, coding: str) -> bytes:
+    if coding in ("gzip", "x-gzip"):
+        return _inflated(data, 16 + zlib.MAX_WBITS)
+    if coding == "deflate":  # sent with or without the zlib header
+        try:
+            return _inflated(data, zlib.MAX_WBITS)
+        except zlib.error:
+            return _inflated(data, -zlib.MAX_WBITS)
+    if coding in ("br", "zstd"):
+        return pa.CompressedInputStream(pa.BufferReader(data), {"br": "brotli"}.get(coding, coding)).read()
+    return data
+
+
+def without_codings(named: str, body: bytes) -> bytes:
+    """``body`` with the codings of a Transfer-Encoding or Content-Encoding header undone, the last one first.
+
+    Archives often store a body decoded under its old headers, so one that does
+    not have the named coding stays as it is.
+    """
+    for coding in reversed([c.strip().lower() for c in named.split(",")]):
+        try:
+            body = unchunked(body) if coding == "chunked" else _decompressed(body, coding)
+        except (zlib.error, OSError, ValueError):
+            pass
+    return body
+
+
 def decoded_body(headers: dict[str, str], body: bytes) -> str:
     """The body in the character set of its Content-Type, or of the page itself, or UTF-8."""
     named = _CHARSET.search(headers.get("content-type", "")) or _CHARSET.search(body[:2048].decode("latin-1"))
@@ -77,13 +132,14 @@ def decoded_body(headers: dict[str, str], body: bytes) -> str:
 
 def derived(record_id: str, target_uri: str | None, warc_date: str | None, block: bytes | None) -> list[dict]:
     """The metadata record of a response, and its conversion record if it holds readable text."""
-    status, headers, body = parsed_response(block or b"")
+    status, headers, sent = parsed_response(block or b"")
+    payload = without_codings(headers.get("transfer-encoding", ""), sent)
+    body = without_codings(headers.get("content-encoding", ""), payload)
     kind = headers.get("content-type", "").lower()
     markup = decoded_body(headers, body) if not kind or "html" in kind or kind.startswith("text/") else ""
     plain = markup.strip() if kind.startswith("text/plain") else readable_text(markup)
     title = _TITLE.search(markup)
-    kept = {name: headers[name] for name in SOURCE_HEADERS if name in headers}
-    fields = [("http-status", status), *kept.items(), ("payload-length", str(len(body)))]
+    fields = [("http-status", status), *headers.items(), ("payload-length", str(len(payload)))]
     if title:
         fields.append(("title", " ".join(html.unescape(title[1]).split())))
     links = dict.fromkeys(html.unescape(next(filter(None, found), "")) for found in _LINK.findall(markup))
@@ -101,8 +157,8 @@ def derived(record_id: str, target_uri: str | None, warc_date: str | None, block
             "warc_date": warc_date,
             "content_type": content_type,
             "block_digest": digest(content.encode("utf-8", "replace")),
-            "source_payload_digest": digest(body),
-            "source_headers": kept,
+            "source_payload_digest": digest(payload),
+            "source_headers": headers,
             "content": content,
         }
         for record_type, content_type, content in contents
@@ -112,7 +168,9 @@ def derived(record_id: str, target_uri: str | None, warc_date: str | None, block
 def derive_records(responses: DataFrame) -> DataFrame:
     """Metadata and conversion records of ``responses`` (record_id, target_uri, warc_date, block).
 
-    ``block`` is the response as it was received, in bytes. Every response with
+    ``block`` is the response as it was received, in bytes. Its payload, of
+    which length and digest are given, is the body without transfer encoding;
+    text is read after undoing the content encoding too. Every response with
     a record_id has a metadata record, also if its block is NULL or empty; one
     without readable text has no conversion record. Repeated responses give
     repeated records.
@@ -141,6 +199,7 @@ def serialized() -> Column:
         ("WARC-Target-URI", "target_uri"),
         ("WARC-Date", "warc_date"),
         ("WARC-Block-Digest", "block_digest"),
+        ("WARC-Source-Payload-Digest", "source_payload_digest"),
         ("Content-Type", "content_type"),
     )
     lines = [F.concat(F.lit(f"{name}: "), F.col(column), F.lit("\r\n")) for name, column in named]
