@@ -61,6 +61,13 @@ def test_large_benchmarks_take_several_passes(spark, monkeypatch):
     assert sorted((r.doc_id, r.item_id, r.distance) for r in got) == [(i, i, 0) for i in range(8)]
 
 
+def test_a_leaking_document_without_an_id_takes_no_other_along(spark):
+    item = prose(1, 25)
+    docs = spark.createDataFrame([(None, f"see {item} there"), (None, prose(2, 40)), (None, prose(3, 40))], DOCS)
+    kept = without_leaks(docs, spark.createDataFrame([(1, item)], ITEMS)).collect()
+    assert sorted(r.text for r in kept) == sorted([prose(2, 40), prose(3, 40)])
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = odd_docs(spark)
     items = [(1, None), (2, ""), (3, "one"), (4, prose(6, 40)), (4, prose(6, 40)), (None, prose(11, 20))]

@@ -77,5 +77,11 @@ def test_one_document_of_a_group_stays(spark):
     assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, rows[5][1]), (2, text.upper()), (5, rows[4][1])]
 
 
+def test_documents_without_an_id_are_told_apart(spark):
+    rows = [(None, prose(i, 200)) for i in (1, 2, 3, 3)] + [(1, prose(4, 200)), (None, prose(4, 200).upper())]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted(r.text for r in kept) == sorted({rows[i][1] for i in (0, 1, 2, 4)})
+
+
 def test_no_documents(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.llm.rows import document_key, without_documents
+
 # Items are looked up in blocks of about this many characters, which bounds
 # what every task holds; a larger benchmark takes more passes over the documents.
 BLOCK_CHARACTERS = 8_000_000
@@ -126,5 +128,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05,
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05, min_chars: int = 40) -> DataFrame:
     """``docs``, unchanged, without the documents that hold a benchmark item."""
-    leaks = find_leaks(docs, benchmark, error_rate, min_chars).select(F.col("doc_id").alias("__leaked")).distinct()
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("__leaked")), "left_anti")
+    leaks = find_leaks(docs.select(document_key().alias("doc_id"), "text"), benchmark, error_rate, min_chars)
+    return without_documents(docs, leaks.select(F.col("doc_id").alias("key")))

@@ -25,6 +25,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.llm.rows import document_key, without_documents
+
 BUCKETS = 1 << 18
 # Labelled documents that a model is fitted on, at most; taken by a hash of their id.
 TRAINING_DOCUMENTS = 12_000
@@ -188,18 +190,8 @@ class Scorer:
         return sum(self.model.weights.get(bucket, 0.0) for bucket in sorted(found))
 
 
-def grade_documents(docs: DataFrame, model: GradeModel | None, min_top_probability: float = 0.5) -> DataFrame:
-    """One row per document: doc_id, expected_grade, top_probability and kept.
-
-    A document is kept if it reaches the top grade with at least
-    ``min_top_probability``. NULL and blank texts have no features and are
-    judged by the thresholds alone. Without a model nothing is known against any
-    document: the two figures are NULL and all are kept.
-    """
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
-    if model is None:
-        unknown = F.lit(None).cast("double")
-        return rows.select("doc_id", unknown.alias("expected_grade"), unknown.alias("top_probability"), F.lit(True).alias("kept"))
+def _graded_rows(rows: DataFrame, model: GradeModel, min_top_probability: float) -> DataFrame:
+    """``rows`` (id, text) as id, expected_grade, top_probability and kept."""
 
     def judged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         scorer = Scorer(model)
@@ -208,18 +200,35 @@ def grade_documents(docs: DataFrame, model: GradeModel | None, min_top_probabili
             top = 1.0 - at_most[:, -1]
             yield pd.DataFrame(
                 {
-                    "doc_id": batch["doc_id"],
+                    "id": batch["id"],
                     "expected_grade": (1.0 - at_most).sum(axis=1),
                     "top_probability": top,
                     "kept": top >= min_top_probability,
                 }
             )
 
-    return rows.mapInPandas(judged, "doc_id long, expected_grade double, top_probability double, kept boolean")
+    return rows.mapInPandas(judged, "id long, expected_grade double, top_probability double, kept boolean")
+
+
+def grade_documents(docs: DataFrame, model: GradeModel | None, min_top_probability: float = 0.5) -> DataFrame:
+    """One row per document: doc_id, expected_grade, top_probability and kept.
+
+    A document is kept if it reaches the top grade with at least
+    ``min_top_probability``. NULL and blank texts have no features and are
+    judged by the thresholds alone. Without a model nothing is known against any
+    document: the two figures are NULL and all are kept.
+    """
+    rows = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    if model is None:
+        unknown = F.lit(None).cast("double")
+        return rows.select(F.col("id").alias("doc_id"), unknown.alias("expected_grade"), unknown.alias("top_probability"), F.lit(True).alias("kept"))
+    return _graded_rows(rows, model, min_top_probability).withColumnRenamed("id", "doc_id")
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, min_top_probability: float = 0.5) -> DataFrame:
     """``docs``, unchanged, without the documents that a model fitted on ``labels`` rejects."""
-    judged = grade_documents(docs, train(docs, graded(labels)), min_top_probability)
-    rejected = judged.where("NOT kept").select(F.col("doc_id").alias("__rejected")).distinct()
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("__rejected")), "left_anti")
+    model = train(docs, graded(labels))
+    if model is None:
+        return docs
+    judged = _graded_rows(docs.select(document_key().alias("id"), "text"), model, min_top_probability)
+    return without_documents(docs, judged.where("NOT kept").select(F.col("id").alias("key")))

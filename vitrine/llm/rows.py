@@ -1,11 +1,21 @@
-"""Helpers for row-wise expressions."""
+"""Helpers for rows of documents."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def document_key() -> Column:
+    """Tells documents (doc_id, text) apart, also those whose doc_id is NULL or shared by other texts."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
+
+def without_documents(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``docs``, unchanged, without those whose ``document_key`` is in ``found`` (key)."""
+    return docs.join(found.select(F.col("key").alias("__key")).distinct(), document_key() == F.col("__key"), "left_anti")
+
+
 def computed_once(df: DataFrame) -> DataFrame:
     """``df`` unchanged, with a boundary that later filters are not merged across.
 

@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.llm.rows import document_key
 from vitrine.operators.components import connected_components
 from vitrine.session import saved
 
@@ -54,14 +55,15 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """One row (doc_id, fingerprint) per document; the fingerprint is the 64 bits as a signed long."""
+    """One row (doc_id, key, fingerprint) per document, key being its ``document_key``; the fingerprint is the 64 bits as a signed long."""
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             values = np.fromiter((fingerprint(t, shingle_words) for t in batch["text"]), dtype=np.uint64, count=len(batch))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": values.view(np.int64)})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "key": batch["key"], "fingerprint": values.view(np.int64)})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(hashed, "doc_id long, fingerprint long")
+    rows = docs.select(F.col("doc_id").cast("long"), document_key().alias("key"), "text")
+    return rows.mapInPandas(hashed, "doc_id long, key long, fingerprint long")
 
 
 def _distance(a: str, b: str) -> Column:
@@ -125,6 +127,21 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     return pairs.union(_links_by_midpoint(dense, max_distance))
 
 
+def _first_of_groups(hashed: DataFrame, max_distance: int) -> DataFrame:
+    """(fingerprint, first): for every distinct fingerprint the document of the smallest doc_id in its group.
+
+    first has the doc_id and key of that document; one without a doc_id comes after all others.
+    """
+    document = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
+    distinct = saved(hashed.groupBy(F.col("fingerprint").alias("print")).agg(F.min(document).alias("first")), "simhash-distinct")
+    parts = connected_components(fingerprint_links(distinct.select("print"), max_distance))
+    labelled = distinct.join(parts, F.col("print") == F.col("node"), "left").select(
+        "print", "first", F.coalesce("component", "print").alias("part")
+    )
+    smallest = labelled.groupBy("part").agg(F.min("first").alias("first"))
+    return labelled.drop("first").join(smallest, "part").select(F.col("print").alias("fingerprint"), "first")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """One row per document: doc_id, fingerprint (16 hex digits) and component_id.
 
@@ -135,26 +152,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     kept, and never names a component that has another id.
     """
     hashed = saved(fingerprints(docs, shingle_words), "simhash-fingerprints")
-    first = saved(
-        hashed.groupBy(F.col("fingerprint").alias("print")).agg(F.min("doc_id").alias("first_id")), "simhash-distinct"
-    )
-    parts = connected_components(fingerprint_links(first.select("print"), max_distance))
-    labelled = first.join(parts, F.col("print") == F.col("node"), "left").select(
-        "print", "first_id", F.coalesce("component", "print").alias("part")
-    )
-    smallest = labelled.groupBy("part").agg(F.min("first_id").alias("component_id"))
-    named = labelled.join(smallest, "part").select(F.col("print").alias("fingerprint"), "component_id")
-    return hashed.join(named, "fingerprint").select(
-        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
+    return hashed.join(_first_of_groups(hashed, max_distance), "fingerprint").select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), F.col("first.doc_id").alias("component_id")
     )
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """``docs`` with the document of the smallest doc_id of every near-duplicate group, and no other.
 
-    All columns are returned as they are. Of repeated rows with one doc_id, one stays.
+    All columns are returned as they are. Of repeated rows with one doc_id and
+    text, one stays. Documents without a doc_id are told apart by their texts.
     """
-    groups = near_duplicates(docs, shingle_words, max_distance)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("__kept")).distinct()
-    chosen = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("__kept")), "left_semi")
-    return chosen.dropDuplicates(["doc_id"])
+    hashed = saved(fingerprints(docs, shingle_words), "simhash-fingerprints")
+    kept = _first_of_groups(hashed, max_distance).select(F.col("first.key").alias("__kept"))
+    chosen = docs.withColumn("__key", document_key()).join(kept, F.col("__key") == F.col("__kept"), "left_semi")
+    return chosen.dropDuplicates(["__key"]).drop("__key")
