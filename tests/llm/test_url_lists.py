@@ -44,6 +44,12 @@ def test_entries_hold_between_their_dates(spark):
     assert judged(spark, captures, entries) == [None, bad, bad, None, bad, forum, *[None] * 6]
 
 
+def test_a_deep_path_entry_covers_the_pages_below_it(spark):
+    deep = "ok.example/a/b/c/d/e"
+    captures = [(f"http://{deep}{end}", day(5)) for end in ("", "/f/g?x", "e/f")] + [("http://ok.example/a/b/c/d", day(5))]
+    assert judged(spark, captures, [(deep + "/", "spam", True, day(0))]) == [deep, deep, None, None]
+
+
 def test_longest_entry_and_repeated_captures(spark):
     entries = [("example", "a", True, day(0)), ("site.example", "c", True, day(1)), ("site.example", "b", True, day(1))]
     rows = [(1, "http://site.example/", day(5), "k")] * 2

@@ -16,8 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PERIOD_DAYS = 30
-# Path segments after which a URL prefix may end.
-PREFIX_SEGMENTS = 3
 
 
 def _address(url: Column) -> Column:
@@ -52,13 +50,12 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
 
 def _keys(address: Column) -> Column:
-    """Every list key that covers an address: host, the domains above it, and path prefixes."""
+    """Every list key that covers an address: host, the domains above it, and every beginning of its path."""
     host = F.split(address, "/")[0]
     labels, segments = F.split(host, r"\."), F.split(address, "/")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    depth = F.least(F.size(segments), F.lit(PREFIX_SEGMENTS + 1))
-    prefixes = F.transform(F.sequence(F.lit(1), depth), lambda i: F.array_join(F.slice(segments, 1, i), "/"))
-    return F.array_union(domains, F.array_union(prefixes, F.array(address)))
+    prefixes = F.transform(F.sequence(F.lit(1), F.size(segments)), lambda i: F.array_join(F.slice(segments, 1, i), "/"))
+    return F.array_union(domains, prefixes)
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
