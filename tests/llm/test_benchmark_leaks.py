@@ -61,6 +61,13 @@ def test_large_benchmarks_take_several_passes(spark, monkeypatch):
     assert sorted((r.doc_id, r.item_id, r.distance) for r in got) == [(i, i, 0) for i in range(8)]
 
 
+def test_short_items_are_found_unchanged_as_whole_words(spark):
+    texts = ["So: What is\n2+2? Four.", "what is 2+3?", "Somewhat is 2+2?", "art", "a part, some art.", "party"]
+    items = spark.createDataFrame([(1, "What is 2+2?"), (2, "art")], ITEMS)
+    got = find_leaks(spark.createDataFrame(list(enumerate(texts)), DOCS), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.distance, r.match_end) for r in got) == [(0, 1, 0, 16), (3, 2, 0, 3), (4, 2, 0, 16)]
+
+
 def test_a_leaking_document_without_an_id_takes_no_other_along(spark):
     item = prose(1, 25)
     docs = spark.createDataFrame([(None, f"see {item} there"), (None, prose(2, 40)), (None, prose(3, 40))], DOCS)
@@ -72,8 +79,8 @@ def test_odd_rows_and_empty_tables(spark):
     docs = odd_docs(spark)
     items = [(1, None), (2, ""), (3, "one"), (4, prose(6, 40)), (4, prose(6, 40)), (None, prose(11, 20))]
     benchmark = spark.createDataFrame(items, ITEMS)
-    assert sorted(r.doc_id or 0 for r in find_leaks(docs, benchmark).collect()) == [0, 6, 6, 6, 6]
+    assert sorted(r.doc_id or 0 for r in find_leaks(docs, benchmark).collect()) == [0, 4, 6, 6, 6, 6]
     kept = without_leaks(docs, benchmark)
-    assert kept.columns == docs.columns and kept.count() == docs.count() - 3
+    assert kept.columns == docs.columns and kept.count() == docs.count() - 4
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
     assert find_leaks(docs.limit(0), benchmark).count() == 0

@@ -3,7 +3,8 @@
 An item may differ from the text by an error budget of k edits. Cut into k+1
 pieces, it then has at least one piece that stands in the text unchanged. All
 pieces of all items are looked up in one pass over each document, and around
-every hit the item is verified with Myers' bit-parallel edit distance.
+every hit the item is verified with Myers' bit-parallel edit distance. A short
+item must stand in the text unchanged and as whole words.
 """
 
 from __future__ import annotations
@@ -59,13 +60,19 @@ def best_match(item: str, text: str) -> tuple[int, int]:
     return best
 
 
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether no word of ``text`` goes on across ``start`` or ``end``."""
+    return not any(0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum() for at in (start, end))
+
+
 class LeakFinder:
-    """Finds items (id, normalized text) in documents."""
+    """Finds items (id, normalized text) in documents; those of fewer than ``min_chars`` characters as whole words only."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float):
+    def __init__(self, items: list[tuple[int, str]], error_rate: float, min_chars: int):
         import ahocorasick
 
-        self.items = [(item_id, text, int(len(text) * error_rate)) for item_id, text in items]
+        self.min_chars = min_chars
+        self.items = [(i, text, int(len(text) * error_rate) if len(text) >= min_chars else 0) for i, text in items if text]
         found: dict[str, list[tuple[int, int]]] = {}
         for number, (_, text, errors) in enumerate(self.items):
             for offset, piece in pieces(text, errors):
@@ -83,6 +90,10 @@ class LeakFinder:
         for at, places in self.lookup.iter(text) if text and self.items else ():
             for number, offset in places:
                 _, item, errors = self.items[number]
+                if len(item) < self.min_chars:
+                    if number not in best and whole_words(text, at + 1 - len(item), at + 1):
+                        best[number] = (0, at + 1)
+                    continue
                 # Hits of one occurrence imply starts within the budget of each other, so
                 # starts are verified in groups of that size, each once.
                 group = (at + 1 - offset) // (errors + 1)
@@ -102,11 +113,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05,
 
     An item counts as found within ``error_rate`` edits per character, after
     lower-casing and joining white space; match_end is a position in the text so
-    normalized. Items of fewer than ``min_chars`` characters also occur by chance
-    and are left out, like NULL ones. Repeated documents and items give repeated rows.
+    normalized. An item of fewer than ``min_chars`` characters, which a few edits
+    could turn into another, counts only where it stands unchanged as whole words.
+    NULL and blank items are left out. Repeated documents and items give repeated rows.
     """
     clean = F.trim(F.regexp_replace(F.lower("text"), r"\s+", " "))
-    items = benchmark.select(F.col("item_id").cast("long"), clean.alias("text")).where(F.length("text") >= min_chars)
+    items = benchmark.select(F.col("item_id").cast("long"), clean.alias("text")).where("text != ''")
     characters = items.agg(F.sum(F.length("text"))).head()[0] or 0
     blocks = -(-characters // BLOCK_CHARACTERS) or 1
     documents = docs.select(F.col("doc_id").cast("long"), "text")
@@ -116,7 +128,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05,
         held = [(row.item_id, normalized(row.text)) for row in own.toLocalIterator()]
 
         def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            finder = LeakFinder(held, error_rate)
+            finder = LeakFinder(held, error_rate, min_chars)
             for batch in batches:
                 rows = [(i, *leak) for i, text in zip(batch["doc_id"], batch["text"]) for leak in finder.find(text)]
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "distance", "match_end"])
