@@ -61,6 +61,24 @@ def test_large_benchmarks_take_several_passes(spark, monkeypatch):
     assert sorted((r.doc_id, r.item_id, r.distance) for r in got) == [(i, i, 0) for i in range(8)]
 
 
+def test_a_block_of_items_is_done_before_the_next_is_collected(spark, monkeypatch):
+    steps = []
+
+    def noted(name):
+        def call(*args, call=getattr(benchmark_leaks, name)):
+            steps.append(name)
+            return call(*args)
+
+        monkeypatch.setattr(benchmark_leaks, name, call)
+
+    noted("block_items")
+    noted("saved")
+    monkeypatch.setattr(benchmark_leaks, "BLOCK_CHARACTERS", 300)
+    items = spark.createDataFrame([(i, prose(i, 25)) for i in range(6)], ITEMS)
+    find_leaks(spark.createDataFrame([(1, prose(1, 25))], DOCS), items)
+    assert len(steps) > 4 and steps == ["block_items", "saved"] * (len(steps) // 2)
+
+
 def test_short_items_are_found_unchanged_as_whole_words(spark):
     texts = ["So: What is\n2+2? Four.", "what is 2+3?", "Somewhat is 2+2?", "art", "a part, some art.", "party"]
     items = spark.createDataFrame([(1, "What is 2+2?"), (2, "art")], ITEMS)

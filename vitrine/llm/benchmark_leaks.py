@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.rows import document_key, without_documents
+from vitrine.session import saved
 
-# Items are looked up in blocks of about this many characters, which bounds
-# what every task holds; a larger benchmark takes more passes over the documents.
+# Items are looked up in blocks of about this many characters, one after the
+# other, which bounds what the driver and every task hold; a larger benchmark
+# takes more passes over the documents.
 BLOCK_CHARACTERS = 8_000_000
 
 
@@ -108,6 +110,12 @@ class LeakFinder:
         return [(self.items[number][0], *match) for number, match in sorted(best.items())]
 
 
+def block_items(items: DataFrame, block: int, blocks: int) -> list[tuple[int, str]]:
+    """The items (id, normalized text) of one of ``blocks`` blocks of about equal size."""
+    own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+    return [(row.item_id, normalized(row.text)) for row in own.toLocalIterator()]
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05, min_chars: int = 40) -> DataFrame:
     """One row per document and benchmark item found in it: doc_id, item_id, distance and match_end.
 
@@ -124,8 +132,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05,
     documents = docs.select(F.col("doc_id").cast("long"), "text")
 
     def search(block: int) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
-        held = [(row.item_id, normalized(row.text)) for row in own.toLocalIterator()]
+        held = block_items(items, block, blocks)
 
         def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             finder = LeakFinder(held, error_rate, min_chars)
@@ -133,7 +140,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05,
                 rows = [(i, *leak) for i, text in zip(batch["doc_id"], batch["text"]) for leak in finder.find(text)]
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "distance", "match_end"])
 
-        return documents.mapInPandas(found, "doc_id long, item_id long, distance int, match_end long")
+        # Written before the next block is collected, so that this one can be let go.
+        return saved(documents.mapInPandas(found, "doc_id long, item_id long, distance int, match_end long"), "benchmark-leaks")
 
     return reduce(DataFrame.unionAll, map(search, range(blocks)))
 
