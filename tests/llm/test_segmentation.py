@@ -1,10 +1,12 @@
+import hashlib
 import math
 
 import pytest
 
 from tests.llm.rows import ODD_DOCS, odd_docs
-from vitrine.llm import segmentation
+from vitrine.llm import jobs, segmentation
 from vitrine.llm.segmentation import Segmenter, edited
+from vitrine.session import new_work_dir
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +51,14 @@ def test_documents_round_trip(spark):
     assert segmentation.encode_documents(odd_docs(spark).limit(0), model).count() == 0
 
 
+def test_segmented_documents_decode_to_their_text(spark):
+    folder = new_work_dir(spark, "segmentation-test")
+    odd_docs(spark).write.parquet(f"{folder}/documents.parquet")
+    got = jobs.nbest_segmentations(spark, folder).collect()
+    want = [(i or 0, hashlib.md5((t or "").encode()).hexdigest()) for i, t in ODD_DOCS]
+    assert sorted((r.doc_id or 0, r.decoded_md5) for r in got) == sorted(want)
+
+
 def test_ids_decode_with_the_tokenizer_library(lattice):
     from sentencepiece import SentencePieceProcessor
 

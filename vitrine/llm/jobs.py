@@ -6,6 +6,7 @@ Every job is ``job(spark, data_dir)`` and covers its whole table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.llm import (
     benchmark_leaks,
@@ -36,8 +37,10 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nbest_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best segmentation of every document and the next three."""
-    return segmentation.encode_documents(table(spark, data_dir, "documents"), segmentation.model_bytes())
+    """The best segmentation of every document and the next three, and the MD5 digest of the text its ids decode to."""
+    model = segmentation.model_bytes()
+    encoded = segmentation.encode_documents(table(spark, data_dir, "documents"), model)
+    return encoded.withColumn("decoded_md5", F.md5(segmentation.decoded_text(F.col("ids"), model)))
 
 
 def corpus_token_files(spark: SparkSession, data_dir: str) -> DataFrame:

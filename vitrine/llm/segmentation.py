@@ -21,7 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -269,12 +269,17 @@ def encode_documents(docs: DataFrame, model: bytes, n: int = 4) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(encoded, SCHEMA)
 
 
-def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
-    """One row (doc_id, text) per encoded document."""
+def decoded_text(ids: Column, model: bytes) -> Column:
+    """The text that a column of ids was made from."""
 
-    def decoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         lattice = segmenter(model)
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "text": [lattice.decode(ids) for ids in batch["ids"]]})
+            yield pd.Series([lattice.decode(row.tolist()) for row in batch], dtype=object)
+
+    return F.pandas_udf(decoded, "string")(ids)
 
-    return encoded.select("doc_id", "ids").mapInPandas(decoded, "doc_id long, text string")
+
+def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
+    """One row (doc_id, text) per encoded document."""
+    return encoded.select("doc_id", decoded_text(F.col("ids"), model).alias("text"))
