@@ -5,20 +5,26 @@ Every job is ``job(spark, data_dir)`` and covers its whole table.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import (
     benchmark_leaks,
     line_templates,
+    manifest,
     quality_model,
     quality_rules,
     secret_scan,
     segmentation,
     simhash,
     token_files,
+    top_k,
+    vector_codes,
 )
-from vitrine.session import new_work_dir
+from vitrine.llm.vectors import whole_vectors
+from vitrine.session import new_work_dir, saved
 from vitrine.sources.tables import table_path
 
 
@@ -71,3 +77,51 @@ def documents_without_recurring_lines(spark: SparkSession, data_dir: str) -> Dat
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item found in a document, and where."""
     return benchmark_leaks.find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def verified_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in a Merkle tree by language, and whether its row still leads to the root.
+
+    To show that a change is found, n_chars is raised by 1 in about every seventh
+    document before it is verified.
+    """
+    docs = table(spark, data_dir, "documents")
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    leaves = docs.select(
+        "doc_id",
+        "lang",
+        manifest.leaf_digest("doc_id", "source", "lang", "n_chars", "text").alias("leaf"),
+        F.when(changed, manifest.leaf_digest("doc_id", "source", "lang", F.col("n_chars") + 1, "text")).alias("changed_leaf"),
+    )
+    proven = manifest.with_proofs(leaves, "lang", "doc_id")
+    siblings = F.array_join(F.transform("proof", lambda level: F.concat(level["before"], level["after"])), "")
+    return proven.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(siblings, 256).alias("proof_sha256"),
+        manifest.folded(F.coalesce("changed_leaf", "leaf"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as four bytes, with its squared error and that of its label."""
+    vectors = saved(whole_vectors(table(spark, data_dir, "embeddings"), "vec_id", "embedding", 1024, ("label",)), "whole-vectors")
+    codebooks = vector_codes.fit_codebooks(vectors, "vec_id", "embedding")
+    components = ",".join(str(x) for book in codebooks for x in book.entries.flat)
+    coded = saved(vector_codes.encode_vectors(vectors, codebooks, "embedding"), "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id",
+        F.array_join(F.transform("codes", lambda code: F.lpad(F.lower(F.hex(code)), 2, "0")), "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings of the highest inner product with each one whose vec_id is divisible by 20."""
+    vectors = saved(whole_vectors(table(spark, data_dir, "embeddings"), "vec_id", "embedding", 64), "whole-vectors")
+    return top_k.top_products(vectors, vectors.where("vec_id % 20 = 0"), 20, "vec_id", "embedding")
