@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.money import half_up_mean
-from vitrine.session import shared_root
+from vitrine.session import saved
 from vitrine.schemas import MEDIAN, PRICE
 
 # Buckets per unit of natural log: each bucket spans a price factor of e^(1/25), about 4%.
@@ -40,8 +40,8 @@ KEYS = ["term", "snapshot_date"]
 
 
 def price_bucket(price: Column) -> Column:
-    """Monotone log-scale bucket of a positive price."""
-    return F.floor(F.log(price.cast("double")) * BUCKETS_PER_LOG_UNIT).cast("int")
+    """Monotone log-scale bucket of a price; all that aren't positive share the lowest one."""
+    return F.coalesce(F.floor(F.log(price.cast("double")) * BUCKETS_PER_LOG_UNIT).cast("int"), F.lit(-(2**20)))
 
 
 def _div(a: Column, b) -> Column:
@@ -80,15 +80,12 @@ def band_history(daily: DataFrame, last_day: dt.date, lo: Decimal, hi: Decimal)
     ``daily`` is the daily price histogram of cleaned offers with a term: one
     row per (term, day, price) with ``cnt`` and the earliest offer ``first``
     (offer_id, store), none after ``last_day``; it feeds several branches, so
-    it should be materialized (checkpointed). Returns term, snapshot_date,
+    it should be saved. Returns term, snapshot_date,
     median, cheapest_store, cheapest_offer_id, min_price, avg_price,
     max_price and offer_count, with the whole term used when the band is empty.
     """
-    shared_root(daily.sparkSession)
     per_price_daily = daily.withColumn("bkt", price_bucket(F.col("price")))
-    best = F.struct(
-        F.col("price").alias("price"), F.col("first.offer_id").alias("offer_id"), F.col("first.store").alias("store")
-    )
+    best = F.struct("price", "first")
     bucket_daily = per_price_daily.groupBy("term", "bkt", "day").agg(
         F.sum("cnt").alias("cnt"),
         F.sum(_priced(F.col("cnt"))).alias("total"),
@@ -96,10 +93,11 @@ def band_history(daily: DataFrame, last_day: dt.date, lo: Decimal, hi: Decimal)
         F.max("price").alias("top"),
     )
     # Bucket totals feed the ranks, the inner band and the whole-term totals;
-    # a reliable checkpoint in the shared folder computes them once.
-    buckets = carry_forward(
-        bucket_daily, ["term", "bkt"], last_day, sums=("cnt", "total"), mins=("best",), maxs=("top",)
-    ).checkpoint()
+    # saved to the shared folder, they are computed once.
+    buckets = saved(
+        carry_forward(bucket_daily, ["term", "bkt"], last_day, sums=("cnt", "total"), mins=("best",), maxs=("top",)),
+        "price-buckets",
+    )
 
     # Locate the buckets of the two middle ranks per term and day.
     whole = Window.partitionBy(*KEYS)
@@ -115,7 +113,7 @@ def band_history(daily: DataFrame, last_day: dt.date, lo: Decimal, hi: Decimal)
         )
     targets = middle[0].unionByName(middle[1])
     picked = _pick_ranked_prices(per_price_daily, targets, last_day)
-    medians = picked.groupBy(*KEYS).agg(((F.sum("price") / 2).cast(MEDIAN)).alias("median"))
+    medians = saved(picked.groupBy(*KEYS).agg(((F.sum("price") / 2).cast(MEDIAN)).alias("median")), "daily-medians")
 
     limits = medians.select(
         *KEYS,
@@ -153,8 +151,8 @@ def band_history(daily: DataFrame, last_day: dt.date, lo: Decimal, hi: Decimal)
     return joined.select(
         *KEYS,
         "median",
-        chosen["store"].alias("cheapest_store"),
-        chosen["offer_id"].alias("cheapest_offer_id"),
+        chosen["first"]["store"].alias("cheapest_store"),
+        chosen["first"]["offer_id"].alias("cheapest_offer_id"),
         chosen["price"].cast(PRICE).alias("min_price"),
         half_up_mean(pick("band_total", "all_total"), n).alias("avg_price"),
         pick("band_top", "all_top").cast(PRICE).alias("max_price"),
@@ -192,9 +190,7 @@ def _edge_bucket_stats(per_price_daily: DataFrame, limits: DataFrame, last_day:
         .join(limits.select(*KEYS, "lo_limit", "hi_limit"), KEYS)
         .where((F.col("price") >= F.col("lo_limit")) & (F.col("price") <= F.col("hi_limit")))
     )
-    best = F.struct(
-        F.col("price").alias("price"), F.col("first.offer_id").alias("offer_id"), F.col("first.store").alias("store")
-    )
+    best = F.struct("price", "first")
     return joined.groupBy(*KEYS).agg(
         F.sum("cnt").alias("cnt"),
         F.sum(_priced(F.col("cnt"))).alias("total"),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.dates import before_day_end, to_date, utc_date, utc_day_start
 from vitrine.functions.money import half_up_mean
 from vitrine.schemas import MEDIAN, PRICE
-from vitrine.session import shared_root
+from vitrine.session import saved
 
 BAND_LOW = Decimal("0.4")
 BAND_HIGH = Decimal("3.0")
@@ -34,15 +34,15 @@ def termed(silver: DataFrame) -> DataFrame:
     return silver.where(F.col("term").isNotNull())
 
 
-def price_histogram(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per (keys, price): offers at that price and the earliest of them (lowest offer_id, with its store).
+def price_histogram(rows: DataFrame, keys: list[str], tie: tuple[str, ...] = ("offer_id",)) -> DataFrame:
+    """One row per (keys, price): offers at that price and the first of them in the order of ``tie``, with its store.
 
     Aggregated map-side first, so the shuffle carries at most one row per
     task and (keys, price).
     """
     return rows.groupBy(*keys, "price").agg(
         F.count(F.lit(1)).alias("cnt"),
-        F.min(F.struct(F.col("offer_id").alias("offer_id"), F.col("store").alias("store"))).alias("first"),
+        F.min(F.struct(*tie, "store")).alias("first"),
     )
 
 
@@ -194,24 +194,26 @@ def data_date_range(silver: DataFrame):
     return (to_date(lo), to_date(hi)) if lo is not None else (None, None)
 
 
-def backfill_gold(silver: DataFrame, end=None, lo: Decimal = BAND_LOW, hi: Decimal = BAND_HIGH) -> DataFrame:
+def backfill_gold(
+    silver: DataFrame, end=None, lo: Decimal = BAND_LOW, hi: Decimal = BAND_HIGH, tie: tuple[str, ...] = ("offer_id",)
+) -> DataFrame:
     """The gold history one refresh per day would leave, computed in one job.
 
     Every day from a term's first sighting to the last day of the data gets
     the summary of all sightings up to that day. A daily price histogram (term,
-    day, price) is built once and checkpointed to the shared folder. From it,
+    day, price) is built once and saved to the shared folder. From it,
     totals of log-price buckets are carried from day to day, and only the
     buckets that hold the median or a band limit are read price by price (see
     ``vitrine.operators.cumulative``), so the work does not grow with a term's
-    number of distinct prices.
+    number of distinct prices. Of the offers at the lowest price, the first in
+    the order of the columns ``tie`` names the store.
     """
     from vitrine.operators.cumulative import band_history
 
-    shared_root(silver.sparkSession)
     rows = termed(silver).withColumn("day", utc_date("observed_at"))
     if end is not None:
         rows = rows.where(before_day_end("observed_at", to_date(end)))
-    daily = price_histogram(rows, ["term", "day"]).checkpoint()
+    daily = saved(price_histogram(rows, ["term", "day"], tie), "daily-prices")
     last_day = to_date(end) if end is not None else daily.agg(F.max("day")).first()[0]
     if last_day is None:
         return gold_snapshot(termed(silver).limit(0), dt.date(1970, 1, 1))

@@ -41,8 +41,8 @@ def current_own_prices(own_prices: DataFrame) -> DataFrame:
     )
 
 
-def attach_own_price(gold: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Each gold row with the own price in force that day, carried forward from the latest entry.
+def with_entry_in_force(gold: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Each gold row with ``entry`` (effective_date, own_price), the latest ledger entry of its term not after its day.
 
     An as-of join written as one ordered pass per term over a timeline of gold
     days and ledger entries: both hold at most a few rows per term and day, so a
@@ -50,26 +50,30 @@ def attach_own_price(gold: DataFrame, ledger: DataFrame) -> DataFrame:
     A cleared (NULL) entry ends the carry because the entry itself is kept as a struct.
     """
     gold_cols = gold.columns
+    entry = F.struct("effective_date", F.col("own_price").cast(PRICE).alias("own_price"))
     days = gold.select(
         "term",
         F.col("snapshot_date").alias("_day"),
         F.lit(1).alias("_kind"),
         F.struct(*gold_cols).alias("_gold"),
-        F.lit(None).cast("struct<own_price:decimal(18,2)>").alias("_entry"),
+        F.lit(None).cast("struct<effective_date:date,own_price:decimal(18,2)>").alias("_entry"),
     )
     entries = ledger.select(
         "term",
         F.col("effective_date").alias("_day"),
         F.lit(0).alias("_kind"),
         F.lit(None).cast(days.schema["_gold"].dataType).alias("_gold"),
-        F.struct(F.col("own_price").cast(PRICE).alias("own_price")).alias("_entry"),
+        entry.alias("_entry"),
     )
     w = Window.partitionBy("term").orderBy("_day", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    timeline = days.unionByName(entries).withColumn("_in_force", F.last("_entry", ignorenulls=True).over(w))
-    return timeline.where(F.col("_kind") == 1).select(
-        *[F.col(f"_gold.{c}").alias(c) for c in gold_cols if c != "own_price"],
-        F.col("_in_force.own_price").alias("own_price"),
-    )
+    timeline = days.unionByName(entries).withColumn("entry", F.last("_entry", ignorenulls=True).over(w))
+    return timeline.where(F.col("_kind") == 1).select(*[F.col(f"_gold.{c}").alias(c) for c in gold_cols], "entry")
+
+
+def attach_own_price(gold: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Each gold row with the own price in force that day, carried forward from the latest entry."""
+    priced = with_entry_in_force(gold, ledger)
+    return priced.select(*[c for c in gold.columns if c != "own_price"], F.col("entry.own_price").alias("own_price"))
 
 
 def attach_own_price_same_day(gold: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -151,27 +155,80 @@ def margin_health(priced: DataFrame) -> DataFrame:
     )
 
 
-def alerts_on_rows(priced: DataFrame, raise_margin: Decimal = RAISE_MARGIN) -> DataFrame:
-    """Repricing alerts for any set of priced gold rows: overpriced or underpriced, else no row."""
-    own, mkt = F.col("own_price"), F.col("min_price")
+def alert_kind(own: Column, mkt: Column) -> Column:
+    """OVERPRICED, UNDERPRICED or NULL, from the own price and the market's best."""
     gap = own - mkt
-    kind = (
+    return (
         F.when(own.isNull() | (own == 0), None)
         .when(gap * 100 > mkt * OVERPRICED_PCT, "OVERPRICED")
         .when(-gap * 100 > mkt * UNDERPRICED_PCT, "UNDERPRICED")
     )
-    change = F.when(kind == "OVERPRICED", gap).when(kind == "UNDERPRICED", -gap - F.lit(raise_margin))
+
+
+def suggested_change(own: Column, mkt: Column, raise_margin: Decimal = RAISE_MARGIN) -> Column:
+    """By how much to lower an overpriced or raise an underpriced own price; NULL without an alert."""
+    kind = alert_kind(own, mkt)
+    return F.when(kind == "OVERPRICED", own - mkt).when(kind == "UNDERPRICED", mkt - own - F.lit(raise_margin)).cast(PRICE)
+
+
+def alerts_on_rows(priced: DataFrame, raise_margin: Decimal = RAISE_MARGIN) -> DataFrame:
+    """Repricing alerts for any set of priced gold rows: overpriced or underpriced, else no row."""
+    own, mkt = F.col("own_price"), F.col("min_price")
     return priced.select(
         "term",
         "snapshot_date",
-        kind.alias("kind"),
+        alert_kind(own, mkt).alias("kind"),
         "own_price",
         "min_price",
         "cheapest_store",
-        change.cast(PRICE).alias("suggested_change"),
+        suggested_change(own, mkt, raise_margin).alias("suggested_change"),
     ).where(F.col("kind").isNotNull())
 
 
+def simulate_repricing(gold: DataFrame, ledger: DataFrame, raise_margin: Decimal = RAISE_MARGIN) -> DataFrame:
+    """Each term's own price day by day, had every alert's suggestion been followed at once.
+
+    A day starts with the latest ledger price entered for it or a day since the
+    previous snapshot, whatever that price is, and otherwise with the price that
+    the previous day ended with. A term is folded over its days, of which it has
+    one row each; the days after a new ledger price don't depend on those before,
+    so each such stretch is a group of its own.
+    """
+    by_day = Window.partitionBy("term").orderBy("snapshot_date")
+    previous = F.lag("snapshot_date").over(by_day)
+    entered = F.col("entry").isNotNull() & (previous.isNull() | (F.col("entry.effective_date") > previous))
+    days = (
+        with_entry_in_force(gold.select("term", "snapshot_date", "min_price"), ledger)
+        .withColumn("entered", entered)
+        .withColumn("stretch", F.count_if("entered").over(by_day))
+    )
+    stretches = days.groupBy("term", "stretch").agg(
+        F.array_sort(F.collect_list(F.struct("snapshot_date", "min_price"))).alias("days"),
+        F.max_by("entry.own_price", F.when(F.col("entered"), 1)).alias("entered_price"),
+    )
+    step = "array<struct<snapshot_date:date,min_price:decimal(18,2),own_price:decimal(18,2),new_price:decimal(18,2)>>"
+
+    def follow(done: Column, day: Column) -> Column:
+        own = F.when(F.size(done) == 0, F.col("entered_price")).otherwise(F.try_element_at(done, F.lit(-1))["new_price"])
+        mkt = day["min_price"]
+        change = suggested_change(own, mkt, raise_margin)
+        new = F.when(alert_kind(own, mkt) == "OVERPRICED", own - change).when(alert_kind(own, mkt) == "UNDERPRICED", own + change).otherwise(own)
+        row = F.struct(day["snapshot_date"].alias("snapshot_date"), mkt.alias("min_price"), own.alias("own_price"), new.cast(PRICE).alias("new_price"))
+        return F.concat(done, F.array(row)).cast(step)
+
+    folded = stretches.select("term", F.inline(F.aggregate("days", F.array().cast(step), follow)))
+    own, mkt = F.col("own_price"), F.col("min_price")
+    return folded.select(
+        "term",
+        "snapshot_date",
+        "min_price",
+        "own_price",
+        alert_kind(own, mkt).alias("kind"),
+        suggested_change(own, mkt, raise_margin).alias("suggested_change"),
+        "new_price",
+    )
+
+
 def price_alerts(priced_latest: DataFrame, raise_margin: Decimal = RAISE_MARGIN) -> DataFrame:
     """Alerts on each term's latest priced gold row."""
     return alerts_on_rows(priced_latest, raise_margin)

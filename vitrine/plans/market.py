@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.operators import gold, market
+from vitrine.operators import discounts, gold, market, matching
 from vitrine.plans.common import silver_of
 from vitrine.sources.tables import Inputs
 
@@ -90,3 +90,13 @@ def term_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term texts that differ only in case or white space."""
     inputs = Inputs(spark, data_dir)
     return market.term_variants(inputs.search_terms(), inputs.bronze())
+
+
+def cheaper_elsewhere(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings that other stores sell under nearly the same name, with the cheapest of these."""
+    return matching.cheaper_elsewhere(gold.filter_median_band(silver_of(spark, data_dir)))
+
+
+def audit_discount_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offers advertised as reduced, and whether they are below their link's lowest price of the last 30 days."""
+    return discounts.audit_discount_claims(Inputs(spark, data_dir).bronze())

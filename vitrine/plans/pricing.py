@@ -44,6 +44,11 @@ def attach_own_price_same_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.attach_own_price_same_day(_gold_history(spark, data_dir), _ledger(spark, data_dir))
 
 
+def simulate_repricing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The own price of every term and day, had every repricing alert been followed."""
+    return pricing.simulate_repricing(_gold_history(spark, data_dir), _ledger(spark, data_dir))
+
+
 def gold_history(spark: SparkSession, data_dir: str, terms: list[str] | None = None) -> DataFrame:
     """Gold rows with the own price, oldest first, for the chosen terms (default all).
 

@@ -17,30 +17,24 @@ from vitrine.functions.dates import utc_date
 from vitrine.operators import cleaning, extraction, gold, market, pricing
 from vitrine.plans.common import now_utc, silver_of
 from vitrine.session import new_work_dir
-from vitrine.sources import layers, reports, snapshots
+from vitrine.sources import compaction, layers, reports, snapshots, validation
 from vitrine.sources.tables import Inputs, table_path
 
 
 def read_bronze_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows with their declared schema plus the observation date; invalid rows are quarantined.
 
-    Rows with a NULL offer_id, store or observed_at, or with a value that
-    cannot be read as its column's declared type, go to a quarantine folder with
+    Rows with a NULL offer_id, store or observed_at, or with a value that its
+    column's declared type can't hold unchanged, go to a quarantine folder with
     the raw row as JSON and the reasons.
     """
     stored = spark.read.parquet(table_path(data_dir, "bronze_offers"))
-    problems = []
-    for field in schemas.BRONZE.fields:
-        raw, typed = F.col(field.name), F.col(field.name).try_cast(field.dataType)
-        problems.append(F.when(raw.isNotNull() & typed.isNull(), F.lit(f"unreadable_{field.name}")))
-        if field.name in ("offer_id", "store", "observed_at"):
-            problems.append(F.when(raw.isNull(), F.lit(f"null_{field.name}")))
-    reason = F.concat_ws(",", *problems)
-    stored.where(reason != "").select(F.to_json(F.struct(*stored.columns)).alias("raw"), reason.alias("reason")).write.parquet(
+    reason = F.concat_ws(",", validation.faults(stored, schemas.BRONZE, validation.REQUIRED))
+    stored.where(reason != "").select(validation.raw_json(stored).alias("raw"), reason.alias("reason")).write.parquet(
         new_work_dir(spark, "bronze-quarantine")
     )
-    typed_columns = [F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schemas.BRONZE.fields]
-    return stored.where(reason == "").select(*typed_columns).withColumn("observed_date", utc_date("observed_at"))
+    values = validation.strict_values(stored, schemas.BRONZE)
+    return stored.where(reason == "").select(*values).withColumn("observed_date", utc_date("observed_at"))
 
 
 def import_json_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +60,20 @@ def append_bronze(spark: SparkSession, data_dir: str, run_ts: dt.datetime | None
     return layers.read_bronze(spark, path).select(*layers.BRONZE_COLUMNS)
 
 
+def compact_bronze(spark: SparkSession, data_dir: str, target_bytes: int = compaction.TARGET_BYTES) -> DataFrame:
+    """Bronze read back after its small files were merged.
+
+    The folder is filled with the files that one append a load date leaves, so
+    that late offers are small files in old dates.
+    """
+    path = new_work_dir(spark, "bronze")
+    bronze = Inputs(spark, data_dir).bronze().withColumn("observed_date", utc_date("observed_at"))
+    loads = bronze.repartition(utc_date("loaded_at")).sortWithinPartitions(utc_date("loaded_at"))
+    loads.write.partitionBy("observed_date").parquet(path)
+    compaction.compact_bronze(spark, path, target_bytes)
+    return layers.read_bronze(spark, path)
+
+
 def refresh_silver(spark: SparkSession, data_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
     """Rebuild the silver folder from all of bronze and read it back."""
     path = new_work_dir(spark, "silver")
@@ -87,6 +95,23 @@ def replace_gold_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.read_gold(spark, path)
 
 
+def backfill_gold_with_archive(spark: SparkSession, data_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
+    """The gold history of bronze and the exported JSON snapshots together, written by day and read back.
+
+    The snapshots are imported twice, which adds them once.
+    """
+    inputs = Inputs(spark, data_dir)
+    silver_path, gold_path = new_work_dir(spark, "silver"), new_work_dir(spark, "gold")
+    run_ts = run_ts or now_utc()
+    layers.refresh_silver(inputs.bronze(), silver_path, run_ts)
+    for _ in range(2):
+        layers.import_archive(inputs.json_snapshots(), silver_path, run_ts)
+    snapshots.quarantined_snapshots(inputs.json_snapshots()).write.parquet(new_work_dir(spark, "snapshot-quarantine"))
+    offers = layers.read_silver_with_archive(spark, silver_path)
+    layers.replace_gold_days(gold.backfill_gold(offers, tie=layers.ARCHIVE_LAST), gold_path)
+    return layers.read_gold(spark, gold_path)
+
+
 def record_own_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the own-price updates to an empty ledger twice and read it back in update order."""
     updates = Inputs(spark, data_dir).own_prices()

@@ -14,11 +14,12 @@ from urllib.parse import quote
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from vitrine import schemas
 from vitrine.functions.dates import utc_date
 from vitrine.operators.cleaning import clean_offers
+from vitrine.sources.snapshots import archive_offers
 
 UNKNOWN_TERM = "Desconhecido"
 BRONZE_COLUMNS = [f.name for f in schemas.BRONZE.fields]
@@ -130,6 +131,38 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
     return read_folder(spark, path, silver_schema()).select(*SILVER_COLUMNS)
 
 
+# Offers imported from exported snapshots have no offer_id, but their place in a file.
+ARCHIVE_PLACE = (("file_name", StringType()), ("elem_pos", LongType()))
+# Order of offers of one price: those of bronze first, by id, then archive offers by file and place.
+ARCHIVE_LAST = ("from_archive", "offer_id", "file_name", "elem_pos")
+
+
+def import_archive(snapshots: DataFrame, path: str, run_ts: dt.datetime) -> None:
+    """Add the offers of exported snapshots to the silver folder, leaving out those it already has.
+
+    An offer is known by its file and place, so importing a file again, or after
+    an import that was stopped, adds only what is missing.
+    """
+    spark = snapshots.sparkSession
+    stored = read_folder(spark, path, with_columns(schemas.SILVER, *ARCHIVE_PLACE)).where("file_name IS NOT NULL")
+    place = ["file_name", "elem_pos"]
+    new = archive_offers(snapshots).dropDuplicates(place).join(stored.select(*place), place, "left_anti")
+    rows = new.withColumns({"offer_id": F.lit(None).cast("bigint"), "processed_at": F.lit(run_ts).cast("timestamp")})
+    (
+        rows.select(*SILVER_COLUMNS, *place, utc_date("observed_at").alias("observed_date"))
+        .repartition("observed_date")
+        .write.mode("append")
+        .partitionBy("observed_date")
+        .parquet(path)
+    )
+
+
+def read_silver_with_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Silver rows with the file and place of archive offers, and ``from_archive``."""
+    rows = read_folder(spark, path, with_columns(schemas.SILVER, *ARCHIVE_PLACE))
+    return rows.withColumn("from_archive", F.col("file_name").isNotNull())
+
+
 # --- gold ---------------------------------------------------------------------------
 
 def replace_gold_days(gold: DataFrame, path: str) -> None:
