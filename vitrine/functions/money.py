@@ -6,8 +6,6 @@ All functions take and return Columns, so they run inside whole-stage codegen
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -90,10 +88,6 @@ def digits_commas(token) -> Column:
     return F.regexp_replace(_as_col(token), r"[^0-9,]", "")
 
 
-def round_half_up(value, scale: int = 2) -> Column:
-    return F.round(_as_col(value), scale)
-
-
 def money_us(value) -> Column:
     """'R$ 1,234.56': rounded half-up to cents, comma groups thousands, leading '-' if negative."""
     return F.concat(F.lit("R$ "), F.format_number(F.round(_as_col(value), 2), 2))
@@ -116,8 +110,3 @@ def half_up_mean(total, count) -> Column:
     cents = (total * 100).cast(DecimalType(38, 0))
     doubled = F.call_function("div", cents * 2 + count, count * 2)
     return (doubled.cast(DecimalType(38, 0)) / 100).cast(PRICE)
-
-
-def dec(value: str) -> Column:
-    """An exact decimal literal."""
-    return F.lit(Decimal(value))

@@ -18,7 +18,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions.dates import before_day_end, to_date, utc_date, utc_day_start
+from vitrine.functions.dates import before_day_end, to_date, utc_date
 from vitrine.functions.money import half_up_mean
 from vitrine.schemas import MEDIAN, PRICE
 from vitrine.session import saved
@@ -165,27 +165,25 @@ def gold_snapshot(
     as_of=None,
     lo: Decimal = BAND_LOW,
     hi: Decimal = BAND_HIGH,
-    lookback_days: int | None = None,
-    with_details: bool = False,
 ) -> DataFrame:
     """Daily summary per term from all sightings up to ``as_of`` (default: the latest date).
 
     Per term: the median band, the cheapest band offer's store (ties to the
     lowest offer_id), min, half-up mean and max of band prices and the band
-    count, stamped with ``as_of``. ``lookback_days`` narrows the history.
+    count, stamped with ``as_of``.
     """
     rows = termed(silver)
     day = to_date(as_of) if as_of is not None else latest_date(rows)
     if day is None:
         day = dt.date(1970, 1, 1)
     rows = rows.where(before_day_end("observed_at", day))
-    if lookback_days is not None:
-        rows = rows.where(F.col("observed_at") >= F.lit(utc_day_start(day - dt.timedelta(days=lookback_days - 1))))
-    hist = with_exact_median(price_histogram(rows, ["term"]), ["term"])
-    summary = summarize_band(hist, ["term"], lo, hi).withColumn("snapshot_date", F.lit(day))
-    if with_details:
-        return summary
-    return summary.select(*GOLD_COLUMNS)
+    return snapshot_of_prices(price_histogram(rows, ["term"]), day, lo, hi)
+
+
+def snapshot_of_prices(prices: DataFrame, day: dt.date, lo: Decimal = BAND_LOW, hi: Decimal = BAND_HIGH) -> DataFrame:
+    """The gold rows of ``day`` from a price histogram by term of all sightings up to it."""
+    summary = summarize_band(with_exact_median(prices, ["term"]), ["term"], lo, hi)
+    return summary.withColumn("snapshot_date", F.lit(day)).select(*GOLD_COLUMNS)
 
 
 def data_date_range(silver: DataFrame):

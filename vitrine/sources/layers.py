@@ -34,10 +34,13 @@ def with_columns(schema, *fields):
     return StructType(list(schema.fields) + [StructField(name, dtype, True) for name, dtype in fields])
 
 
-def read_folder(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a layer folder with its schema; a folder that does not exist yet reads as empty."""
+def read_folder(spark: SparkSession, path: str, schema, base: str | None = None) -> DataFrame:
+    """Read a layer folder with its schema; a folder that does not exist yet reads as empty.
+
+    ``path`` may be a part of the layer at ``base``, whose partition columns are then read too.
+    """
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).option("basePath", base or path).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], schema)
