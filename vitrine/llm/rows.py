@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def column(name: str) -> Column:
+    """The column of this very name, which may hold dots."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def document_key() -> Column:
     """Tells documents (doc_id, text) apart, also those whose doc_id is NULL or shared by other texts."""
     return F.xxhash64(F.col("doc_id").cast("long"), "text")
@@ -23,4 +28,4 @@ def computed_once(df: DataFrame) -> DataFrame:
     into it. Where array functions refer to other computed arrays, these would
     then be computed again for every element.
     """
-    return df.select(F.inline(F.array(F.struct(*df.columns))))
+    return df.select(F.inline(F.array(F.struct(*[column(c) for c in df.columns]))))
