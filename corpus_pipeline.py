@@ -23,9 +23,9 @@ def select_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without recurring lines. One that consisted of such lines alone is left out."""
-    cleaned = line_templates.drop_recurring_lines(docs)
-    emptied = (F.col("n_dropped_lines") > 0) & ~F.col("text").rlike(r"\S")
-    return cleaned.where(~F.coalesce(emptied, F.lit(False))).select(*docs.columns)
+    cleaned = line_templates.drop_recurring_lines(docs, counted_as="__dropped_lines")
+    emptied = (F.col("__dropped_lines") > 0) & ~F.col("text").rlike(r"\S")
+    return cleaned.where(~F.coalesce(emptied, F.lit(False))).drop("__dropped_lines")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
