@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# About 8 MB of numbers, and a few times that as a hash table.
+BROADCAST_KEYS = 1_000_000
+
 
 def column(name: str) -> Column:
     """The column of this very name, which may hold dots."""
@@ -21,6 +24,14 @@ def without_documents(docs: DataFrame, found: DataFrame) -> DataFrame:
     return docs.join(found.select(F.col("key").alias("__key")).distinct(), document_key() == F.col("__key"), "left_anti")
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """``keys``, a saved table of one number a row, to be broadcast if it has no more than ``BROADCAST_KEYS`` rows.
+
+    Large tables joined with it then stay where they are; with more keys, Spark shuffles both.
+    """
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
 def computed_once(df: DataFrame) -> DataFrame:
     """``df`` unchanged, with a boundary that later filters are not merged across.
 
