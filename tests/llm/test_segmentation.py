@@ -1,5 +1,6 @@
 import hashlib
 import math
+import time
 
 import pytest
 
@@ -31,7 +32,7 @@ def all_segmentations(lattice, text):
     return sorted(ways[len(text)], key=lambda way: -way[0])
 
 
-@pytest.mark.parametrize("text", ["the cat, a hat", "re-open", "x\n\ty", "\U0001f642ok", "a  b", "Naïve"])
+@pytest.mark.parametrize("text", ["the cat, a hat", "re-open", "x\n\ty", "\U0001f642ok", "a  b", "Naïve", "------", "=-=-=-="])
 def test_best_segmentations_equal_brute_force(lattice, text):
     ids, score, alternatives = lattice.nbest(text, 6)
     ways = all_segmentations(lattice, " " + text)
@@ -43,6 +44,15 @@ def test_best_segmentations_equal_brute_force(lattice, text):
         assert any(math.isclose(got, s) and own == i for s, i in ways)
 
 
+@pytest.mark.parametrize("text", ["-" * 16_000, " " * 16_000, "é" * 16_000, "ab" * 200_000])
+def test_long_runs_take_no_longer_than_other_texts(lattice, text):
+    start = time.process_time()
+    ids, _, alternatives = lattice.nbest(text, 4)
+    assert lattice.decode(ids) == text and alternatives
+    assert all(lattice.decode(edited(ids, edits)) == text for _, edits in alternatives)
+    assert time.process_time() - start < 20
+
+
 def test_documents_round_trip(spark):
     model = segmentation.model_bytes()
     encoded = segmentation.encode_documents(odd_docs(spark), model)

@@ -58,7 +58,9 @@ def corpus_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures and rule verdict of every document."""
-    return quality_rules.judge_documents(table(spark, data_dir, "documents"))
+    judged = quality_rules.judge_documents(table(spark, data_dir, "documents"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *[c for c in judged.columns if c not in first])
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:

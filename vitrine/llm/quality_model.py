@@ -53,6 +53,10 @@ def word_features(word: str) -> tuple[int, ...]:
     return (_bucket("shape " + shape), _bucket("word " + core), *starts)
 
 
+# Grades given by ``graded``: two reviews, of which none, one or both were passed.
+GRADES = 3
+
+
 def repeat_feature(words: list[str]) -> int:
     """Bucket of the share of words that equal the word before, in eighths rounded up."""
     repeats = sum(map(eq, words, islice(words, 1, None)))
@@ -82,9 +86,11 @@ class GradeModel:
         return _sigmoid(self.thresholds[None, :] - scores[:, None])
 
 
-def fit(features: list[np.ndarray], grades: np.ndarray) -> GradeModel:
-    """Maximum likelihood with an L1 penalty on the weights, by accelerated proximal gradient steps."""
-    levels = int(grades.max()) + 1
+def fit(features: list[np.ndarray], grades: np.ndarray, levels: int = GRADES) -> GradeModel:
+    """Maximum likelihood with an L1 penalty on the weights, by accelerated proximal gradient steps.
+
+    ``grades`` are below ``levels``; not all of them need to occur.
+    """
     index = np.concatenate([*features, np.empty(0, np.int32)])
     common = np.bincount(index, minlength=BUCKETS) >= MIN_DOCUMENTS
     used, renumber = np.flatnonzero(common), (np.cumsum(common) - 1).astype(np.int32)

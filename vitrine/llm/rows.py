@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# About 8 MB of numbers, and a few times that as a hash table.
+# Some tens of megabytes.
 BROADCAST_KEYS = 1_000_000
 
 
@@ -25,7 +25,7 @@ def without_documents(docs: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """``keys``, a saved table of one number a row, to be broadcast if it has no more than ``BROADCAST_KEYS`` rows.
+    """``keys``, a saved table of a few numbers a row, to be broadcast if it has no more than ``BROADCAST_KEYS`` rows.
 
     Large tables joined with it then stay where they are; with more keys, Spark shuffles both.
     """

@@ -29,6 +29,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 REMEMBERED = 500_000
 # Documents whose ids a worker holds before it hands them on.
 RETURNED_AT_ONCE = 250
+# Digits after the point in which equal scores agree, however they were summed up.
+SAME_SCORE = 6
 # How far below the worst piece a character outside the vocabulary scores.
 UNKNOWN_PENALTY = 10.0
 # Ways to cut a text, finest first; the finest that no vocabulary piece crosses is used.
@@ -76,6 +78,7 @@ class Segmenter:
         self.unknown_id = pieces.unk_id()
         self.unknown_score = min((s for text, (_, s) in self.edges.items() if text.strip()), default=0.0) - UNKNOWN_PENALTY
         self.chunks = next(re.compile(p) for p in CHUNKS if all(re.fullmatch(p, piece) for piece in self.edges))
+        self.longest = max(map(len, self.edges), default=1)
         # The pieces as a tree of characters: each leads to [score or None, what may follow].
         self.tree: dict[str, list] = {}
         for piece, (_, score) in self.edges.items():
@@ -93,31 +96,28 @@ class Segmenter:
         raw = piece.encode("utf-8", "replace")
         return [self.byte_ids[b] for b in raw] if self.byte_ids else [self.unknown_id]
 
-    def _edges_from(self, text: str, start: int) -> Iterator[tuple[int, float]]:
-        """(end, score) of the lattice edges that leave a position."""
-        if text[start] not in self.edges:
-            yield start + 1, self.unknown_score
-        node, end = self.tree, start
-        for character in text[start:]:
-            step = node.get(character)
-            if step is None:
-                return
-            end += 1
-            score, node = step
-            if score is not None:
-                yield end, score
+    def _edges_into(self, text: str, end: int) -> Iterator[tuple[int, float]]:
+        """(start, score) of the lattice edges that reach a position, the longest first."""
+        for start in range(max(0, end - self.longest), end):
+            edge = self.edges.get(text[start:end])
+            if edge:
+                yield start, edge[1]
+            elif start == end - 1:
+                yield start, self.unknown_score
 
     def nbest_chunk(self, text: str, n: int) -> list[tuple[float, list[int]]]:
-        """The ``n`` best (score, ids) of a chunk, best first; fewer if it has fewer."""
+        """The ``n`` best (score, ids) of a chunk, best first; fewer if it has fewer.
+
+        Scores that agree in ``SAME_SCORE`` digits count as equal. Of equally good
+        paths, the search goes on with the one that has come furthest, as a run of
+        one character has more of them than could ever be followed.
+        """
         best = [0.0] + [float("-inf")] * len(text)
-        into: list[list[tuple[int, float]]] = [[] for _ in best]
-        for start in range(len(text)):
-            for end, score in self._edges_from(text, start):
-                into[end].append((start, score))
-                best[end] = max(best[end], best[start] + score)
-        queue, found, order = [(-best[-1], 0, len(text), 0.0, None)], [], 0
+        for end in range(1, len(text) + 1):
+            best[end] = max(best[start] + score for start, score in self._edges_into(text, end))
+        queue, found, order = [(0.0, len(text), 0, 0.0, None)], [], 0
         while queue and len(found) < n:
-            _, _, at, behind, path = heapq.heappop(queue)
+            _, at, _, behind, path = heapq.heappop(queue)
             if at == 0:
                 ids: list[int] = []
                 while path is not None:
@@ -125,11 +125,12 @@ class Segmenter:
                     ids += self._ids(piece)
                 found.append((behind, ids))
                 continue
-            for start, score in into[at]:
+            for start, score in self._edges_into(text, at):
                 order += 1
                 total = behind + score
-                heapq.heappush(queue, (-(total + best[start]), order, start, total, (text[start:at], path)))
-        return found
+                loss = round(best[-1] - total - best[start], SAME_SCORE)
+                heapq.heappush(queue, (loss, start, order, total, (text[start:at], path)))
+        return sorted(found, key=lambda way: -way[0])
 
     def _best(self, text: str) -> tuple[bytes, float, float]:
         """Ids (as 32-bit integers) and score of a chunk's best segmentation, and how much its runner-up loses.
@@ -140,7 +141,6 @@ class Segmenter:
         size, tree, never = len(text), self.tree, float("-inf")
         best, second, back = [0.0] + [never] * size, [never] * (size + 1), [0] * (size + 1)
         for start in range(size):
-            # Written out rather than taken from _edges_from: every new chunk passes here.
             before, node, end = best[start], tree, start
             if text[start] not in self.edges:
                 total = before + self.unknown_score
@@ -148,7 +148,7 @@ class Segmenter:
                     second[end + 1], best[end + 1], back[end + 1] = best[end + 1], total, start
                 elif total > second[end + 1]:
                     second[end + 1] = total
-            for character in text[start:]:
+            for character in text[start : start + self.longest]:
                 step = node.get(character)
                 if step is None:
                     break
