@@ -4,7 +4,7 @@ import time
 
 import pytest
 
-from tests.llm.rows import ODD_DOCS, odd_docs
+from tests.llm.rows import DOCS, ODD_DOCS, odd_docs
 from vitrine.llm import jobs, segmentation
 from vitrine.llm.segmentation import Segmenter, edited
 from vitrine.session import new_work_dir
@@ -74,3 +74,11 @@ def test_ids_decode_with_the_tokenizer_library(lattice):
 
     text = "Copper market,  under\nthe window ½ \U0001f642"
     assert SentencePieceProcessor(model_proto=segmentation.model_bytes()).decode(lattice.nbest(text)[0].tolist()) == text
+
+
+def test_merged_ids_are_the_tokenizers_own(spark, lattice):
+    docs = odd_docs(spark).unionByName(spark.createDataFrame([(12, "-" * 16_000)], DOCS), allowMissingColumns=True)
+    rows = segmentation.encode_documents(docs, segmentation.model_bytes(), merged=True).collect()
+    texts = [t or "" for _, t in ODD_DOCS] + ["-" * 16_000]
+    assert sorted(r.merged_ids for r in rows) == sorted(lattice.pieces.encode(texts))
+    assert sorted(lattice.pieces.decode(r.merged_ids) for r in rows) == sorted(texts)

@@ -18,13 +18,13 @@ SPACE = r"[\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
 # Words in a repeated passage, at least.
 WINDOW = 5
-# The most frequent function words of English, German, French and Spanish.
-STOP_WORDS = (
-    "the", "of", "and", "to", "in", "a", "is", "that", "for", "it", "as", "was", "with", "be", "by", "on", "not", "he",
-    "der", "die", "und", "den", "von", "zu", "das", "mit", "sich", "des", "auf", "für", "ist", "im", "dem", "nicht", "ein",
-    "de", "la", "le", "et", "les", "à", "un", "une", "du", "en", "que", "est", "pour", "qui", "dans", "par", "sur", "pas",
-    "el", "y", "los", "se", "del", "las", "por", "con", "no", "su", "para", "al", "es", "lo", "como",
-)
+# The most frequent function words of a language. Texts in other languages are not judged by them.
+STOP_WORDS = {
+    "en": "the of and to in a is that for it as was with be by on not he at from this are or an have but which they",
+    "de": "der die und den von zu das mit sich des auf für ist im dem nicht ein eine in es an als auch er sie war hat",
+    "fr": "de la le et les à un une du en que est pour qui dans par sur pas des il ne se ce au plus son avec sont",
+    "es": "de la el y en que a los se del las un por con no una su para es al lo como más o pero sus le ha este",
+}
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,7 @@ class Rule:
 RULES = (
     Rule("word_length", "word_chars / n_words", 2, 15),
     Rule("symbols_per_word", "n_symbols / n_words", high=0.3),
-    Rule("stop_words", "if(n_words >= 20, n_stop_words, NULL)", low=2),
+    Rule("stop_words", "if(n_words >= 20, n_stop_words / n_words, NULL)", low=0.03),
     Rule("upper_case", "n_upper / word_chars", high=0.4),
     Rule("duplicate_lines", "n_dup_lines / n_lines", high=0.5),
     Rule("marked_lines", "n_marked_lines / n_lines", high=0.9),
@@ -51,9 +51,21 @@ def _sum(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, n: total + n)
 
 
+def _stop_words(language: Column, words: Column) -> Column:
+    """How many of the words are stop words of the language; NULL for a language without a list."""
+
+    def counted(known: list[str]) -> Column:
+        return F.size(F.filter(words, lambda w: w.isin(known)))
+
+    return F.coalesce(*[F.when(language == name, counted(known.split())) for name, known in STOP_WORDS.items()]).cast("long")
+
+
 def measured(docs: DataFrame) -> DataFrame:
     """doc_id and the measures that rules may use, all long, per document.
 
+    n_stop_words is NULL where the column lang, if there is one, names no
+    language of ``STOP_WORDS``.
+
     n_repeat_words counts the words that stand in a window of ``WINDOW`` words
     found more than once in the text. Windows are compared by 64-bit hash: in
     order of hash the repeated ones are neighbours, and in order of position
@@ -61,9 +73,13 @@ def measured(docs: DataFrame) -> DataFrame:
     windows are sorted.
     """
     words, lines = F.col("words"), F.col("lines")
-    split = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).select(
+    language = F.col("lang") if "lang" in docs.columns else F.lit(None)
+    split = docs.select(
+        F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), language.cast("string").alias("language")
+    ).select(
         "doc_id",
         "text",
+        "language",
         F.filter(F.split("text", f"{SPACE}+"), lambda w: w != "").alias("words"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
     )
@@ -74,7 +90,7 @@ def measured(docs: DataFrame) -> DataFrame:
         (F.length("text") - F.regexp_count("text", F.lit(SPACE))).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         F.regexp_count("text", F.lit(r"\p{Lu}")).cast("long").alias("n_upper"),
-        F.size(F.array_intersect(words, F.array(*map(F.lit, STOP_WORDS)))).cast("long").alias("n_stop_words"),
+        _stop_words(F.col("language"), words).alias("n_stop_words"),
         F.size(lines).cast("long").alias("n_lines"),
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
         F.size(F.filter(lines, lambda line: line.rlike(r"^\s*[-*•]|(\.\.\.|…)\s*$"))).cast("long").alias("n_marked_lines"),

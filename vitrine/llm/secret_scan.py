@@ -27,8 +27,10 @@ PATTERNS = (
     ("opaque", r"[A-Za-z0-9+/_=-]{24,}", 0, 24),
 )
 LOOSE = "opaque"
-# A value held by this many distinct owners is taken for an example.
+# A value held by this many distinct owners is taken for an example,
 EXAMPLE_OWNERS = 3
+# and so is one in this many repositories, unless a single owner has them all.
+EXAMPLE_REPOSITORIES = 10
 
 
 def _matches(kind: int) -> Column:
@@ -117,12 +119,16 @@ def scan_documents(docs: DataFrame, owner: str = "source", repository: str = "do
     """One row per document row with its credentials.
 
     n_assign, n_access and n_hex count the strict kinds; base_sha256 is the
-    SHA-256 of their list and spans lists all kinds. n_example and n_live count
-    the spans whose value at least ``EXAMPLE_OWNERS`` owners hold, and the
-    others. NULL text is empty; a NULL owner or repository counts as one more.
+    SHA-256 of their list and spans lists all kinds. n_example counts the spans
+    whose value is widely copied: at least ``EXAMPLE_OWNERS`` owners hold it, or
+    more than one owner and ``EXAMPLE_REPOSITORIES`` repositories. n_live counts
+    the others; live_repositories is in how many repositories the most frequent
+    of these stands, which tells where a leaked credential must be replaced.
+    NULL text is empty; a NULL owner or repository counts as one more.
     """
     rows, spans = secret_spans(docs, owner, repository)
-    example, loose = F.col("owners") >= EXAMPLE_OWNERS, F.col("kind") == len(PATTERNS) - 1
+    loose = F.col("kind") == len(PATTERNS) - 1
+    example = (F.col("owners") >= EXAMPLE_OWNERS) | (F.col("owners") > 1) & (F.col("repositories") >= EXAMPLE_REPOSITORIES)
     told = (
         spans.where(~(loose & example))
         .groupBy("row_id")
@@ -132,6 +138,7 @@ def scan_documents(docs: DataFrame, owner: str = "source", repository: str = "do
             _listed(F.lit(True)).alias("spans"),
             F.count_if(example).alias("n_example"),
             F.count_if(~example).alias("n_live"),
+            F.max(F.when(~example, F.col("repositories"))).alias("live_repositories"),
         )
     )
     zero, none = F.lit(0).cast("long"), F.lit("")
@@ -140,5 +147,5 @@ def scan_documents(docs: DataFrame, owner: str = "source", repository: str = "do
         *[F.coalesce(c, zero).alias(c) for c in ("n_assign", "n_access", "n_hex")],
         F.sha2(F.coalesce("base", none), 256).alias("base_sha256"),
         F.coalesce("spans", none).alias("spans"),
-        *[F.coalesce(c, zero).alias(c) for c in ("n_example", "n_live")],
+        *[F.coalesce(c, zero).alias(c) for c in ("n_example", "n_live", "live_repositories")],
     )

@@ -60,7 +60,7 @@ class Segmenter:
     def __init__(self, model: bytes):
         from sentencepiece import SentencePieceProcessor
 
-        pieces = SentencePieceProcessor(model_proto=model)
+        pieces = self.pieces = SentencePieceProcessor(model_proto=model)
         self.edges: dict[str, tuple[int, float]] = {}
         self.bytes_of: list[bytes] = []
         self.byte_ids: dict[int, int] = {}
@@ -247,9 +247,13 @@ def segmenter(model: bytes) -> Segmenter:
     return Segmenter(model)
 
 
-def encode_documents(docs: DataFrame, model: bytes, n: int = 4) -> DataFrame:
+def encode_documents(docs: DataFrame, model: bytes, n: int = 4, merged: bool = False) -> DataFrame:
     """One row per document: doc_id, the ids of its best segmentation, its score, and the next ``n - 1`` alternatives.
 
+    With ``merged``, the column merged_ids holds the ids by the model's own merge
+    order too. A model trained on BPE pieces meets these when it is used; the
+    segmentations by score are for training that varies the pieces of a text.
+
     NULL and empty texts have no ids, score 0 and no alternatives. Repeated
     rows are encoded each. Ties keep the order in which the search meets them.
     """
@@ -264,9 +268,13 @@ def encode_documents(docs: DataFrame, model: bytes, n: int = 4) -> DataFrame:
                     [{"loss": loss, "edits": [dict(zip(("at", "dropped", "ids"), e)) for e in edits]} for loss, edits in ranked]
                     for ranked in alternatives
                 ]
-                yield pd.DataFrame({"doc_id": part["doc_id"].array, "ids": ids, "score": scores, "alternatives": told})
+                out = {"doc_id": part["doc_id"].array, "ids": ids, "score": scores, "alternatives": told}
+                if merged:
+                    out["merged_ids"] = [np.array(lattice.pieces.encode(text or ""), np.int32) for text in part["text"]]
+                yield pd.DataFrame(out)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(encoded, SCHEMA)
+    schema = SCHEMA + ", merged_ids array<int>" if merged else SCHEMA
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(encoded, schema)
 
 
 def decoded_text(ids: Column, model: bytes) -> Column:
