@@ -39,8 +39,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents as token ids, ready for training."""
-    return segmentation.encode_documents(docs, segmentation.model_bytes())
+    """The documents as token ids: the tokenizer's own (merged_ids), and the best segmentations by score."""
+    return segmentation.encode_documents(docs, segmentation.model_bytes(), merged=True)
 
 
 STAGES = [
