@@ -36,6 +36,8 @@ BEGINNINGS = range(3, 8)
 PENALTY = 0.0003
 STEPS = 300
 REMEMBERED_WORDS = 500_000
+# Features that are summed up at once while fitting.
+SUMMED_AT_ONCE = 1 << 18
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 _DIGITS = re.compile(r"\d+")
@@ -86,6 +88,18 @@ class GradeModel:
         return _sigmoid(self.thresholds[None, :] - scores[:, None])
 
 
+def _parts(places: np.ndarray, starts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """``places``, whose groups begin at ``starts``, cut between groups into parts of about ``SUMMED_AT_ONCE``."""
+    ends = np.append(starts, len(places))
+    cuts = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(places), SUMMED_AT_ONCE)), len(starts)))
+    return [(places[ends[a] : ends[b]], starts[a:b] - starts[a]) for a, b in zip(cuts, cuts[1:])]
+
+
+def _sums(values: np.ndarray, parts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The sum of ``values`` at the places of each group."""
+    return np.concatenate([np.empty(0), *[np.add.reduceat(np.take(values, places, mode="clip"), starts) for places, starts in parts]])
+
+
 def fit(features: list[np.ndarray], grades: np.ndarray, levels: int = GRADES) -> GradeModel:
     """Maximum likelihood with an L1 penalty on the weights, by accelerated proximal gradient steps.
 
@@ -102,31 +116,33 @@ def fit(features: list[np.ndarray], grades: np.ndarray, levels: int = GRADES) ->
     # Sums run over neighbours in memory: features by document, and documents by feature.
     sizes = np.bincount(owner, minlength=n)
     filled = np.flatnonzero(sizes)
-    first_feature = (np.cumsum(sizes) - sizes)[filled]
+    by_document = _parts(column, (np.cumsum(sizes) - sizes)[filled])
     uses = np.bincount(column, minlength=size)
-    first_use = np.cumsum(uses) - uses
-    owner, column = owner[np.argsort(column, kind="stable")].astype(np.intp), column.astype(np.intp)
-    room = np.empty(len(column))
-
-    def sums(values: np.ndarray, places: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(np.take(values, places, out=room, mode="clip"), starts)
+    pairs = column.astype(np.int64)
+    pairs *= n
+    pairs += owner
+    del owner
+    pairs.sort()
+    pairs %= n
+    by_feature = _parts(pairs.astype(np.int32), np.cumsum(uses) - uses)
+    del pairs
 
     shares = np.array([(grades <= k).mean() for k in range(levels - 1)]).clip(0.5 / n, 1 - 0.5 / n)
     thresholds = np.log(shares / (1 - shares))
     weights, ahead, momentum = np.zeros(size), np.zeros(size), 1.0
     # Longest steps that cannot overshoot: a feature's slope is at most half the
     # number of features in the documents that have it.
-    pace = 2.0 * n / sums(sizes.astype(np.float64), owner, first_use)
+    pace = 2.0 * n / _sums(sizes.astype(np.float64), by_feature)
     low_edge, high_edge = np.maximum(grades - 1, 0), np.minimum(grades, levels - 2)
     score = np.zeros(n)
     for _ in range(STEPS):
-        score[filled] = sums(ahead, column, first_feature)
+        score[filled] = _sums(ahead, by_document)
         upper = np.where(grades == levels - 1, 1.0, _sigmoid(thresholds[high_edge] - score))
         lower = np.where(grades == 0, 0.0, _sigmoid(thresholds[low_edge] - score))
         chance = (upper - lower).clip(1e-9)
         d_upper, d_lower = upper * (1 - upper) / chance, lower * (1 - lower) / chance
         slope = (d_upper - d_lower) / n
-        gradient = sums(slope, owner, first_use)
+        gradient = _sums(slope, by_feature)
         moved = ahead - pace * gradient
         new = np.sign(moved) * np.maximum(np.abs(moved) - pace * PENALTY, 0.0)
         if (gradient * (new - weights)).sum() > 0:
