@@ -5,7 +5,9 @@ import io
 
 import pytest
 
-from vitrine.plans import approx, cleaning, extraction, gold, market, pages, pricing
+from pyspark.sql import DataFrameWriter
+
+from vitrine.plans import approx, cleaning, extraction, gold, market, pages, pricing, storage
 
 
 def plan_text(df) -> str:
@@ -54,3 +56,19 @@ def test_gold_snapshot_shuffles(spark, tiny_dir):
     assert shuffles[0][0].startswith("offer_id")
     assert [s.split("#")[0].strip() for s in shuffles[1]] == ["term", "price"]
     assert shuffles[2][0].startswith("term")
+
+
+@pytest.mark.parametrize(
+    "job", [gold.filter_median_band, market.cheapest_offers_topk, pricing.term_scorecard, storage.write_alert_outbox], ids=lambda j: j.__name__
+)
+def test_jobs_that_summarise_offers_twice_clean_them_once(spark, tiny_dir, job, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted(self, path, *args, **kwargs):
+        plans.append(plan_text(self._df))
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    plans.append(plan_text(job(spark, tiny_dir)))
+    scans = [line for text in plans for line in text.splitlines() if line.startswith("Location") and "bronze_offers" in line]
+    assert len(scans) == 1

@@ -186,6 +186,24 @@ def snapshot_of_prices(prices: DataFrame, day: dt.date, lo: Decimal = BAND_LOW,
     return summary.withColumn("snapshot_date", F.lit(day)).select(*GOLD_COLUMNS)
 
 
+def daily_prices(silver: DataFrame, tie: tuple[str, ...] = ("offer_id",)) -> DataFrame:
+    """The price histogram by term and day, saved, so that summaries of several days clean the offers once."""
+    rows = termed(silver).withColumn("day", utc_date("observed_at"))
+    return saved(price_histogram(rows, ["term", "day"], tie), "daily-prices")
+
+
+def snapshot_from_daily(daily: DataFrame, day: dt.date, lo: Decimal = BAND_LOW, hi: Decimal = BAND_HIGH) -> DataFrame:
+    """The gold rows of ``day`` from ``daily_prices``."""
+    until = daily.where(F.col("day") <= F.lit(day))
+    prices = until.groupBy("term", "price").agg(F.sum("cnt").alias("cnt"), F.min("first").alias("first"))
+    return snapshot_of_prices(prices, day, lo, hi)
+
+
+def last_priced_day(daily: DataFrame) -> dt.date:
+    """The latest day of ``daily_prices``; without any, a date before all offers."""
+    return daily.agg(F.max("day")).first()[0] or dt.date(1970, 1, 1)
+
+
 def data_date_range(silver: DataFrame):
     """Earliest and latest UTC date of observed_at among rows with a term."""
     lo, hi = termed(silver).agg(F.min("observed_at"), F.max("observed_at")).first()
@@ -208,10 +226,8 @@ def backfill_gold(
     """
     from vitrine.operators.cumulative import band_history
 
-    rows = termed(silver).withColumn("day", utc_date("observed_at"))
-    if end is not None:
-        rows = rows.where(before_day_end("observed_at", to_date(end)))
-    daily = saved(price_histogram(rows, ["term", "day"], tie), "daily-prices")
+    rows = silver if end is None else silver.where(before_day_end("observed_at", to_date(end)))
+    daily = daily_prices(rows, tie)
     last_day = to_date(end) if end is not None else daily.agg(F.max("day")).first()[0]
     if last_day is None:
         return gold_snapshot(termed(silver).limit(0), dt.date(1970, 1, 1))

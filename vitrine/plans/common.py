@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrine.functions.money import parse_price
 from vitrine.operators import gold
 from vitrine.operators.cleaning import clean_offers
+from vitrine.session import saved
 from vitrine.sources.tables import Inputs
 
 
@@ -21,6 +22,11 @@ def silver_of(spark: SparkSession, data_dir: str, run_ts: dt.datetime | None = N
     return clean_offers(Inputs(spark, data_dir).bronze(), run_ts or now_utc(), grammar)
 
 
+def saved_silver_of(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """These columns of the cleaned offers, saved for jobs that go over them more than once."""
+    return saved(silver_of(spark, data_dir).select(*columns), "silver")
+
+
 def latest_day(spark: SparkSession, data_dir: str) -> dt.date:
     """Latest UTC date of a cleaned offer with a term; without any, a date before all offers.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import gold
-from vitrine.plans.common import latest_day, latest_snapshot_of, silver_of
+from vitrine.plans.common import latest_day, latest_snapshot_of, saved_silver_of, silver_of
 
 
 def term_median(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,9 +16,8 @@ def term_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_median_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned offers inside their term's median band, with the median."""
-    return gold.filter_median_band(silver_of(spark, data_dir)).select(
-        "offer_id", "price", "store", "term", "observed_at", "median"
-    )
+    columns = ["offer_id", "price", "store", "term", "observed_at"]
+    return gold.filter_median_band(saved_silver_of(spark, data_dir, *columns)).select(*columns, "median")
 
 
 def term_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:

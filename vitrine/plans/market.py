@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import discounts, gold, market, matching
-from vitrine.plans.common import silver_of
+from vitrine.plans.common import saved_silver_of, silver_of
 from vitrine.sources.tables import Inputs
 
 
@@ -63,7 +63,8 @@ def price_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cheapest_offers_topk(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Per term, the five cheapest credible offers of the newest round."""
-    return market.cheapest_offers_topk(silver_of(spark, data_dir), k)
+    columns = ["offer_id", "product_name", "price", "store", "url", "term", "observed_at"]
+    return market.cheapest_offers_topk(saved_silver_of(spark, data_dir, *columns), k)
 
 
 def store_daily_min(spark: SparkSession, data_dir: str) -> DataFrame:

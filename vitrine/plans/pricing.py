@@ -94,9 +94,9 @@ def term_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     has a row for every day since a term's first sighting, so the previous
     snapshot of a term seen before the latest day is the day before.
     """
-    silver = silver_of(spark, data_dir)
-    day = latest_day(spark, data_dir)
-    latest = gold.gold_snapshot(silver, day)
-    two_days = latest.unionByName(gold.gold_snapshot(silver, day - dt.timedelta(days=1)))
+    daily = gold.daily_prices(silver_of(spark, data_dir))
+    day = gold.last_priced_day(daily)
+    latest = gold.snapshot_from_daily(daily, day)
+    two_days = latest.unionByName(gold.snapshot_from_daily(daily, day - dt.timedelta(days=1)))
     priced = pricing.attach_own_price(latest, _ledger(spark, data_dir))
     return pricing.term_scorecard(priced, gold.min_price_change(two_days), pricing.margin_health(priced))

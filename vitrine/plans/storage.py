@@ -16,7 +16,7 @@ from vitrine import schemas
 from vitrine.functions.dates import utc_date
 from vitrine.operators import cleaning, extraction, gold, market, pricing
 from vitrine.plans.common import now_utc, silver_of
-from vitrine.session import new_work_dir
+from vitrine.session import new_work_dir, saved
 from vitrine.sources import compaction, layers, reports, snapshots, validation
 from vitrine.sources.tables import Inputs, table_path
 
@@ -123,9 +123,10 @@ def record_own_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the current alerts as run 'r1', again as 'r1', then as 'r2'; read the outbox back."""
-    silver = silver_of(spark, data_dir)
+    daily = gold.daily_prices(silver_of(spark, data_dir))
+    latest = gold.snapshot_from_daily(daily, gold.last_priced_day(daily))
     ledger = pricing.current_own_prices(Inputs(spark, data_dir).own_prices())
-    alerts = pricing.price_alerts(pricing.attach_own_price(gold.gold_snapshot(silver), ledger))
+    alerts = saved(pricing.price_alerts(pricing.attach_own_price(latest, ledger)), "alerts")
     path = new_work_dir(spark, "outbox")
     for run_id in ("r1", "r1", "r2"):
         layers.write_alert_outbox(pricing.outbox_rows(alerts, run_id), path, run_id)
