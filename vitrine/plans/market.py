@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.operators import discounts, gold, market, matching
+from vitrine.operators import discounts, gold, market, matching, movements
 from vitrine.plans.common import saved_silver_of, silver_of
+from vitrine.session import saved
 from vitrine.sources.tables import Inputs
 
 
@@ -101,3 +102,14 @@ def cheaper_elsewhere(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_discount_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers advertised as reduced, and whether they are below their link's lowest price of the last 30 days."""
     return discounts.audit_discount_claims(Inputs(spark, data_dir).bronze())
+
+
+def matched_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's weekly price index over listings seen in both weeks."""
+    columns = ["offer_id", "term", "store", "url", "price", "observed_at"]
+    return movements.matched_price_index(gold.filter_median_band(saved_silver_of(spark, data_dir, *columns)))
+
+
+def price_cut_followers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each store answers the price cuts of each other store within three days."""
+    return movements.price_cut_followers(saved(store_daily_min(spark, data_dir), "daily-minimums"))

@@ -603,3 +603,36 @@ SELECT p.term, p.snapshot_date, p.min_price AS best_price, c.change, p.avg_price
             ELSE 'OK' END AS margin_status
 FROM priced p LEFT JOIN changes c USING (term, snapshot_date)
 """
+
+MATCHED_PRICE_INDEX_SQL = f"""
+WITH {CLEANED_OFFERS_CTE}, {BAND_CTE},
+weekly AS (
+    SELECT store, url, CAST(date_trunc('week', timezone('UTC', observed_at)) AS DATE) AS week, avg(pc) AS mean
+    FROM band WHERE url <> '' GROUP BY ALL
+),
+changes AS (
+    SELECT n.store, n.week, count(b.mean) AS matched, exp(avg(ln(n.mean / b.mean))) AS change
+    FROM weekly n LEFT JOIN weekly b ON b.store = n.store AND b.url = n.url AND b.week = n.week - 7
+    GROUP BY ALL
+)
+SELECT *, 100 * exp(sum(coalesce(ln(change), 0)) OVER (PARTITION BY store ORDER BY week)) AS price_index FROM changes
+"""
+
+PRICE_CUT_FOLLOWERS_SQL = f"""
+WITH daily AS ({STORE_DAILY_MIN_SQL}),
+steps AS (SELECT *, lag(min_price) OVER (PARTITION BY term, store ORDER BY observed_date) AS earlier FROM daily),
+cuts AS (SELECT term, store, observed_date AS day FROM steps WHERE min_price * 100 <= earlier * 95),
+led AS (
+    SELECT c.term, c.day, c.store AS leader, f.store AS follower
+    FROM cuts c JOIN (SELECT DISTINCT term, store FROM daily) f ON f.term = c.term AND f.store <> c.store
+),
+judged AS (
+    SELECT leader, follower,
+           EXISTS (SELECT 1 FROM cuts c WHERE c.term = led.term AND c.store = follower AND c.day - led.day BETWEEN 1 AND 3) AS answered,
+           EXISTS (SELECT 1 FROM cuts c WHERE c.term = led.term AND c.store = follower AND led.day - c.day BETWEEN 1 AND 3) AS preceded
+    FROM led
+)
+SELECT leader, follower, count(*) AS cuts, count(*) FILTER (WHERE answered) AS answered,
+       count(*) FILTER (WHERE preceded) AS preceded, count(*) FILTER (WHERE answered) / count(*) AS answered_share
+FROM judged GROUP BY leader, follower
+"""
