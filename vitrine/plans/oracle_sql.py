@@ -636,3 +636,19 @@ SELECT leader, follower, count(*) AS cuts, count(*) FILTER (WHERE answered) AS a
        count(*) FILTER (WHERE preceded) AS preceded, count(*) FILTER (WHERE answered) / count(*) AS answered_share
 FROM judged GROUP BY leader, follower
 """
+
+# Gold as if one store had delivered nothing on one day.
+WITHDRAW_BAD_ROUND_SQL = BACKFILL_GOLD_SQL.replace(
+    "FROM bronze_offers",
+    """FROM (SELECT * FROM bronze_offers WHERE NOT (store = 'Praça Aurora'
+          AND observed_at >= TIMESTAMPTZ '2026-02-10 00:00:00+00' AND observed_at < TIMESTAMPTZ '2026-02-11 00:00:00+00'))""",
+)
+
+RETIRE_OLD_BRONZE_SQL = f"""
+WITH {CLEANED_OFFERS_CTE}
+SELECT term, price, count(*) AS offers, min(offer_id) AS first_offer_id, first(store ORDER BY offer_id) AS first_store
+FROM silver
+WHERE term IS NOT NULL AND CAST(timezone('UTC', observed_at) AS DATE)
+      < (SELECT max(CAST(timezone('UTC', observed_at) AS DATE)) FROM bronze_offers) - 30
+GROUP BY term, price
+"""

@@ -17,7 +17,7 @@ from vitrine.functions.dates import utc_date
 from vitrine.operators import cleaning, extraction, gold, market, pricing
 from vitrine.plans.common import now_utc, silver_of
 from vitrine.session import new_work_dir, saved
-from vitrine.sources import compaction, layers, reports, snapshots, validation
+from vitrine.sources import compaction, layers, reports, snapshots, validation, withdrawal
 from vitrine.sources.tables import Inputs, table_path
 
 
@@ -74,6 +74,37 @@ def compact_bronze(spark: SparkSession, data_dir: str, target_bytes: int = compa
     return layers.read_bronze(spark, path)
 
 
+FAULTY_STORE = "Praça Aurora"
+FAULTY_FROM, FAULTY_UNTIL = (dt.datetime(2026, 2, day, tzinfo=dt.timezone.utc) for day in (10, 11))
+
+
+def withdraw_bad_round(
+    spark: SparkSession,
+    data_dir: str,
+    store: str = FAULTY_STORE,
+    since: dt.datetime = FAULTY_FROM,
+    until: dt.datetime = FAULTY_UNTIL,
+) -> DataFrame:
+    """The gold history after a faulty collector's offers were taken out of bronze, silver and gold."""
+    bronze, silver, gold_path = (new_work_dir(spark, layer) for layer in ("bronze", "silver", "gold"))
+    layers.write_bronze(Inputs(spark, data_dir).bronze(), bronze)
+    layers.refresh_silver(layers.read_bronze(spark, bronze), silver, now_utc())
+    layers.replace_gold_days(gold.backfill_gold(layers.read_silver(spark, silver)), gold_path)
+    withdrawal.withdraw_round(spark, bronze, silver, gold_path, store, since, until)
+    return layers.read_gold(spark, gold_path)
+
+
+def retire_old_bronze(spark: SparkSession, data_dir: str, keep_days: int = withdrawal.KEEP_DAYS) -> DataFrame:
+    """The price counts that took the place of old bronze offers; the latest gold is written from them and the rest."""
+    path = new_work_dir(spark, "bronze")
+    layers.write_bronze(Inputs(spark, data_dir).bronze(), path)
+    withdrawal.retire_old_bronze(spark, path, keep_days)
+    retired = withdrawal.read_retired_prices(spark, path)
+    silver = cleaning.clean_offers(layers.read_bronze(spark, path), now_utc())
+    layers.replace_gold_days(withdrawal.snapshot_with_retired(silver, retired), new_work_dir(spark, "gold"))
+    return retired.drop("last_day")
+
+
 def refresh_silver(spark: SparkSession, data_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
     """Rebuild the silver folder from all of bronze and read it back."""
     path = new_work_dir(spark, "silver")

@@ -1,51 +1,18 @@
-"""Merging the small files of a bronze folder, date by date.
-
-Files are never deleted, only renamed: merged files are written to a hidden
-folder of the run, the files they replace move into it, and the merged ones
-take their place. The run's folder lists the replaced files before anything is
-moved, so the next run finishes what a stopped one began. Replaced files stay in
-``_merge-*/replaced`` until someone removes them.
-"""
+"""Merging the small files of a bronze folder, date by date."""
 
 from __future__ import annotations
 
-import uuid
 from collections import defaultdict
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.sources.folders import MERGED, Folder, finish_stopped_runs, new_run, replace_files
 from vitrine.sources.layers import bronze_schema
 
 TARGET_BYTES = 128 * 2**20
 
 
-class Folder:
-    """The files of a partitioned folder, in any file system that Spark can read."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
-        self._new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._new_path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def files(self, pattern: str) -> list[tuple[str, str, int]]:
-        """(name of the folder, name, size) of the files that match ``pattern``."""
-        found = self._fs.globStatus(self._new_path(f"{self.path}/{pattern}")) or []
-        return sorted((f.getPath().getParent().getName(), f.getPath().getName(), f.getLen()) for f in found)
-
-    def mark(self, name: str) -> None:
-        """Create an empty file."""
-        self._fs.create(self._new_path(f"{self.path}/{name}")).close()
-
-    def move(self, source: str, target: str) -> None:
-        """Rename a file; one that has been moved already is left alone."""
-        old, new = (self._new_path(f"{self.path}/{name}") for name in (source, target))
-        if self._fs.exists(old):
-            self._fs.mkdirs(new.getParent())
-            if not self._fs.rename(old, new):
-                raise OSError(f"can't rename {old} to {new}")
-
-
 def compact_bronze(spark: SparkSession, path: str, target_bytes: int = TARGET_BYTES) -> None:
     """Merge files until no observation date holds two that are each smaller than half of ``target_bytes``.
 
@@ -54,12 +21,11 @@ def compact_bronze(spark: SparkSession, path: str, target_bytes: int = TARGET_BY
     run. Only one run may be at work on a folder at a time.
     """
     folder = Folder(spark, path)
-    for run, _, _ in folder.files("_merge-*/_LISTED"):
-        _replace(folder, run)
+    finish_stopped_runs(folder)
     while small := _small_files(folder, target_bytes / 2):
-        run = f"_merge-{uuid.uuid4().hex}"
+        run = new_run()
         _write_merged(folder, run, small, target_bytes)
-        _replace(folder, run)
+        replace_files(folder, run, [(date, name) for date, files in small.items() for name, _ in files])
 
 
 def _small_files(folder: Folder, limit: float) -> dict[str, list[tuple[str, int]]]:
@@ -72,8 +38,8 @@ def _small_files(folder: Folder, limit: float) -> dict[str, list[tuple[str, int]
 
 
 def _write_merged(folder: Folder, run: str, small: dict[str, list[tuple[str, int]]], target_bytes: int) -> None:
-    """Write the rows of the ``small`` files to the run's folder, and the list of these files last."""
-    spark, root = folder.spark, f"{folder.path}/{run}"
+    """Write the rows of the ``small`` files to the run's folder."""
+    spark = folder.spark
     parts = [(date, max(1, sum(size for _, size in files) // target_bytes)) for date, files in small.items()]
     parts_of = spark.createDataFrame(parts, "date string, parts long")
     names = [f"{folder.path}/{date}/{name}" for date, files in small.items() for name, _ in files]
@@ -85,19 +51,5 @@ def _write_merged(folder: Folder, run: str, small: dict[str, list[tuple[str, int
         .sortWithinPartitions("observed_date", "observed_at", "offer_id")
         .select(*rows.columns)
         .write.partitionBy("observed_date")
-        .parquet(f"{root}/merged")
+        .parquet(f"{folder.path}/{run}/{MERGED}")
     )
-    listed = spark.createDataFrame([(date, name) for date, files in small.items() for name, _ in files], "date string, name string")
-    listed.coalesce(1).write.parquet(f"{root}/listed")
-    # Comes last: a run without this file has moved nothing and is ignored.
-    folder.mark(f"{run}/_LISTED")
-
-
-def _replace(folder: Folder, run: str) -> None:
-    """Let the merged files of ``run`` take the place of those they were made from; may be repeated at any point."""
-    merged = folder.files(f"{run}/merged/*/*.parquet")
-    if merged:
-        for date, name in folder.spark.read.parquet(f"{folder.path}/{run}/listed").collect():
-            folder.move(f"{date}/{name}", f"{run}/replaced/{date}/{name}")
-    for date, name, _ in merged:
-        folder.move(f"{run}/merged/{date}/{name}", f"{date}/{name}")
