@@ -80,3 +80,17 @@ def test_listing_price_history_against_brute_force(spark, tiny_dir):
         lo, n, stores = want.get(key, (r.price, 0, set()))
         want[key] = (min(lo, r.price), n + 1, stores | {r.store})
     assert got == {k: (lo, n, len(s)) for k, (lo, n, s) in want.items()}
+
+
+def sightings(spark, rows):
+    """Made-up offers (offer_id, name, link, price) of one term and store."""
+    return spark.createDataFrame(
+        [(o, n, Decimal(p), "A", "t", u, AT) for o, n, u, p in rows],
+        "offer_id long, product_name string, price decimal(18,2), store string, term string, url string, observed_at timestamp",
+    )
+
+
+def test_redelivered_offers_count_once_in_groups(spark):
+    rows = [(1, "SSD", "u/1", "9.00"), (1, "SSD", "u/1", "9.00"), (2, "ssd ", None, "8.00"), (3, "Outro", "u/3", "7.00")]
+    got = sorted(tuple(r) for r in listings.listing_groups(sightings(spark, rows)).collect())
+    assert got == [(1, "t", 1, 2), (2, "t", 1, 2), (3, "t", 3, 1)]

@@ -59,6 +59,15 @@ def normalize_prices(bronze: DataFrame, grammar: str = "compat") -> DataFrame:
     )
 
 
+def priced_sightings(bronze: DataFrame, grammar: str = "compat") -> DataFrame:
+    """Rows with a price above zero, redelivered copies included, for jobs that collapse copies themselves.
+
+    Such a job can first cut a row down to what it needs, so long names and links
+    are never shuffled.
+    """
+    return bronze.withColumn("price", parse_price("price_text", grammar)).where("price > 0").drop("price_text")
+
+
 def clean_offers(bronze: DataFrame, run_ts: dt.datetime, grammar: str = "compat") -> DataFrame:
     """Silver rows: parsed price, NULL and zero prices dropped, bronze id kept, run time stamped.
 

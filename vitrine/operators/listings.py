@@ -1,82 +1,63 @@
 """Grouping sightings of the same listing: connected components over shared links and names.
 
 Two offers of a term are linked when they share a non-empty URL, or a store
-and a normalized name. Components are found by minimum-label propagation on
-the bipartite graph of offers and link keys, with pointer jumping: each round
-is a few aggregations and joins, a round's labels are checkpointed to the
-shared folder to cut the lineage, and rounds stop when no label changes.
-Offers are never paired with each other, so a key shared by many offers costs
-one aggregation, not all pairs.
+and a normalized name. Links and names are replaced by short digests where they
+are read. Offers of one name belong together, so only names are nodes of the
+graph, linked where they share a URL: its size follows the number of listings,
+not how often each was seen. Offers are never paired with each other, so a
+key shared by many offers costs one aggregation, not all pairs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.text import normalize_words
+from vitrine.operators.components import connected_components
 from vitrine.operators.gold import termed
-from vitrine.session import shared_root
+from vitrine.session import saved
+
+
+def _digest(*columns: str | Column) -> Column:
+    """128 bits that stand for these values; NULL differs from empty text."""
+    return F.unhex(F.md5(F.to_json(F.struct(*columns))))
 
 
 def listing_keys(silver: DataFrame) -> DataFrame:
-    """Per offer: its term and the keys that link it (NULL when absent)."""
-    url = F.col("url")
+    """Per row: its offer, term and the keys that link it (``url_key`` is NULL without a URL)."""
     return termed(silver).select(
         "offer_id",
         "term",
-        F.when(url.isNotNull() & (url != ""), F.struct("term", "url")).alias("url_key"),
-        F.struct("term", "store", normalize_words("product_name").alias("name")).alias("name_key"),
-    )
-
-
-def _key_labels(labeled: DataFrame, key: str) -> DataFrame:
-    return (
-        labeled.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.min("label").alias(f"{key}_label"))
+        F.when(F.col("url") != "", _digest("term", "url")).alias("url_key"),
+        _digest("term", "store", normalize_words("product_name").alias("name")).alias("name_key"),
     )
 
 
 def listing_groups(silver: DataFrame) -> DataFrame:
     """One row per offer: group_id = the smallest offer_id of its component, and the component size.
 
-    Labels only ever fall, so the rounds end by themselves.
+    ``silver`` may hold copies of an offer; they count once.
     """
-    shared_root(silver.sparkSession)
-    keys = listing_keys(silver).checkpoint()
-    labeled = keys.withColumn("label", F.col("offer_id"))
-    while True:
-        url_labels = _key_labels(labeled, "url_key")
-        name_labels = _key_labels(labeled, "name_key")
-        stepped = (
-            labeled.join(url_labels, "url_key", "left")
-            .join(name_labels, "name_key", "left")
-            .withColumn("new_label", F.least("label", "url_key_label", "name_key_label"))
-        )
-        # Pointer jumping: adopt the label of the offer named by the new label.
-        hops = stepped.select(F.col("offer_id").alias("new_label"), F.col("new_label").alias("hop_label"))
-        jumped = stepped.join(hops, "new_label", "left").withColumn(
-            "next_label", F.least("new_label", "hop_label")
-        )
-        # The change flag is saved with the labels, so checking for convergence
-        # reads the checkpoint instead of recomputing the round.
-        labeled = jumped.select(
-            "offer_id",
-            "term",
-            "url_key",
-            "name_key",
-            F.col("next_label").alias("label"),
-            (F.col("next_label") != F.col("label")).alias("changed"),
-        ).checkpoint()
-        if labeled.where(F.col("changed")).isEmpty():
-            break
-        labeled = labeled.drop("changed")
-    labeled = labeled.drop("changed")
-    sizes = labeled.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labeled.join(sizes, "label").select(
-        "offer_id", "term", F.col("label").alias("group_id"), "group_size"
+    keys = saved(listing_keys(silver).dropDuplicates(["offer_id"]), "listing-keys")
+    seen = saved(
+        keys.groupBy("name_key", "url_key").agg(
+            F.min("offer_id").alias("first"), F.count(F.lit(1)).alias("offers"), F.min("term").alias("term")
+        ),
+        "listing-links",
+    )
+    # The first offer of a name stands for all of them.
+    names = saved(
+        seen.groupBy("name_key").agg(F.min("first").alias("node"), F.sum("offers").alias("offers"), F.min("term").alias("term")),
+        "listing-names",
     )
+    by_url = seen.where("url_key IS NOT NULL").join(names.select("name_key", "node"), "name_key").select("url_key", "node")
+    lowest = by_url.groupBy("url_key").agg(F.min("node").alias("lowest"))
+    links = by_url.join(lowest, "url_key").where("node != lowest").select(F.col("node").alias("a"), F.col("lowest").alias("b"))
+    grouped = names.join(connected_components(links), "node", "left").withColumn("group_id", F.coalesce("component", "node"))
+    sizes = grouped.groupBy("group_id").agg(F.sum("offers").alias("group_size"))
+    found = saved(grouped.join(sizes, "group_id").select("name_key", "term", "group_id", "group_size"), "listing-groups")
+    return keys.select("offer_id", "name_key").join(found, "name_key").select("offer_id", "term", "group_id", "group_size")
 
 
 def listing_price_history(silver: DataFrame, groups: DataFrame) -> DataFrame:

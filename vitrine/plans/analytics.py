@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import classifier, forecast, gold, listings
+from vitrine.operators.cleaning import priced_sightings
 from vitrine.plans.common import silver_of
 from vitrine.sources.tables import Inputs
 
@@ -15,7 +16,7 @@ HOLDOUT_MODULUS = 5
 
 def listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sightings of the same listing within a term, grouped across rounds."""
-    return listings.listing_groups(silver_of(spark, data_dir))
+    return listings.listing_groups(priced_sightings(Inputs(spark, data_dir).bronze()))
 
 
 def accessory_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
