@@ -94,3 +94,11 @@ def test_redelivered_offers_count_once_in_groups(spark):
     rows = [(1, "SSD", "u/1", "9.00"), (1, "SSD", "u/1", "9.00"), (2, "ssd ", None, "8.00"), (3, "Outro", "u/3", "7.00")]
     got = sorted(tuple(r) for r in listings.listing_groups(sightings(spark, rows)).collect())
     assert got == [(1, "t", 1, 2), (2, "t", 1, 2), (3, "t", 3, 1)]
+
+
+def test_redelivered_offers_count_once_in_the_price_history(spark):
+    rows = [(1, "SSD", "u/1", "9.00"), (1, "SSD", "u/1", "9.00"), (2, "ssd ", None, "8.00")]
+    offers = sightings(spark, rows)
+    groups = listings.listing_groups(offers)
+    (day,) = listings.listing_price_history(offers, groups).collect()
+    assert (day.group_id, day.min_price, day.sightings, day.stores) == (1, Decimal("8.00"), 2, 1)

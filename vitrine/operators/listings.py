@@ -64,12 +64,13 @@ def listing_price_history(silver: DataFrame, groups: DataFrame) -> DataFrame:
     """Per listing group and UTC day: lowest price, number of sightings and of stores.
 
     The per-listing series behind "how did this product's price move", built
-    from the groups of ``listing_groups`` joined back to the cleaned offers.
+    from the groups of ``listing_groups`` joined back to the cleaned offers,
+    of which ``silver`` may hold copies.
     """
     from vitrine.functions.dates import utc_date
 
     rows = termed(silver).select("offer_id", "price", "store", utc_date("observed_at").alias("observed_date"))
-    joined = rows.join(groups.select("offer_id", "term", "group_id"), "offer_id")
+    joined = rows.dropDuplicates(["offer_id"]).join(groups.select("offer_id", "term", "group_id"), "offer_id")
     return joined.groupBy("term", "group_id", "observed_date").agg(
         F.min("price").alias("min_price"),
         F.count(F.lit(1)).alias("sightings"),

@@ -39,5 +39,5 @@ def min_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily lowest price, sightings and stores of every listing group."""
-    silver = silver_of(spark, data_dir)
-    return listings.listing_price_history(silver, listings.listing_groups(silver))
+    sightings = priced_sightings(Inputs(spark, data_dir).bronze())
+    return listings.listing_price_history(sightings, listings.listing_groups(sightings))
