@@ -130,3 +130,12 @@ def test_history_of_chosen_terms_is_part_of_the_whole(spark, tiny_dir):
     whole = rows_of(pricing_jobs.gold_history(spark, tiny_dir))
     terms = sorted({row[0] for row in whole})[::7]
     assert rows_of(pricing_jobs.gold_history(spark, tiny_dir, terms)) == [row for row in whole if row[0] in terms]
+
+
+def test_history_keeps_bucket_totals_once_per_change_not_per_day(spark):
+    from vitrine.operators.cumulative import running_totals
+
+    first, last = dt.date(2026, 1, 1), dt.date(2026, 12, 31)
+    daily = spark.createDataFrame([("t", first, 2), ("t", dt.date(2026, 3, 1), 3)], "term string, day date, cnt long")
+    got = sorted(tuple(r) for r in running_totals(daily, ["term"], last, sums=("cnt",)).collect())
+    assert got == [("t", 2, first, dt.date(2026, 2, 28)), ("t", 5, dt.date(2026, 3, 1), last)]

@@ -6,8 +6,8 @@ price forward to every later day costs distinct prices x days per term,
 which a busy term with many distinct prices makes large. Instead:
 
 * prices are grouped into narrow log-scale buckets (about 4% wide, so a
-  term has at most a few hundred of them), and only bucket totals are
-  carried forward from day to day;
+  term has at most a few hundred of them), and bucket totals are kept with
+  the span of days on which they hold, not once per day;
 * per term and day, running bucket counts locate the buckets holding the two
   middle ranks, and only those buckets' prices are examined to find the
   exact median;
@@ -15,9 +15,9 @@ which a busy term with many distinct prices makes large. Instead:
   the band and contribute their totals; only the two limit buckets are
   examined price by price.
 
-Every step is a grouped aggregation, a window per (term, bucket) or per
-(term, day), or an equi-join on those keys, so a busy term is spread over its
-buckets and days. The bucket function is monotone in the price, which is
+Offers and prices are spread by (term, bucket), so a busy term is shared by
+many tasks; only its bucket totals, few however many offers it has, come
+together in one, where they are laid out by day. The bucket function is monotone in the price, which is
 what makes "strictly between the limit buckets" mean "inside the band".
 """
 
@@ -48,28 +48,27 @@ def _div(a: Column, b) -> Column:
     return F.call_function("div", a, b if isinstance(b, Column) else F.lit(b))
 
 
-def carry_forward(daily: DataFrame, keys: list[str], last_day: dt.date, sums=(), mins=(), maxs=()) -> DataFrame:
-    """Running totals per ``keys`` over ``day``, repeated on every day until the key's next change.
+def running_totals(daily: DataFrame, keys: list[str], last_day: dt.date, sums=(), mins=(), maxs=()) -> DataFrame:
+    """Running totals per ``keys`` over ``day``, each with the days ``since`` .. ``until`` on which it holds.
 
-    ``sums`` are added up, ``mins``/``maxs`` keep the running extreme. The
-    result has ``snapshot_date`` in place of ``day``.
+    ``sums`` are added up, ``mins``/``maxs`` keep the running extreme.
     """
     w = Window.partitionBy(*keys).orderBy("day")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = daily.select(
+    return daily.select(
         *keys,
-        "day",
         *[F.sum(c).over(running).alias(c) for c in sums],
         *[F.min(c).over(running).alias(c) for c in mins],
         *[F.max(c).over(running).alias(c) for c in maxs],
-        F.lead("day").over(w).alias("_next"),
-    )
-    until = F.coalesce(F.date_sub("_next", 1), F.lit(last_day))
-    return carried.select(
-        *keys, *sums, *mins, *maxs, F.explode(F.sequence("day", until)).alias("snapshot_date")
+        F.col("day").alias("since"),
+        F.coalesce(F.date_sub(F.lead("day").over(w), 1), F.lit(last_day)).alias("until"),
     )
 
 
+def _holds() -> Column:
+    return F.col("snapshot_date").between(F.col("since"), F.col("until"))
+
+
 def _priced(cnt: Column) -> Column:
     return F.col("price") * cnt.cast("decimal(20,0)")
 
@@ -92,26 +91,34 @@ def band_history(daily: DataFrame, last_day: dt.date, lo: Decimal, hi: Decimal)
         F.min(best).alias("best"),
         F.max("price").alias("top"),
     )
-    # Bucket totals feed the ranks, the inner band and the whole-term totals;
-    # saved to the shared folder, they are computed once.
+    # Saved without repeating them on every day: they are only spread over the
+    # days within a task that has all buckets of a term.
     buckets = saved(
-        carry_forward(bucket_daily, ["term", "bkt"], last_day, sums=("cnt", "total"), mins=("best",), maxs=("top",)),
+        running_totals(bucket_daily, ["term", "bkt"], last_day, sums=("cnt", "total"), mins=("best",), maxs=("top",)),
         "price-buckets",
     )
 
-    # Locate the buckets of the two middle ranks per term and day.
+    # Sum up whole terms, and locate the buckets of the two middle ranks per term and day.
+    by_day = buckets.repartition("term").withColumn("snapshot_date", F.explode(F.sequence("since", "until")))
     whole = Window.partitionBy(*KEYS)
     upto = whole.orderBy("bkt").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = buckets.withColumn("n", F.sum("cnt").over(whole)).withColumn("cum", F.sum("cnt").over(upto))
+    ranked = by_day.withColumn("n", F.sum("cnt").over(whole)).withColumn("cum", F.sum("cnt").over(upto))
     before = F.col("cum") - F.col("cnt")
-    middle = []
-    for which, rank in ((1, _div(F.col("n") + 1, 2)), (2, _div(F.col("n"), 2) + 1)):
-        middle.append(
-            ranked.where((before < rank) & (F.col("cum") >= rank)).select(
-                *KEYS, "bkt", F.lit(which).alias("which"), (rank - before).alias("r")
-            )
-        )
-    targets = middle[0].unionByName(middle[1])
+
+    def holding(rank: Column) -> Column:
+        return F.max(F.when((before < rank) & (F.col("cum") >= rank), F.struct("bkt", (rank - before).alias("r"))))
+
+    everything = saved(
+        ranked.groupBy(*KEYS).agg(
+            F.sum("cnt").alias("all_n"),
+            F.sum("total").alias("all_total"),
+            F.min("best").alias("all_best"),
+            F.max("top").alias("all_top"),
+            F.array(holding(_div(F.col("n") + 1, 2)), holding(_div(F.col("n"), 2) + 1)).alias("middle"),
+        ),
+        "daily-totals",
+    )
+    targets = everything.select(*KEYS, F.posexplode("middle").alias("which", "held")).select(*KEYS, "which", "held.*")
     picked = _pick_ranked_prices(per_price_daily, targets, last_day)
     medians = saved(picked.groupBy(*KEYS).agg(((F.sum("price") / 2).cast(MEDIAN)).alias("median")), "daily-medians")
 
@@ -123,8 +130,9 @@ def band_history(daily: DataFrame, last_day: dt.date, lo: Decimal, hi: Decimal)
     ).withColumn("lo_bkt", price_bucket(F.col("lo_limit"))).withColumn("hi_bkt", price_bucket(F.col("hi_limit")))
 
     inner = (
-        buckets.join(limits, KEYS)
-        .where((F.col("bkt") > F.col("lo_bkt")) & (F.col("bkt") < F.col("hi_bkt")))
+        buckets.repartition("term")
+        .join(limits, "term")
+        .where(_holds() & (F.col("bkt") > F.col("lo_bkt")) & (F.col("bkt") < F.col("hi_bkt")))
         .select(*KEYS, "cnt", "total", "best", "top")
     )
     edges = _edge_bucket_stats(per_price_daily, limits, last_day)
@@ -134,12 +142,6 @@ def band_history(daily: DataFrame, last_day: dt.date, lo: Decimal, hi: Decimal)
         F.min("best").alias("band_best"),
         F.max("top").alias("band_top"),
     )
-    everything = buckets.groupBy(*KEYS).agg(
-        F.sum("cnt").alias("all_n"),
-        F.sum("total").alias("all_total"),
-        F.min("best").alias("all_best"),
-        F.max("top").alias("all_top"),
-    )
     joined = everything.join(medians, KEYS).join(band, KEYS, "left")
     use_band = F.col("band_n").isNotNull() & (F.col("band_n") > 0)
 
@@ -160,18 +162,13 @@ def band_history(daily: DataFrame, last_day: dt.date, lo: Decimal, hi: Decimal)
     )
 
 
-def _carried_prices(per_price_daily: DataFrame, wanted: DataFrame, last_day: dt.date) -> DataFrame:
-    """Cumulative per-price counts (and earliest offer) for the wanted (term, bucket) pairs only."""
-    chosen = per_price_daily.join(wanted, ["term", "bkt"], "left_semi")
-    return carry_forward(chosen, ["term", "bkt", "price"], last_day, sums=("cnt",), mins=("first",))
-
-
 def _pick_ranked_prices(per_price_daily: DataFrame, targets: DataFrame, last_day: dt.date) -> DataFrame:
     """For each target (term, day, which, bucket, rank r): the r-th smallest price in that bucket so far."""
-    prices = _carried_prices(per_price_daily, targets.select("term", "bkt").distinct(), last_day)
-    joined = targets.join(prices, ["term", "bkt", "snapshot_date"])
+    prices = running_totals(per_price_daily.repartition("term", "bkt"), ["term", "bkt", "price"], last_day, sums=("cnt",))
+    joined = targets.join(prices, ["term", "bkt"]).where(_holds())
+    # A target has one bucket; naming it keeps the rows where the join has put them.
     upto = (
-        Window.partitionBy(*KEYS, "which")
+        Window.partitionBy(*KEYS, "which", "bkt")
         .orderBy("price")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -183,13 +180,11 @@ def _pick_ranked_prices(per_price_daily: DataFrame, targets: DataFrame, last_day
 
 def _edge_bucket_stats(per_price_daily: DataFrame, limits: DataFrame, last_day: dt.date) -> DataFrame:
     """Band statistics contributed by the buckets that hold the band limits, price by price."""
-    edge_buckets = limits.select(*KEYS, F.explode(F.array_distinct(F.array("lo_bkt", "hi_bkt"))).alias("bkt"))
-    prices = _carried_prices(per_price_daily, edge_buckets.select("term", "bkt").distinct(), last_day)
-    joined = (
-        edge_buckets.join(prices, ["term", "bkt", "snapshot_date"])
-        .join(limits.select(*KEYS, "lo_limit", "hi_limit"), KEYS)
-        .where((F.col("price") >= F.col("lo_limit")) & (F.col("price") <= F.col("hi_limit")))
+    edges = limits.select(*KEYS, "lo_limit", "hi_limit", F.explode(F.array_distinct(F.array("lo_bkt", "hi_bkt"))).alias("bkt"))
+    prices = running_totals(
+        per_price_daily.repartition("term", "bkt"), ["term", "bkt", "price"], last_day, sums=("cnt",), mins=("first",)
     )
+    joined = edges.join(prices, ["term", "bkt"]).where(_holds() & F.col("price").between(F.col("lo_limit"), F.col("hi_limit")))
     best = F.struct("price", "first")
     return joined.groupBy(*KEYS).agg(
         F.sum("cnt").alias("cnt"),
