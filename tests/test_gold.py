@@ -139,3 +139,29 @@ def test_history_keeps_bucket_totals_once_per_change_not_per_day(spark):
     daily = spark.createDataFrame([("t", first, 2), ("t", dt.date(2026, 3, 1), 3)], "term string, day date, cnt long")
     got = sorted(tuple(r) for r in running_totals(daily, ["term"], last, sums=("cnt",)).collect())
     assert got == [("t", 2, first, dt.date(2026, 2, 28)), ("t", 5, dt.date(2026, 3, 1), last)]
+
+
+def test_history_is_the_same_summed_up_by_term_or_by_price_bucket(spark, monkeypatch):
+    rows = [
+        (term, dt.date(2026, 1, 1) + dt.timedelta(days=i * 7 % 40), Decimal(cents) / 100, 1 + i % 3, (i * 13 % 50, f"S{i % 4}"))
+        for term, factor in (("a", 1), ("b", 997), ("c", 100_003))
+        for i, cents in enumerate((k * k * factor % 900_001 + 1 for k in range(1, 60)), start=len(term))
+    ]
+    rows += [("one", dt.date(2026, 1, 9), Decimal("5.00"), 1, (1, "S")), ("huge", dt.date(2026, 1, 9), Decimal(10) ** 15, 9, (2, "S"))]
+    rows += [("apart", dt.date(2026, 1, day), Decimal(price), n, (day, "S")) for day, price, n in ((1, 1, 1), (3, 1000, 1), (4, 1000, 5))]
+    daily = spark.createDataFrame(rows, "term string, day date, price decimal(18,2), cnt long, first struct<offer_id:long,store:string>")
+    monkeypatch.setattr(gold, "daily_prices", lambda rows, tie: rows)
+    by_term = sorted(gold.backfill_gold(daily).collect())
+    monkeypatch.setattr(gold, "TERM_PRICES_IN_ONE_TASK", 0)
+    by_bucket = sorted(gold.backfill_gold(daily).collect())
+    assert by_term == by_bucket and {r.term for r in by_term} == {"a", "b", "c", "one", "huge", "apart"}
+
+
+def test_history_shuffles_prices_of_small_terms_once(spark):
+    """Their daily prices are dealt by term, and all days are summed up where they are."""
+    from vitrine.operators.termwise import band_history_by_term
+
+    first = "first struct<offer_id:long,store:string>"
+    daily = spark.createDataFrame([("t", dt.date(2026, 1, 1), Decimal(1), 1, (1, "S"))], f"term string, day date, price decimal(18,2), cnt long, {first}")
+    history = band_history_by_term(daily, dt.date(2026, 1, 2), gold.BAND_LOW, gold.BAND_HIGH)
+    assert history._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
