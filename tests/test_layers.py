@@ -123,3 +123,10 @@ def test_rewrites_replace_everything_they_should(spark):
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
     assert [r.offer_id for r in layers.read_silver(spark, f"{path}/silver").collect()] == [2]
+
+
+def test_silver_rows_are_shuffled_once(spark):
+    row = (7, "n", "R$ 1,00", "S", "", "t", AT, AT)
+    silver = layers.cleaned_by_time(spark.createDataFrame([row, row], schemas.BRONZE), AT)
+    assert silver._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert [(r.offer_id, r.price, r.observed_date) for r in silver.collect()] == [(7, D("1.00"), AT.date())]
