@@ -115,3 +115,12 @@ def test_retired_offers_still_count_in_gold(spark, monkeypatch, moves):
         last = max(r[6] for r in rows).date()
         assert {r.offer_id for r in bronze.collect()} == {r[0] for r in rows if (last - r[6].date()).days <= 30}
         assert stored(withdrawal.snapshot_with_retired(clean_offers(bronze, START), retired)) == want
+
+
+def test_bronze_for_a_withdrawal_is_filled_without_a_shuffle(spark, tiny_dir, monkeypatch):
+    from vitrine.plans import storage
+
+    dealt, by_time_ranges = [], layers.by_time_ranges
+    monkeypatch.setattr(layers, "by_time_ranges", lambda rows: dealt.append(rows) or by_time_ranges(rows))
+    assert not storage.withdraw_bad_round(spark, tiny_dir).isEmpty()
+    assert len(dealt) == 1, "only silver is dealt out"
