@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from vitrine.operators import gold
 from vitrine.plans import refresh
 from vitrine.plans.common import silver_of
+from vitrine.sources import layers
 
 
 def test_collect_term_returns_the_run_days_gold(spark, tiny_dir):
@@ -55,3 +56,10 @@ def test_pricing_review_applies_updates(spark, tiny_dir):
     assert got[terms[0]] == "ALIGNED"
     assert got[terms[1]] == "UNDEFINED" and got[terms[2]] == "UNDEFINED"
     assert len(got) == len(latest)
+
+
+def test_a_round_deals_out_only_new_offers_and_silver(spark, tiny_dir, monkeypatch):
+    dealt, by_time_ranges = [], layers.by_time_ranges
+    monkeypatch.setattr(layers, "by_time_ranges", lambda rows: dealt.append(rows) or by_time_ranges(rows))
+    assert not refresh.scheduled_refresh_round(spark, tiny_dir).isEmpty()
+    assert len(dealt) == 2

@@ -18,7 +18,7 @@ from vitrine import schemas
 from vitrine.functions.dates import to_date
 from vitrine.operators import cleaning, extraction, gold, market, pricing
 from vitrine.plans.common import now_utc
-from vitrine.session import new_work_dir
+from vitrine.session import new_work_dir, saved
 from vitrine.sources import layers, reports
 from vitrine.sources.tables import Inputs
 
@@ -63,7 +63,7 @@ class Workspace(Layers):
         self.inputs = Inputs(spark, data_dir)
 
     def seed_bronze(self) -> None:
-        layers.write_bronze(self.inputs.bronze(), self.bronze_path, "overwrite")
+        layers.fill_bronze(self.inputs.bronze(), self.bronze_path)
 
     def seed_ledger(self) -> None:
         layers.record_own_prices(self.inputs.own_prices(), self.ledger_path)
@@ -147,7 +147,8 @@ def refresh_round(lay: Layers, cards: DataFrame, profiles: DataFrame, run_id: st
     ``run_id``, and the stage counts written next to the outbox.
     """
     spark = lay.spark
-    tracked = gold.tracked_terms(gold.termed(cleaning.clean_offers(lay.bronze(), run_ts)).select("term"))
+    # Copies of an offer share its term, so they need not be collapsed to list the terms.
+    tracked = saved(gold.tracked_terms(cleaning.priced_sightings(lay.bronze())), "tracked-terms")
     if tracked.isEmpty():
         return spark.createDataFrame([], schemas.ALERTS)
     offers = extraction.collect_offers(cards.join(tracked, "term", "left_semi"), profiles)
