@@ -130,3 +130,12 @@ def test_silver_rows_are_shuffled_once(spark):
     silver = layers.cleaned_by_time(spark.createDataFrame([row, row], schemas.BRONZE), AT)
     assert silver._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert [(r.offer_id, r.price, r.observed_date) for r in silver.collect()] == [(7, D("1.00"), AT.date())]
+
+
+def test_report_rows_are_shuffled_once(spark):
+    rows = [("t", i % 3, "n", D(i % 3), AT) for i in range(9)]
+    offers = spark.createDataFrame(rows, "term string, offer_id long, product_name string, price decimal(18,2), observed_at timestamp")
+    for order in (["price", "offer_id"], [F.col("observed_at").desc(), "offer_id"]):
+        dealt = reports.dealt_by_term(offers, order, ("offer_id", "term", "observed_at", "price"))
+        assert dealt._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+        assert sorted(r.offer_id for r in dealt.collect()) == [0, 1, 2]

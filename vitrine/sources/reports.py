@@ -34,15 +34,26 @@ def _replaced_texts(schema: StructType, pattern: str, replacement: str) -> dict[
     return {name: F.regexp_replace(name, pattern, replacement) for name in texts}
 
 
-def write_term_report(rows: DataFrame, path: str, order: list) -> None:
-    """Write ``rows`` as one CSV folder per term, each sorted by ``order``.
+def dealt_by_term(rows: DataFrame, order: list, copies_share: tuple[str, ...] = ()) -> DataFrame:
+    """``rows`` in ranges of (term, order); of copies, which are equal in the columns ``copies_share``, one stays.
 
-    The rows are range-partitioned by (folder, order) before writing, so a busy
+    If these columns include the term and those of ``order``, copies meet in the
+    same range, so long names and links are shuffled once.
+    """
+    dealt = rows.repartitionByRange("term", *order)
+    return dealt.dropDuplicates(list(copies_share)) if copies_share else dealt
+
+
+def write_term_report(rows: DataFrame, path: str, order: list, copies_share: tuple[str, ...] = ()) -> None:
+    """Write ``rows`` as one CSV folder per term, each sorted by ``order``, without copies (see ``dealt_by_term``).
+
+    The rows are range-partitioned by (term, order) before writing, so a busy
     term is spread over several tasks whose files, in name order, follow the
     sort order; no term is gathered in one task.
     """
     escaped = _replaced_texts(rows.schema, r"\A\\", r"\\\\")
-    written = rows.withColumns({"term_sha256": F.sha2("term", 256), **escaped}).orderBy("term_sha256", *order)
+    named = dealt_by_term(rows, order, copies_share).withColumns({"term_sha256": F.sha2("term", 256), **escaped})
+    written = named.sortWithinPartitions("term_sha256", *order)
     written.write.options(**CSV_OPTIONS).partitionBy("term_sha256").mode("overwrite").csv(path)
 
 
