@@ -59,3 +59,10 @@ def test_equals_a_comparison_of_all_pairs(spark):
 
 def test_no_offers(spark):
     assert cheaper_elsewhere(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_words_of_names_are_found_once(spark):
+    offers = [(i, "kit w1 w2", Decimal(i + 1), f"S{i}", "t", START) for i in range(2)]
+    matched = cheaper_elsewhere(spark.createDataFrame(offers, SCHEMA))
+    assert "regexp_extract_all" not in matched._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(r.saving for r in matched.collect()) == [-1, 1]

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.session import saved
+
 NAME_NOT_FOUND = "Nome não detectado"
 SHARED_WORDS_PCT = 90
 
@@ -49,7 +51,7 @@ def similar_names(names: DataFrame, pct: int = SHARED_WORDS_PCT) -> DataFrame:
     )
     # Names that match share at least pct percent of either's words, so one of all but so many.
     needed = F.ceil(size * pct / 100).cast("int")
-    indexed = ranked.select("term", "words", "listings", F.slice("ranked", 1, size - needed + 1).alias("rare"))
+    indexed = saved(ranked.select("term", "words", "listings", F.slice("ranked", 1, size - needed + 1).alias("rare")), "name-index")
     one = indexed.withColumn("word", F.explode("rare"))
     other = one.select(
         "term", "word", F.col("words").alias("other_words"), F.col("listings").alias("others"), F.col("rare").alias("other_rare")
@@ -72,7 +74,7 @@ def cheaper_elsewhere(offers: DataFrame, pct: int = SHARED_WORDS_PCT) -> DataFra
     ``offers`` are cleaned offers with names. Equal prices go to the lowest
     offer_id; the saving is negative if the listing itself is cheapest.
     """
-    names = named_listings(offers)
+    names = saved(named_listings(offers), "named-listings")
     same_name = names.select("listings", F.col("listings").alias("others"), "term")
     compared = same_name.union(similar_names(names, pct)).select("term", F.explode("listings").alias("own"), "others")
     rivals = F.filter("others", lambda other: other["store"] != F.col("own.store"))
