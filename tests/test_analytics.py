@@ -46,3 +46,12 @@ def test_forecast_follows_the_least_squares_line(spark):
         assert float(got[("t", h)].predicted_min_price) == round(intercept + slope * h, 2)
         assert got[("t", h)].forecast_date == dt.date(2026, 1, 5 + h)
     assert got[("flat", 1)].predicted_min_price == Decimal("10.00")
+
+
+def test_features_are_found_without_shuffling_names(spark):
+    offers = [(i, f"mouse {i}", Decimal(10 + i), "S", "t") for i in range(5)]
+    silver = spark.createDataFrame(offers, "offer_id long, product_name string, price decimal(18,2), store string, term string")
+    features = classifier.offer_features(silver)
+    assert features.count() == 5
+    plan = features._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" in plan and "hashpartitioning" not in plan

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators import classifier, forecast, gold, listings
 from vitrine.operators.cleaning import priced_sightings
-from vitrine.plans.common import silver_of
+from vitrine.plans.common import saved_silver_of, silver_of
 from vitrine.sources.tables import Inputs
 
 # Reviews of offers whose id is divisible by this are held out of training.
@@ -25,7 +25,7 @@ def accessory_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     Trained on the latest review of each reviewed offer, except offers whose
     id is divisible by five, which are kept to measure accuracy.
     """
-    silver = silver_of(spark, data_dir)
+    silver = saved_silver_of(spark, data_dir, "offer_id", "product_name", "price", "store", "term")
     model = classifier.train_accessory_classifier(
         silver, Inputs(spark, data_dir).reviews(), F.col("offer_id") % HOLDOUT_MODULUS != 0
     )
