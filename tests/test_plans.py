@@ -72,3 +72,9 @@ def test_jobs_that_summarise_offers_twice_clean_them_once(spark, tiny_dir, job,
     plans.append(plan_text(job(spark, tiny_dir)))
     scans = [line for text in plans for line in text.splitlines() if line.startswith("Location") and "bronze_offers" in line]
     assert len(scans) == 1
+
+
+def test_scorecard_holds_no_term_whole_in_a_window(spark, tiny_dir):
+    """Windows go over the days of a term, not over all its prices."""
+    text = plan_text(pricing.term_scorecard(spark, tiny_dir))
+    assert "snapshot_date" in text and "[price#" not in text

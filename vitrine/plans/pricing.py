@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.operators import gold, pricing
 from vitrine.plans.common import latest_day, latest_snapshot_of, silver_of
+from vitrine.session import saved
 from vitrine.sources.tables import Inputs
 
 
@@ -90,13 +92,13 @@ def alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One card per term: best price, change, gold mean, store, own cost and margin status.
 
-    Only the latest day and the day before are summarised: a daily history
+    Of the gold history, only the latest day and the day before are kept: it
     has a row for every day since a term's first sighting, so the previous
     snapshot of a term seen before the latest day is the day before.
     """
-    daily = gold.daily_prices(silver_of(spark, data_dir))
-    day = gold.last_priced_day(daily)
-    latest = gold.snapshot_from_daily(daily, day)
-    two_days = latest.unionByName(gold.snapshot_from_daily(daily, day - dt.timedelta(days=1)))
+    day = latest_day(spark, data_dir)
+    history = gold.backfill_gold(silver_of(spark, data_dir), day)
+    two_days = saved(history.where(F.col("snapshot_date") >= F.lit(day - dt.timedelta(days=1))), "latest-gold")
+    latest = two_days.where(F.col("snapshot_date") == F.lit(day))
     priced = pricing.attach_own_price(latest, _ledger(spark, data_dir))
     return pricing.term_scorecard(priced, gold.min_price_change(two_days), pricing.margin_health(priced))
