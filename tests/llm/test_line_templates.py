@@ -67,6 +67,17 @@ def test_a_changed_copy_of_a_recurring_line_is_found_in_a_full_leaf(spark):
     assert [got[i] for i in range(400)] == own
 
 
+def test_a_small_group_of_varied_lines_is_found_in_a_full_leaf(spark):
+    line = "the gate closes at dusk and visitors are asked to leave by the northern path".split()
+    varied = [" ".join(f"{w}{'xyz'[i]}" if at in (5 + i, 8 + i) else w for at, w in enumerate(line)) for i in range(3)]
+    looser = " ".join(w if at < 8 else f"{w}q" for at, w in enumerate(line))
+    own = ["the gate closes at " + prose(i, 11) for i in range(400)] + [looser]
+    texts = own + [f"note {name}\n{text}" for name, text in zip("xyz", varied)]
+    got = cleaned(spark, texts, 2)
+    assert [got[i] for i in range(401, 404)] == [texts[401], "note y", "note z"]
+    assert [got[i] for i in range(401)] == own
+
+
 def brute_force(texts, least):
     """Lines dropped if only lines equal but for fields with digits share a template."""
     found = {}

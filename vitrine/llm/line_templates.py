@@ -7,15 +7,18 @@ differs. In longer ones other words may vary too:
 
 * a word is fixed if enough lines of the leaf have it at its place, and lines
   with the same fixed words share a template, if these make up enough of the line;
-* a line that equals a recurring template in enough places belongs to it.
+* a line that equals a recurring template in enough places belongs to it;
+* the lines then left are compared with each other, so that a small group is
+  found however many lines its leaf has.
 
-Everything is DataFrame functions. Only leaves with enough lines are looked
-into, and only so many words of each place can be fixed, however large a leaf is.
+Everything is DataFrame functions. Only leaves with enough lines are looked into.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.rows import broadcast_if_few, column, computed_once
@@ -151,6 +154,35 @@ def _similar(lines: DataFrame, templates: DataFrame) -> DataFrame:
     )
 
 
+def _linked(lines: DataFrame) -> DataFrame:
+    """Long ``lines`` once for each line of their leaf that they agree with, whose form is then their ``template``.
+
+    Lines that agree share one of their rarest words at its place, by the same
+    count as in ``_signature``. Most of these stand in no other line, so common
+    words bring no pairs together.
+    """
+    forms = saved(lines.dropDuplicates(["template"]).select("template", "leaf", "words"), "line-forms")
+    size = F.size("words") - LEADING_TOKENS
+    rarest = (size - F.ceil(size * EQUAL_PCT / 100) + 1).alias("rarest")
+    places = forms.select("template", "leaf", rarest, F.posexplode(_compared(F.col("words"))).alias("place", "word"))
+    counted = places.groupBy("leaf", "place", "word").agg(F.count(F.lit(1)).alias("n"))
+    order = F.row_number().over(Window.partitionBy("template").orderBy("n", "place", "word"))
+    ranked = places.join(counted, ["leaf", "place", "word"]).withColumn("order", order)
+    shared = saved(ranked.where("order <= rarest AND n > 1").select("leaf", "place", "word", "template"), "line-shared")
+    others = shared.withColumnRenamed("template", "other")
+    pairs = shared.join(others, ["leaf", "place", "word"]).where("template < other").select("template", "other").distinct()
+    linked = saved(
+        pairs.join(forms.select("template", "words"), "template")
+        .join(forms.select(F.col("template").alias("other"), F.col("words").alias("other_words")), "other")
+        .where(_agree(F.col("words"), F.col("other_words")))
+        .select("template", "other"),
+        "line-links",
+    )
+    both = linked.union(linked.select("other", "template"))
+    links = both.union(both.select("template", "template")).distinct()
+    return lines.select(*LINE, "needed", F.col("template").alias("other")).join(links, "other").drop("other")
+
+
 def recurring_lines(docs: DataFrame, min_documents: int) -> DataFrame:
     """(doc_id, text_hash, at): lines to drop, by their position in the text.
 
@@ -181,11 +213,12 @@ def recurring_lines(docs: DataFrame, min_documents: int) -> DataFrame:
     of_template = parsed.join(varied, "template")
     patterns = of_template.where(is_first).select("leaf", "pattern", "template")
     placed = broadcast_if_few(saved(of_template.select(*LINE), "line-places"))
-    similar = _similar(
-        others.join(placed, [*LINE], "left_anti"),
-        patterns.union(held.where("known").select("leaf", "words", "template")).withColumnRenamed("template", "pattern_id"),
-    )
-    return _but_first(lines, equal).union(_but_first(parsed, varied)).union(similar).distinct()
+    unplaced = others.join(placed, [*LINE], "left_anti")
+    templates = patterns.union(held.where("known").select("leaf", "words", "template")).withColumnRenamed("template", "pattern_id")
+    similar = saved(_similar(unplaced, templates), "line-similar")
+    linked = _linked(unplaced.join(similar, [*LINE], "left_anti"))
+    found = [_but_first(lines, equal), _but_first(parsed, varied), similar, _but_first(linked, _recurring(linked))]
+    return reduce(DataFrame.union, found).distinct()
 
 
 def drop_recurring_lines(docs: DataFrame, min_documents: int = 5, counted_as: str = "n_dropped_lines") -> DataFrame:
