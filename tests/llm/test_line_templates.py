@@ -68,6 +68,7 @@ def test_a_changed_copy_of_a_recurring_line_is_found_in_a_full_leaf(spark):
 
 
 def test_a_small_group_of_varied_lines_is_found_in_a_full_leaf(spark):
+    # The changed words are made up for the test.
     line = "the gate closes at dusk and visitors are asked to leave by the northern path".split()
     varied = [" ".join(f"{w}{'xyz'[i]}" if at in (5 + i, 8 + i) else w for at, w in enumerate(line)) for i in range(3)]
     looser = " ".join(w if at < 8 else f"{w}q" for at, w in enumerate(line))
