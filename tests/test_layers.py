@@ -139,3 +139,30 @@ def test_report_rows_are_shuffled_once(spark):
         dealt = reports.dealt_by_term(offers, order, ("offer_id", "term", "observed_at", "price"))
         assert dealt._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
         assert sorted(r.offer_id for r in dealt.collect()) == [0, 1, 2]
+
+
+def test_sorted_reports_are_read_once(spark):
+    """Rows come back in order from many writing tasks, without a pass over the files to find ranges."""
+    # Made-up offers: a busy term, an empty one and two that begin with a backslash; prices recur, names may be missing.
+    terms = ["t"] * 40 + ["", "\\a", "\\\\a", "é"] * 5
+    rows = [(term, i, [None, "", "\\N"][i % 3], D(i * 7 % 11), AT + dt.timedelta(hours=i % 5)) for i, term in enumerate(terms)]
+    schema = "term string, offer_id long, product_name string, price decimal(18,2), observed_at timestamp"
+    offers = spark.createDataFrame(rows, schema)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for name, order in (("cheapest", ["price", "offer_id"]), ("newest", [F.col("observed_at").desc(), "offer_id"])):
+            path = new_work_dir(spark, f"test-report-{name}")
+            reports.write_term_report(offers, path, order)
+            back = reports.read_sorted_term_report(spark, path, offers.schema, order)
+            assert back.rdd.getNumPartitions() > 2
+            assert "rangepartitioning" not in back._jdf.queryExecution().executedPlan().toString()
+            assert back.collect() == offers.orderBy("term", *order).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_sorted_report_without_rows(spark):
+    path = new_work_dir(spark, "test-empty-report")
+    none = spark.createDataFrame([], "term string, offer_id long, price decimal(18,2)")
+    reports.write_term_report(none, path, ["price", "offer_id"])
+    assert reports.read_sorted_term_report(spark, path, none.schema, ["price", "offer_id"]).collect() == []

@@ -78,3 +78,7 @@ def test_scorecard_holds_no_term_whole_in_a_window(spark, tiny_dir):
     """Windows go over the days of a term, not over all its prices."""
     text = plan_text(pricing.term_scorecard(spark, tiny_dir))
     assert "snapshot_date" in text and "[price#" not in text
+
+
+def test_reports_are_sorted_without_a_pass_to_find_ranges(spark, tiny_dir):
+    assert "rangepartitioning" not in plan_text(storage.export_market_report(spark, tiny_dir))

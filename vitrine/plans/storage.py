export_market_report: read the written files once when sorting them

Symptom: the report's CSV files were parsed two to three times after writing, since a global sort first reads all rows to find ranges.
Evidence: on 0.01 GB, 1,076,366 rows read for 242,865 returned; 3,372 task seconds and 2,165 JVM CPU seconds a GB; 35 MB shuffled.
Fix: files are written in ranges of the wanted order and carry the writing task's number in their names; rows are put together by that number and sorted within it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2697 -> 2221 s, shuffle 3.23 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 16.58 -> 8.15 GB, longest task 73 -> 78 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 11658 -> 9987 s, shuffle 19.50 -> 19.54 GB, spill 0.01 -> 0.01 GB, read 100.67 -> 49.53 GB, longest task 70 -> 67 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 2413 -> 2204 s, shuffle 3.52 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 17.80 -> 8.40 GB, longest task 74 -> 70 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -192,8 +192,9 @@ def export_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cleaned offers per term with links, cheapest first, written as one CSV folder per term and read back."""
     rows = gold.termed(cleaning.priced_sightings(Inputs(spark, data_dir).bronze())).select(*MARKET_REPORT_COLUMNS)
     path = new_work_dir(spark, "market-report")
-    reports.write_term_report(rows, path, ["price", "offer_id"], COPIES_SHARE)
-    return reports.read_term_report(spark, path, _report_schema(MARKET_REPORT_COLUMNS)).orderBy("term", "price", "offer_id")
+    order = ["price", "offer_id"]
+    reports.write_term_report(rows, path, order, COPIES_SHARE)
+    return reports.read_sorted_term_report(spark, path, _report_schema(MARKET_REPORT_COLUMNS), order)
 
 
 def end_of_day(day: dt.date) -> dt.datetime:

@@ -10,12 +10,17 @@ whatever the term holds; the term itself is a column of the files.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 NULL_MARKER = "\\N"
 
+# The number of the task that wrote a file, in its name.
+TASK_OF_FILE = re.compile(r"part-(\d+)-[^/]*$")
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -59,6 +64,24 @@ def write_term_report(rows: DataFrame, path: str, order: list, copies_share: tup
 
 def read_term_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a report folder back; ``schema`` has the columns in the order they were written."""
+    return _report_files(spark, path, schema).select(*schema.names)
+
+
+def read_sorted_term_report(spark: SparkSession, path: str, schema: StructType, order: list) -> DataFrame:
+    """Read a report folder back, sorted by term and ``order``, which must be the order it was written in.
+
+    Each writing task had one range of the sorted rows, and its number is in the
+    names of its files. The rows of a task are brought together by that number,
+    so the files are read once; ``orderBy`` would first read them to find ranges.
+    """
+    files = _report_files(spark, path, schema)
+    tasks = 1 + max((int(TASK_OF_FILE.search(name)[1]) for name in files.inputFiles()), default=0)
+    task = F.regexp_extract("_metadata.file_name", TASK_OF_FILE.pattern, 1).cast("int")
+    ranges = files.select(*schema.names, task.alias("_task")).repartitionById(tasks, "_task")
+    return ranges.drop("_task").sortWithinPartitions("term", *order)
+
+
+def _report_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     opts = dict(CSV_OPTIONS, multiLine="true", emptyValue="")
-    rows = spark.read.options(**opts).schema(schema).csv(path).select(*schema.names)
+    rows = spark.read.options(**opts).schema(schema).csv(path)
     return rows.withColumns(_replaced_texts(schema, r"\A\\\\", r"\\"))
