@@ -80,5 +80,6 @@ def test_scorecard_holds_no_term_whole_in_a_window(spark, tiny_dir):
     assert "snapshot_date" in text and "[price#" not in text
 
 
-def test_reports_are_sorted_without_a_pass_to_find_ranges(spark, tiny_dir):
-    assert "rangepartitioning" not in plan_text(storage.export_market_report(spark, tiny_dir))
+@pytest.mark.parametrize("job", [storage.export_market_report, storage.export_analysis_report], ids=lambda j: j.__name__)
+def test_reports_are_sorted_without_a_pass_to_find_ranges(spark, tiny_dir, job):
+    assert "rangepartitioning" not in plan_text(job(spark, tiny_dir))

export_analysis_report: read the written files once when sorting them

Symptom: the report's CSV files were parsed two to three times after writing, since a global sort first reads all rows to find ranges.
Evidence: on 0.11 GB, 10,163,765 rows read for 2,133,304 returned; 1,232 task seconds and 780 JVM CPU seconds a GB; 211 MB shuffled. On 0.01 GB, 1,007,064 rows read.
Fix: rows are put together by the range they were written in, which the file names tell, and sorted within it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2130 -> 2260 s, shuffle 1.87 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 9.33 -> 4.57 GB, longest task 103 -> 124 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 10872 -> 10080 s, shuffle 11.31 -> 11.33 GB, spill 0.00 -> 0.00 GB, read 57.03 -> 27.90 GB, longest task 138 -> 98 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2448 -> 1995 s, shuffle 1.98 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 10.21 -> 4.78 GB, longest task 126 -> 114 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -185,7 +185,7 @@ def export_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_work_dir(spark, "analysis-report")
     order = [F.col("observed_at").desc(), F.col("offer_id")]
     reports.write_term_report(rows, path, order, COPIES_SHARE)
-    return reports.read_term_report(spark, path, _report_schema(ANALYSIS_REPORT_COLUMNS)).orderBy("term", *order)
+    return reports.read_sorted_term_report(spark, path, _report_schema(ANALYSIS_REPORT_COLUMNS), order)
 
 
 def export_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
