@@ -83,3 +83,14 @@ def test_scorecard_holds_no_term_whole_in_a_window(spark, tiny_dir):
 @pytest.mark.parametrize("job", [storage.export_market_report, storage.export_analysis_report], ids=lambda j: j.__name__)
 def test_reports_are_sorted_without_a_pass_to_find_ranges(spark, tiny_dir, job):
     assert "rangepartitioning" not in plan_text(job(spark, tiny_dir))
+
+
+def test_history_reads_its_daily_prices_twice(spark, tiny_dir, monkeypatch):
+    """Once for the last day and the size of each term, once to sum them up."""
+    frame = type(spark.range(1))
+    plans, write, first = [], DataFrameWriter.parquet, frame.first
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: plans.append(plan_text(self._df)) or write(self, path))
+    monkeypatch.setattr(frame, "first", lambda self: plans.append(plan_text(self)) or first(self))
+    plans.append(plan_text(gold.backfill_gold(spark, tiny_dir)))
+    scans = [line for text in plans for line in text.splitlines() if line.startswith("Location") and "/daily-prices-" in line]
+    assert len(scans) == 2
